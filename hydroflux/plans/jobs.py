@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroflux.config import FOREST_DEPTH, TARGETS
+from hydroflux.config import FOREST_DEPTH, REPORT_TZ, TARGETS
 from hydroflux.functions.time import annual_sine, day_of_year, hours_later, local_label
 from hydroflux.operators import features as feat
 from hydroflux.operators import models as ml
@@ -24,10 +24,9 @@ from hydroflux.operators import reports as rp
 from hydroflux.operators import timeseries as tsr
 from hydroflux.operators import training as tr
 from hydroflux.plans.inputs import Inputs
-from hydroflux.session import run_dir
+from hydroflux.session import run_dir, shared_dir
 from hydroflux.sources import payloads as pl
 from hydroflux.sources.files import read_series_csv, write_documents, write_series_csv, write_table
-from hydroflux.config import REPORT_TZ
 
 # ---------------------------------------------------------------- readings
 
@@ -351,15 +350,26 @@ def train_forecasters(spark: SparkSession, root: str, depth: int = FOREST_DEPTH)
     training coverage per target."""
     model_dir = run_dir(spark, "models")
     coverage, models = train(spark, root, model_dir, depth)
+    _SAVED_MODELS[(shared_dir(spark), os.path.abspath(root), depth)] = model_dir
     importances = write_table(ml.feature_importances(spark, models), os.path.join(model_dir, "_importances"))
     write_table(ml.top_drivers(importances), os.path.join(model_dir, "_top_drivers"))
     return coverage
 
 
-def trained_models(spark: SparkSession, root: str, depth: int = FOREST_DEPTH):
-    """Forecasters for ``root``: trained and saved in a fresh model folder."""
+_SAVED_MODELS: dict[tuple[str, str, int], str] = {}
+
+
+def trained_models(spark: SparkSession, root: str, depth: int = FOREST_DEPTH, fresh: bool = False,
+                   load: bool = True):
+    """Forecasters for ``root``: trained and saved in a fresh model folder, or, unless
+    ``fresh``, taken from the folder this session last saved them to for the same
+    inputs and depth (loaded only if ``load``)."""
+    key = (shared_dir(spark), os.path.abspath(root), depth)
+    if not fresh and key in _SAVED_MODELS:
+        return _SAVED_MODELS[key], (ml.load_models(_SAVED_MODELS[key], TARGETS) if load else {})
     model_dir = run_dir(spark, "models")
     _, models = train(spark, root, model_dir, depth)
+    _SAVED_MODELS[key] = model_dir
     return model_dir, models
 
 
@@ -377,8 +387,8 @@ def top_drivers(spark: SparkSession, root: str) -> DataFrame:
 def model_store(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of each freshly trained forecaster and of its saved-and-reloaded copy
     on every network's scoring row."""
-    model_dir, models = trained_models(spark, root)
-    inputs = tr.scoring_inputs(Inputs(spark, root).features())
+    model_dir, models = trained_models(spark, root, fresh=True)
+    inputs = tr.scoring_inputs(Inputs(spark, root).features()).checkpoint()
     reloaded = ml.load_models(model_dir, tuple(models))
     fresh = ml.predict(models, inputs).withColumnRenamed("prediction", "pred_trained")
     again = ml.predict(reloaded, inputs).withColumnRenamed("prediction", "pred_reloaded")
@@ -389,7 +399,8 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
 def forecast_from(spark: SparkSession, root: str, model_dir: str) -> DataFrame:
     """Score every network's latest inputs with the forecasters saved in ``model_dir``."""
     i = Inputs(spark, root)
-    inputs = tr.scoring_inputs(i.features())
+    # One row per network: materialised once, then scored by every forecaster.
+    inputs = tr.scoring_inputs(i.features()).checkpoint()
     models = ml.load_models(model_dir, TARGETS)
     return rp.forecast_rows(inputs, ml.predict(models, inputs), i.sites)
 
@@ -397,7 +408,7 @@ def forecast_from(spark: SparkSession, root: str, model_dir: str) -> DataFrame:
 def forecast_now(spark: SparkSession, root: str) -> DataFrame:
     """Train, save, reload and score; write one forecast document per network; return the
     forecast rows."""
-    model_dir, _ = trained_models(spark, root)
+    model_dir, _ = trained_models(spark, root, load=False)
     rows = write_table(forecast_from(spark, root, model_dir), os.path.join(model_dir, "_forecasts"))
     write_documents(rp.forecast_documents(rows), os.path.join(model_dir, "_documents"))
     return rows

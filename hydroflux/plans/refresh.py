@@ -65,7 +65,7 @@ def refresh_once(spark: SparkSession, root: str, out: str, depth: int = FOREST_D
             ml.train_models(rows, trained, path(step), depth)
         elif step == "forecasts":
             features = spark.read.parquet(path("features"))
-            inputs = tr.scoring_inputs(features)
+            inputs = tr.scoring_inputs(features).checkpoint()
             models = ml.load_models(path("models"))
             rows = write_table(rp.forecast_rows(inputs, ml.predict(models, inputs), i.sites), path(step))
             write_documents(rp.forecast_documents(rows), os.path.join(out, "documents"))
