@@ -88,3 +88,70 @@ class ReadingStore(KeyedStore):
     def table(self) -> DataFrame:
         """The keyed readings table (see :func:`hydroflux.operators.readings.merged_view`)."""
         return merged_view(self.state())
+
+
+class RainStore(KeyedStore):
+    """Observed rain per (location_id, ts_local): the value of the latest download holding
+    the label (a label repeated within one download is summed first). Partitioned by the
+    label's date."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ("location_id", "ts_local"))
+
+    def prepare(self, decoded: DataFrame) -> DataFrame:
+        per_download = decoded.where(F.col("precip").isNotNull()).groupBy(
+            "location_id", "ts_local", "fetch_id", "fetched_at").agg(F.sum("precip").alias("precip"))
+        rows = per_download.select("location_id", "ts_local", F.to_date("ts_local").alias("day"),
+                                   F.struct("fetched_at", "fetch_id", "precip").alias("r"))
+        return self.merge(rows)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("location_id", "ts_local", "day").agg(F.max("r").alias("r"))
+
+    def chosen(self) -> DataFrame | None:
+        state = self.state()
+        return None if state is None else state.select("location_id", "ts_local", F.col("r.precip").alias("precip"))
+
+
+class ForecastStore(KeyedStore):
+    """Forecast rain per (network_id, ts hour): the total of the latest issue with an entry
+    starting in the hour. Partitioned by the hour's date."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ("network_id", "ts"))
+
+    def prepare(self, entries: DataFrame) -> DataFrame:
+        from hydroflux.functions.time import ntz_hour
+
+        per_issue = entries.groupBy("network_id", ntz_hour(F.col("valid_start")).alias("ts"), "fetch_id",
+                                    "issued_at").agg(F.sum(F.coalesce(F.col("precip_mm"), F.lit(0.0))).alias("mm"))
+        rows = per_issue.select("network_id", "ts", F.to_date("ts").alias("day"),
+                                F.struct("issued_at", "fetch_id", "mm").alias("r"))
+        return self.merge(rows)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("network_id", "ts", "day").agg(F.max("r").alias("r"))
+
+    def table(self) -> DataFrame | None:
+        state = self.state()
+        return None if state is None else state.select(
+            "network_id", "ts", F.col("r.mm").alias("precip_expected_mm"), F.col("r.fetch_id").alias("fetch_id"))
+
+
+class DerivedDays:
+    """A table recomputed whole-day-at-a-time from a store, partitioned by ``day``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def replace(self, rows: DataFrame) -> None:
+        """Overwrite the days present in ``rows``."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(self.path))
+
+    def table(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
