@@ -88,7 +88,7 @@ def decode_gauge_payloads(payloads: DataFrame, with_fetched_at: bool = False) ->
         F.col("series"),
         lambda el, i: _code_of(el).isNotNull() & ~F.exists(
             F.slice(F.col("series"), i + 2, F.size("series")),
-            lambda other: _code_of(other) == _code_of(el)),
+            lambda other: _code_of(other).eqNullSafe(_code_of(el))),
     )
     elements = good.select("fetch_id", "site_id", *extra, F.explode(last_of_code).alias("el"))
     entries = elements.select(
