@@ -16,11 +16,10 @@ EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 def utc_clock(instant: Column) -> Column:
     """An instant (``timestamp``) as its UTC clock reading (``timestamp_ntz``).
 
-    Pure epoch arithmetic: the session time zone plays no part, so instants in a
-    repeated autumn hour keep their own reading.
+    Epoch arithmetic on whole microseconds: the session time zone plays no part, so
+    instants in a repeated autumn hour keep their own reading.
     """
-    secs = (F.unix_micros(instant).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
-    return F.expr(EPOCH_NTZ) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH_NTZ))
 
 
 def bucket_start(instant: Column, minutes: int = 60) -> Column:

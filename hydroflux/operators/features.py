@@ -15,7 +15,7 @@ from hydroflux.config import DEFAULT_CREST_FT, LAG_ROWS, RAIN_COLUMNS, RAIN_SLOT
 from hydroflux.functions.rating import rated_flow
 from hydroflux.functions.time import annual_sine, day_of_year
 from hydroflux.operators.rain import rain_by_slot
-from hydroflux.operators.timeseries import hour_grid, hourly_wide, network_bounds
+from hydroflux.operators.timeseries import densify, hourly_wide
 
 LAGGED = ("headwater_height", "tributary_flow")
 OBSERVED_RAIN = tuple(f"precip_{s}" for s in RAIN_SLOTS)
@@ -35,9 +35,7 @@ def by_network() -> Window:
 
 def gauge_grid(labelled: DataFrame) -> DataFrame:
     """Dense hourly grid per network with the twelve hourly gauge means."""
-    wide = hourly_wide(labelled)
-    return hour_grid(network_bounds(wide)).join(wide, ["network_id", "ts"], "left").select(
-        "network_id", "ts", *SERIES)
+    return densify(hourly_wide(labelled), ["network_id"], "ts", list(SERIES))
 
 
 def network_profile(sites: DataFrame, networks: DataFrame, params: DataFrame) -> DataFrame:

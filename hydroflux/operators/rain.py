@@ -57,9 +57,9 @@ def rain_download_revisions(decoded: DataFrame, rain_sites: DataFrame) -> DataFr
 
 def fill_hours(rows: DataFrame, keys: list[str], ts: str, value: str, fill: float = 0.0) -> DataFrame:
     """Every hour from the first to the last ``ts`` of each key, ``value`` = ``fill`` where absent."""
-    bounds = rows.groupBy(*keys).agg(F.min(ts).alias("first"), F.max(ts).alias("last"))
-    grid = bounds.select(*keys, F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias(ts))
-    return grid.join(rows, [*keys, ts], "left").withColumn(value, F.coalesce(F.col(value), F.lit(fill)))
+    from hydroflux.operators.timeseries import densify
+
+    return densify(rows, keys, ts, [value], fill=fill)
 
 
 def hourly_rain(decoded: DataFrame, rain_sites: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydroflux.config import SERIES
@@ -51,6 +51,28 @@ def hourly_wide(labelled: DataFrame, series: tuple[str, ...] = SERIES) -> DataFr
     )
 
 
+def densify(rows: DataFrame, keys: list[str], ts: str, values: list[str], fill: float | None = None,
+            flag: str | None = None) -> DataFrame:
+    """Every hour from each key's first to last ``ts``, observed or not, in one pass.
+
+    Each observed hour is followed by the empty hours up to the next observed one
+    (``lead`` over the key's hours, then ``posexplode`` of the hour sequence), so the
+    input is read once: no bounds aggregate joined back to it. ``values`` keep their
+    value on observed hours and take ``fill`` on generated ones; ``flag`` names an
+    optional boolean column marking observed hours.
+    """
+    step = F.expr("INTERVAL 1 HOUR")
+    w = Window.partitionBy(*keys).orderBy(ts)
+    nxt = F.lead(F.col(ts)).over(w)
+    spans = rows.select(*keys, ts, *values, F.coalesce(nxt - step, F.col(ts)).alias("_until"))
+    hours = spans.select(*keys, *values, F.posexplode(F.sequence(F.col(ts), F.col("_until"), step)).alias("_pos", ts))
+    observed = F.col("_pos") == 0
+    cols = [F.when(observed, F.col(c)).otherwise(F.lit(fill)).alias(c) for c in values]
+    if flag:
+        cols.append(observed.alias(flag))
+    return hours.select(*keys, ts, *cols)
+
+
 def hour_grid(bounds: DataFrame) -> DataFrame:
     """Every hour from ``first`` to ``last`` inclusive per network, as (network_id, ts)."""
     return bounds.select(
@@ -68,16 +90,12 @@ def dense_hourly_grid(labelled: DataFrame) -> DataFrame:
     """Every UTC hour of each network's observed range, with ``observed`` marking hours
     that hold at least one reading. Row offsets over this grid are hours."""
     observed = labelled.select("network_id", hour_start(F.col("instant")).alias("ts")).distinct()
-    grid = hour_grid(network_bounds(observed))
-    return grid.join(observed.withColumn("observed", F.lit(True)), ["network_id", "ts"], "left").select(
-        "network_id", "ts", F.coalesce(F.col("observed"), F.lit(False)).alias("observed"))
+    return densify(observed, ["network_id"], "ts", [], flag="observed")
 
 
 def hourly_gauge_table(labelled: DataFrame, series: tuple[str, ...] = SERIES) -> DataFrame:
     """One row per hour of the dense grid with the hourly mean of every series."""
-    wide = hourly_wide(labelled, series)
-    grid = hour_grid(network_bounds(wide))
-    return grid.join(wide, ["network_id", "ts"], "left").select("network_id", "ts", *series)
+    return densify(hourly_wide(labelled, series), ["network_id"], "ts", list(series))
 
 
 def collect_gauges(labelled: DataFrame, days: int = 5, as_of: datetime | None = None,

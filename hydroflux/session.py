@@ -37,22 +37,24 @@ def build_session(app: str = "hydroflux", master: str | None = None, conf: dict
     return spark
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints, from ``spark.checkpoint.dir``.
 
-    Only a local session without that setting gets a fresh folder of its own; a cluster
-    session without it is an error, since a machine-local folder would be lost with its
-    executor.
+    Only a local session without that setting gets a fresh folder of its own (the setting
+    is fixed at start-up, so the folder is remembered per application); a cluster session
+    without it is an error, since a machine-local folder would be lost with its executor.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="hydroflux-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        root = _LOCAL_DIRS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="hydroflux-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 
