@@ -61,11 +61,15 @@ class KeyedStore:
         already committed."""
         if batch_id in self.committed():
             return None
-        incoming = self.prepare(batch)
+        incoming = self.prepare(batch).checkpoint()
         days = incoming.select("day").distinct().checkpoint()
         current = self.state()
-        rows = incoming if current is None else current.join(F.broadcast(days), "day", "left_semi").unionByName(incoming)
-        merged = self.merge(rows).checkpoint()
+        if current is None:
+            merged = incoming
+        else:
+            # Touched days only; the set of days is bounded by the span of one batch.
+            old = current.join(F.broadcast(days), "day", "left_semi")
+            merged = self.merge(old.unionByName(incoming)).checkpoint()
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(self.data))
         self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(self.commits)
