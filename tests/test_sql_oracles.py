@@ -24,12 +24,12 @@ def duck(folder):
     return con
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 def test_matches_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     got = getattr(jobs, name)(spark, root)
     cols = got.columns
     want = duck(root).execute(f"SELECT {', '.join(cols)} FROM ({oracle_queries()[name]})").fetchall()
-    ok, msg = same_rows([tuple(r) for r in got.collect()], want)
+    ok, msg = same_rows([tuple(r) for r in got.collect()], want, rel=1e-8)
     assert ok, f"{name} on {folder}: {msg}"
