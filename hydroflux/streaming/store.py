@@ -62,7 +62,7 @@ class KeyedStore:
         if batch_id in self.committed():
             return None
         incoming = self.prepare(batch).checkpoint()
-        days = incoming.select("day").distinct().checkpoint()
+        days = incoming.select("day").distinct()
         current = self.state()
         if current is None:
             merged = incoming

@@ -1,4 +1,8 @@
-"""Payload decoders on hand-written bodies, including broken ones."""
+"""Payload decoders on hand-written bodies, including broken ones.
+
+Every body here is made up for the tests: the error pages, truncated text and odd values
+imitate what real downloads can contain.
+"""
 
 from __future__ import annotations
 
@@ -23,8 +27,9 @@ def test_gauge_payloads(spark):
     ]}})
     rows = [
         (1, "00000004", dt.datetime(2025, 11, 3), 200, good),
+        # made-up error page and a body cut in half, as failed downloads look
         (2, "00000004", dt.datetime(2025, 11, 3), 503, "<html>Service Unavailable</html>"),
-        (3, "00000004", dt.datetime(2025, 11, 3), 200, good[: len(good) // 2]),  # truncated download
+        (3, "00000004", dt.datetime(2025, 11, 3), 200, good[: len(good) // 2]),
         (4, "00000004", dt.datetime(2025, 11, 3), 200, None),
         (5, "00000004", dt.datetime(2025, 11, 3), 200, json.dumps({"value": {"timeSeries": []}})),
     ]
@@ -42,6 +47,7 @@ def test_hourly_rain_payloads_and_dst(spark):
                                   "precipitation": [0.5, 1.0, 2.0, 0.25]},
                        "timezone": "America/Chicago"})
     rows = [(1, "P1", dt.datetime(2025, 11, 3, 12), body),
+            # made-up error body and truncated body
             (2, "P1", dt.datetime(2025, 11, 2, 12), json.dumps({"error": True, "reason": "bad"})),
             (3, "P1", dt.datetime(2025, 11, 2, 12), body[:30])]
     payloads = spark.createDataFrame(rows, "fetch_id bigint, location_id string, fetched_at timestamp, body string")

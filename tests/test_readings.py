@@ -25,6 +25,7 @@ def sites(spark):
 
 
 def landed(spark):
+    """Made-up landed rows covering each revision and validation rule."""
     nan = float("nan")
     later = T0 + dt.timedelta(hours=1)
     rows = [
