@@ -76,3 +76,17 @@ def test_features_do_not_depend_on_partitioning(spark, data_dir):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     ok, msg = same_rows(a, b)
     assert ok, msg
+
+
+def test_refresh_cycle_resumes(spark, data_dir):
+    from hydroflux.plans.refresh import STEPS, refresh_once
+    from hydroflux.session import run_dir
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = run_dir(spark, "refresh-test")
+    log = refresh_once(spark, root, out, depth=3)
+    assert [r["step"] for r in log.orderBy("finished_at").collect()] == list(STEPS)
+    again = refresh_once(spark, root, out, depth=3)
+    assert again.count() == len(STEPS)                 # nothing re-run, nothing logged twice
+    docs = spark.read.text(os.path.join(out, "documents"))
+    assert docs.count() >= 1
