@@ -115,3 +115,22 @@ def collect_gauges(labelled: DataFrame, days: int = 5, as_of: datetime | None =
         (F.col("ts") > F.col("latest") - F.make_dt_interval(F.lit(days))) & (F.col("ts") <= F.col("latest")))
     return window.groupBy("network_id", "ts").agg(
         *[F.max(F.when(F.col("series") == s, F.col("value"))).alias(s) for s in series])
+
+
+def series_outages(hourly: DataFrame, min_missing_hours: int = 1) -> DataFrame:
+    """Sensor outages per site and series: runs of hours without a valid reading between
+    two observed hours, at least ``min_missing_hours`` long.
+
+    ``hourly`` is :func:`hourly_series_mean` output (one row per observed hour). Columns:
+    network_id, site_id, series, gap_start (first missing hour), gap_end (first hour with
+    data again), missing_hours. Hours before a series' first or after its last reading are
+    not outages.
+    """
+    w = Window.partitionBy("site_id", "series").orderBy("ts")
+    prev = F.lag("ts").over(w)
+    rows = hourly.select("network_id", "site_id", "series", prev.alias("prev"), F.col("ts").alias("gap_end"))
+    missing = F.timestamp_diff("HOUR", F.col("prev"), F.col("gap_end")) - 1
+    return rows.where(F.col("prev").isNotNull()).select(
+        "network_id", "site_id", "series", (F.col("prev") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"), "gap_end",
+        missing.alias("missing_hours"),
+    ).where(F.col("missing_hours") >= min_missing_hours)

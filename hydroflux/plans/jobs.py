@@ -47,6 +47,11 @@ def resample_series(spark: SparkSession, root: str, minutes: int = 1440) -> Data
     return tsr.resample_series(Inputs(spark, root).labelled, minutes)
 
 
+def gauge_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Sensor outage intervals per gauge series (hours without a valid reading)."""
+    return tsr.series_outages(tsr.hourly_series_mean(Inputs(spark, root).labelled))
+
+
 def dense_hourly_grid(spark: SparkSession, root: str) -> DataFrame:
     """Every hour of each network's observed range."""
     return tsr.dense_hourly_grid(Inputs(spark, root).labelled)
