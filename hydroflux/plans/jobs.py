@@ -364,6 +364,17 @@ def train_forecasters(spark: SparkSession, root: str, depth: int = FOREST_DEPTH)
 _SAVED_MODELS: dict[tuple[str, str, int], str] = {}
 
 
+def forecast_skill(spark: SparkSession, root: str, hours: int = 168, depth: int = FOREST_DEPTH) -> DataFrame:
+    """Held-out accuracy of the forecasters on each network's last ``hours`` hours."""
+    model_dir = run_dir(spark, "skill_models")
+    filled = tr.gap_fill(Inputs(spark, root).features())
+    rows = write_table(tr.training_rows(filled), os.path.join(model_dir, "_training_rows"))
+    current = filled.select("network_id", "ts", F.explode(F.array(*[
+        F.struct(F.lit(t).alias("target"), F.col(t).alias("current")) for t in TARGETS])).alias("c")).select(
+        "network_id", "ts", "c.*")
+    return ml.forecast_skill(rows, current, model_dir, hours, depth)
+
+
 def trained_models(spark: SparkSession, root: str, depth: int = FOREST_DEPTH, fresh: bool = False,
                    load: bool = True):
     """Forecasters for ``root``: trained and saved in a fresh model folder, or, unless
