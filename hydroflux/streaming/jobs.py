@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydroflux.config import SATURATION_ROWS, SERIES
 from hydroflux.operators import features as feat
 from hydroflux.operators.rain import fill_hours, rain_by_slot
 from hydroflux.operators.readings import GAUGE_CODES, catalogued, in_span, series_name
@@ -165,6 +166,7 @@ class FeatureRefreshJob:
         self.rain = RainStore(spark, os.path.join(work, "rain"))
         self.forecast = ForecastStore(spark, os.path.join(work, "forecast"))
         self.features = DerivedDays(spark, os.path.join(work, "features"))
+        self.bounds = DerivedDays(spark, os.path.join(work, "grid_bounds"))
 
     def _touched(self, batch: DataFrame) -> DataFrame:
         """(network_id, ts hour) of every hour the batch brings data for."""
@@ -182,41 +184,81 @@ class FeatureRefreshJob:
         batch = batch.checkpoint()
         touched = self._touched(batch).groupBy("network_id").agg(
             F.min("ts").alias("start"), (F.max("ts") + F.expr("INTERVAL 72 HOURS")).alias("end")).checkpoint()
-        self.readings.upsert(batch.where(F.col("source") == "g").select("g.*"), batch_id)
+        self._update_bounds(self.readings.upsert(batch.where(F.col("source") == "g").select("g.*"), batch_id))
         rain = decode_hourly_rain(batch.where(F.col("source") == "r").select("r.*")).join(
             self.rain_sites.select("location_id"), "location_id", "left_semi")
         self.rain.upsert(rain, batch_id)
         self.forecast.upsert(decode_rain_forecast(batch.where(F.col("source") == "f").select("f.*")), batch_id)
         self._refresh(touched)
 
-    def _inputs(self, networks: DataFrame):
-        state = self.readings.state()
-        labelled = labelled_from_state(state, self.sites).drop("day").join(networks, "network_id", "left_semi")
-        gauges = feat.gauge_grid(labelled)
+    def _update_bounds(self, days: DataFrame | None) -> None:
+        """Recompute the first and last observed hour per network and day for the days a
+        readings batch touched (a small table: one row per network and day)."""
+        if days is None:
+            return
+        state = self.readings.state().join(F.broadcast(days), "day", "left_semi")
+        hours = labelled_from_state(state, self.sites).select(
+            "network_id", "day", hour_start(F.col("instant")).alias("h"))
+        self.bounds.replace(hours.groupBy("network_id", "day").agg(
+            F.min("h").alias("first"), F.max("h").alias("last")))
+
+    def _window(self, touched: DataFrame) -> DataFrame | None:
+        """Per touched network, the grid hours to recompute from: the network's grid bounds
+        clipped to [start - 71 h, end), with ``start`` and ``end`` of the rows to replace."""
+        bounds = self.bounds.table()
+        if bounds is None:
+            return None
+        grid = bounds.groupBy("network_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        look_back = F.col("start") - F.expr(f"INTERVAL {SATURATION_ROWS - 1} HOURS")
+        return touched.join(grid, "network_id").select(
+            "network_id", "start", "end",
+            F.greatest(F.col("first"), look_back).alias("lo"),
+            F.least(F.col("last"), F.col("end") - F.expr("INTERVAL 1 HOUR")).alias("hi"),
+        ).where(F.col("lo") <= F.col("hi")).checkpoint()
+
+    def _inputs(self, window: DataFrame):
+        """Hourly gauge grid, forecast and rain of the look-back windows only; the stores
+        are read for the days the windows cover (partition pruning on ``day``)."""
+        step = F.expr("INTERVAL 1 HOUR")
+        span = window.select("network_id", "lo", "hi")
+        days = span.select(F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("day")).distinct()
+        in_window = (F.col("ts") >= F.col("lo")) & (F.col("ts") <= F.col("hi"))
+
+        state = self.readings.state().join(F.broadcast(days), "day", "left_semi")
+        labelled = labelled_from_state(state, self.sites).drop("day")
+        wide = feat.hourly_wide(labelled).join(F.broadcast(span), "network_id").where(in_window).drop("lo", "hi")
+        grid = span.select("network_id", F.explode(F.sequence("lo", "hi", step)).alias("ts"))
+        gauges = grid.join(wide, ["network_id", "ts"], "left").select("network_id", "ts", *SERIES)
+
         chosen = self.rain.chosen()
         if chosen is None:
             rain_wide = self.spark.createDataFrame([], "network_id bigint, ts timestamp_ntz, precip_1 double, "
                                                        "precip_2 double, precip_3 double, precip_4 double")
         else:
-            rain = fill_hours(chosen.join(self.rain_sites.select("location_id", "network_id", "slot"), "location_id"),
-                              ["network_id", "location_id", "slot"], "ts_local", "precip")
-            rain_wide = rain_by_slot(rain, "ts_local").withColumnRenamed("ts_local", "ts")
+            rain = chosen.join(self.rain_sites.select("location_id", "network_id", "slot"), "location_id").select(
+                "network_id", "slot", F.col("ts_local").alias("ts"), "precip")
+            rain = rain.join(F.broadcast(span), "network_id").where(in_window)
+            rain_wide = rain_by_slot(rain, "ts")
         forecast = self.forecast.table()
         if forecast is None:
             forecast = self.spark.createDataFrame([], "network_id bigint, ts timestamp_ntz, precip_expected_mm double")
+        else:
+            forecast = forecast.join(F.broadcast(span), "network_id").where(in_window).drop("lo", "hi")
         return gauges, forecast, rain_wide
 
     def _refresh(self, touched: DataFrame) -> None:
-        if self.readings.state() is None:
+        window = self._window(touched)
+        if window is None:
             return
-        gauges, forecast, rain_wide = self._inputs(touched.select("network_id"))
+        ranges = window.select("network_id", "start", "end")
+        gauges, forecast, rain_wide = self._inputs(window)
         rows = feat.build_features(gauges, forecast, rain_wide, self.profile).withColumn("day", F.to_date("ts"))
         in_range = (F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("end"))
-        fresh = rows.join(F.broadcast(touched), "network_id").where(in_range).drop("start", "end").checkpoint()
+        fresh = rows.join(F.broadcast(ranges), "network_id").where(in_range).drop("start", "end").checkpoint()
         old = self.features.table()
         if old is not None:
             days = fresh.select("day").distinct()
-            kept = old.join(days, "day", "left_semi").join(F.broadcast(touched), "network_id", "left").where(
+            kept = old.join(days, "day", "left_semi").join(F.broadcast(ranges), "network_id", "left").where(
                 F.col("start").isNull() | ~in_range).drop("start", "end")
             fresh = kept.unionByName(fresh).checkpoint()
         self.features.replace(fresh)
