@@ -90,3 +90,17 @@ def test_refresh_cycle_resumes(spark, data_dir):
     assert again.count() == len(STEPS)                 # nothing re-run, nothing logged twice
     docs = spark.read.text(os.path.join(out, "documents"))
     assert docs.count() >= 1
+
+
+def test_results_do_not_depend_on_session_zone(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    checks = (jobs.build_features, jobs.hourly_series_mean, jobs.station_coverage, jobs.rain_utc_alignment,
+              jobs.hourly_forecast_rain, jobs.pair_stage_flow)
+    utc = {f.__name__: rows(f(spark, root)) for f in checks}
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        for f in checks:
+            ok, msg = same_rows(rows(f(spark, root)), utc[f.__name__])
+            assert ok, f"{f.__name__}: {msg}"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
