@@ -168,6 +168,11 @@ def pair_stage_flow(spark: SparkSession, root: str) -> DataFrame:
     return rt.pair_stage_flow(Inputs(spark, root).gauge_payloads)
 
 
+def materialised_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Stage/flow pairs from downloads, checkpointed for jobs that read them more than once."""
+    return rt.pair_stage_flow(Inputs(spark, root).gauge_payloads).checkpoint()
+
+
 def median_breakpoint(spark: SparkSession, root: str) -> DataFrame:
     """Exact median pair stage per site."""
     return rt.median_breakpoint(rt.pair_stage_flow(Inputs(spark, root).gauge_payloads))
@@ -175,13 +180,13 @@ def median_breakpoint(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_segment(spark: SparkSession, root: str) -> DataFrame:
     """Pairs marked low or high branch."""
-    pairs = rt.pair_stage_flow(Inputs(spark, root).gauge_payloads)
+    pairs = materialised_pairs(spark, root)
     return rt.assign_segment(pairs, rt.median_breakpoint(pairs))
 
 
 def fit_power_law(spark: SparkSession, root: str) -> DataFrame:
     """Power-law fit per site and branch."""
-    pairs = rt.pair_stage_flow(Inputs(spark, root).gauge_payloads)
+    pairs = materialised_pairs(spark, root)
     return rt.fit_power_law(rt.assign_segment(pairs, rt.median_breakpoint(pairs)))
 
 
@@ -197,7 +202,7 @@ def calibrate_rating(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_curve_samples(spark: SparkSession, root: str, points: int = 200) -> DataFrame:
     """Both fitted branches sampled over each site's stage range."""
-    pairs = rt.pair_stage_flow(Inputs(spark, root).gauge_payloads)
+    pairs = materialised_pairs(spark, root)
     return rt.rating_curve_samples(rt.calibrate(pairs), pairs, points)
 
 
@@ -224,7 +229,10 @@ def rating_vs_official(spark: SparkSession, root: str) -> DataFrame:
 
 def calibrate_from_readings(spark: SparkSession, root: str) -> DataFrame:
     """Ratings fitted from the whole landed reading history."""
-    return rt.calibrate_from_readings(Inputs(spark, root).labelled)
+    # The median must be known before pairs are split by branch, so the pairs are read
+    # twice: materialise them once instead of deriving them twice from raw readings.
+    pairs = rt.reading_pairs(Inputs(spark, root).labelled).checkpoint()
+    return rt.calibrate(pairs, keys=("network_id", "site_id"))
 
 
 def approx_breakpoint(spark: SparkSession, root: str) -> DataFrame:
