@@ -160,11 +160,22 @@ def rating_documents(calibration: DataFrame) -> DataFrame:
     return calibration.select("site_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("doc"))
 
 
+def normalize_rating_table(table: DataFrame, keys: tuple[str, ...] = ("site_id",)) -> DataFrame:
+    """A published rating table as <keys>, stage, flow (doubles): the ``indep`` and ``dep``
+    columns when both exist (any case), otherwise the first two columns after the keys."""
+    names = {c.lower(): c for c in table.columns}
+    if "indep" in names and "dep" in names:
+        stage, flow = names["indep"], names["dep"]
+    else:
+        rest = [c for c in table.columns if c not in keys]
+        stage, flow = rest[0], rest[1]
+    return table.select(*keys, F.col(stage).cast("double").alias("stage"), F.col(flow).cast("double").alias("flow"))
+
+
 def load_official_rating(official: DataFrame) -> DataFrame:
     """Published rating rows as (site_id, stage, flow) with each site's row count."""
     points = official.groupBy("site_id").agg(F.count(F.lit(1)).alias("points"))
-    return official.select("site_id", F.col("indep").alias("stage"), F.col("dep").alias("flow")).join(
-        points, "site_id")
+    return normalize_rating_table(official).join(points, "site_id")
 
 
 def rating_vs_official(official: DataFrame, params: DataFrame) -> DataFrame:

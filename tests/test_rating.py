@@ -62,3 +62,12 @@ def test_approx_breakpoint_is_exact_lower_median_on_small_sites(spark):
     rows = [("a", float(h), 1.0) for h in (7, 3, 9, 1, 5, 2)] + [("b", float(h), 1.0) for h in range(1, 52)]
     out = {r["site_id"]: r["breakpoint"] for r in approx_breakpoint(pairs_df(spark, rows)).collect()}
     assert out == {"a": 3.0, "b": 26.0}
+
+
+def test_normalize_rating_table(spark):
+    from hydroflux.operators.rating import normalize_rating_table
+
+    named = spark.createDataFrame([("a", 0.1, 1.5, 2.0)], "site_id string, SHIFT double, INDEP double, DEP double")
+    assert tuple(normalize_rating_table(named).first()) == ("a", 1.5, 2.0)
+    positional = spark.createDataFrame([("a", "1.5", "2.0")], "site_id string, h string, q string")
+    assert tuple(normalize_rating_table(positional).first()) == ("a", 1.5, 2.0)
