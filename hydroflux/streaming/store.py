@@ -41,9 +41,10 @@ class KeyedStore:
                 return None
             raise
 
-    def committed(self) -> set[int]:
+    def is_committed(self, batch_id: int) -> bool:
+        """Whether ``batch_id`` was already applied (one filtered lookup in the commit log)."""
         log = self._read(self.commits)
-        return set() if log is None else {r["batch_id"] for r in log.select("batch_id").collect()}
+        return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
 
     def state(self) -> DataFrame | None:
         return self._read(self.data)
@@ -59,7 +60,7 @@ class KeyedStore:
     def upsert(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
         """Merge ``batch`` into the store; returns the touched days, or None for a batch
         already committed."""
-        if batch_id in self.committed():
+        if self.is_committed(batch_id):
             return None
         incoming = self.prepare(batch).checkpoint()
         days = incoming.select("day").distinct()
