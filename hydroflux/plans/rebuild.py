@@ -9,17 +9,69 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroflux.functions.time import utc_clock
-from hydroflux.operators.timeseries import network_bounds
+from hydroflux.config import SATURATION_ROWS, SERIES
+from hydroflux.functions.time import hour_start, utc_clock
+from hydroflux.operators import features as feat
+from hydroflux.operators import rain as rn
+from hydroflux.operators.readings import labelled_readings
 from hydroflux.plans.inputs import Inputs
 from hydroflux.session import run_dir
+from hydroflux.sources import payloads as pl
 
 RANGE_HOURS = 168
+LOOK_BACK = F.expr(f"INTERVAL {SATURATION_ROWS - 1} HOURS")
+# A rain download holds labels up to its fetch date; a forecast reaches seven days ahead.
+RAIN_REACH = F.expr("INTERVAL 2 DAYS")
+FORECAST_REACH = F.expr("INTERVAL 8 DAYS")
+
+
+def _as_ntz(t: datetime):
+    return utc_clock(F.lit(t).cast("timestamp"))
+
+
+def windowed_features(inputs: Inputs, ranges: DataFrame, since: datetime) -> DataFrame:
+    """Feature rows of ``ranges`` (network_id, start, end) computed from data at or after
+    ``since`` only, which must lie at or before every range's start minus 71 hours and at
+    or after each network's first grid hour.
+
+    Readings are scanned from ``since`` (the filter reaches the parquet scan); rain and
+    forecast downloads are pruned by fetch and issue time. The grid runs from start - 71 h
+    to the last observed hour before ``end``.
+    """
+    i = inputs
+    since_ntz = _as_ntz(since)
+    readings = i.readings.where(F.col("ts") >= F.lit(since))
+    labelled = labelled_readings(readings, i.sites)
+    last = labelled.groupBy("network_id").agg(F.max(hour_start(F.col("instant"))).alias("last"))
+    span = ranges.join(last, "network_id").select(
+        "network_id", "start", "end", (F.col("start") - LOOK_BACK).alias("lo"),
+        F.least(F.col("last"), F.col("end") - F.expr("INTERVAL 1 HOUR")).alias("hi"),
+    ).where(F.col("lo") <= F.col("hi")).checkpoint()
+    window = span.select("network_id", "lo", "hi")
+    in_window = (F.col("ts") >= F.col("lo")) & (F.col("ts") <= F.col("hi"))
+
+    wide = feat.hourly_wide(labelled).join(F.broadcast(window), "network_id").where(in_window).drop("lo", "hi")
+    grid = window.select("network_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("ts"))
+    gauges = grid.join(wide, ["network_id", "ts"], "left").select("network_id", "ts", *SERIES)
+
+    rain_payloads = i.rain_payloads.where(F.col("fetched_at") >= F.lit(since) - RAIN_REACH)
+    decoded = pl.decode_hourly_rain(rain_payloads).where(F.col("ts_local") >= since_ntz)
+    rain = rn.hourly_rain(decoded, i.rain_sites).select("network_id", "slot", F.col("ts_local").alias("ts"), "precip")
+    rain_wide = rn.rain_by_slot(rain.join(F.broadcast(window), "network_id").where(in_window), "ts")
+
+    forecast_payloads = i.forecast_payloads.where(F.col("issued_at") >= F.lit(since) - FORECAST_REACH)
+    entries = pl.decode_rain_forecast(forecast_payloads).where(F.col("valid_start") >= since_ntz)
+    forecast = rn.hourly_forecast_rain(entries).join(F.broadcast(window), "network_id").where(in_window).drop("lo", "hi")
+
+    rows = feat.build_features(gauges, forecast, rain_wide, i.profile)
+    in_range = (F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("end"))
+    return rows.join(F.broadcast(span.select("network_id", "start", "end")), "network_id").where(in_range).drop(
+        "start", "end")
 
 
 def default_range(inputs: Inputs, hours: int = RANGE_HOURS) -> DataFrame:
     """Per network, the last ``hours`` hours of its dense grid as [start, end)."""
-    bounds = network_bounds(inputs.gauges)
+    bounds = inputs.gauges.groupBy("network_id").agg(F.max("ts").alias("last"))
     return bounds.select(
         "network_id",
         (F.col("last") - F.make_dt_interval(F.lit(0), F.lit(hours - 1))).alias("start"),
@@ -29,28 +81,44 @@ def default_range(inputs: Inputs, hours: int = RANGE_HOURS) -> DataFrame:
 
 def rebuild_range(spark: SparkSession, inputs: Inputs, start: datetime | None = None,
                   end: datetime | None = None, stored: str | None = None) -> DataFrame:
-    """Recompute the feature rows with start <= ts < end from all data (so lags, trend and
-    72-row sums see the hours before ``start``) and write them into the stored feature
-    table at ``stored``, replacing only the days the range touches and, inside those
-    days, only the rows in the range. Returns the recomputed rows.
+    """Recompute the feature rows with start <= ts < end (so lags, trend and 72-row sums
+    see the hours before ``start``) and write them into the stored feature table at
+    ``stored``, replacing only the days the range touches and, inside those days, only the
+    rows in the range. Returns the recomputed rows.
 
-    Without ``stored`` a new stored table is first written from a full build.
+    With an explicit range and a stored table whose rows reach back to start - 71 hours
+    for every network, only data from that point on is read; otherwise the rows come from
+    a full build. Without ``stored`` a new stored table is first written from a full build.
     """
-    features = inputs.features().withColumn("day", F.to_date("ts"))
+    full = inputs.features().withColumn("day", F.to_date("ts"))
     if stored is None:
         stored = os.path.join(run_dir(spark, "features_store"), "table")
-        features.write.mode("overwrite").partitionBy("day").parquet(stored)
-    if start is None or end is None:
-        ranges = default_range(inputs)
-    else:
-        s, e = (utc_clock(F.lit(t).cast("timestamp")) for t in (start, end))
-        ranges = features.select("network_id").distinct().select("network_id", s.alias("start"), e.alias("end"))
-    in_range = (F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("end"))
-    fresh = features.join(ranges, "network_id").where(in_range).drop("start", "end").checkpoint()
+        full.write.mode("overwrite").partitionBy("day").parquet(stored)
     try:
         old = spark.read.parquet(stored)
     except AnalysisException:
         old = None
+
+    fresh = None
+    if start is None or end is None:
+        ranges = default_range(inputs)
+    else:
+        s, e = _as_ntz(start), _as_ntz(end)
+        networks = (old if old is not None else full).select("network_id").distinct()
+        ranges = networks.select("network_id", s.alias("start"), e.alias("end"))
+        if old is not None:
+            since = start.timestamp() - (SATURATION_ROWS - 1) * 3600
+            cutoff = datetime.fromtimestamp(since, tz=start.tzinfo or None)
+            first = old.groupBy("network_id").agg(F.min("ts").alias("first"))
+            covered = first.where(F.col("first") <= _as_ntz(cutoff)).count() == networks.count()
+            if covered:
+                fresh = windowed_features(inputs, ranges, cutoff).withColumn("day", F.to_date("ts"))
+    if fresh is None:
+        in_range = (F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("end"))
+        fresh = full.join(ranges, "network_id").where(in_range).drop("start", "end")
+    fresh = fresh.checkpoint()
+
+    in_range = (F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("end"))
     days = fresh.select("day").distinct()
     if old is not None:
         kept = old.join(days, "day", "left_semi").join(ranges, "network_id", "left").where(

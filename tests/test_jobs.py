@@ -104,3 +104,23 @@ def test_results_do_not_depend_on_session_zone(spark, data_dir):
             assert ok, f"{f.__name__}: {msg}"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_windowed_rebuild_equals_full_build(spark, data_dir):
+    from hydroflux.plans.rebuild import windowed_features
+
+    for folder in ("sf0.01", "odd"):
+        i = Inputs(spark, os.path.join(data_dir, folder))
+        full = i.features()
+        grid = i.gauges.groupBy("network_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        net = grid.orderBy("network_id").first()
+        since = net["first"] + dt.timedelta(hours=30)
+        start, end = since + dt.timedelta(hours=71), since + dt.timedelta(hours=71 + 200)
+        ranges = spark.createDataFrame([(net["network_id"], start, end)],
+                                       "network_id bigint, start timestamp_ntz, end timestamp_ntz")
+        got = windowed_features(i, ranges, since.replace(tzinfo=dt.timezone.utc))
+        want = full.where((F.col("network_id") == net["network_id"]) & (F.col("ts") >= F.lit(start))
+                          & (F.col("ts") < F.lit(end)))
+        assert want.count() > 0
+        ok, msg = same_rows(rows(got), rows(want))
+        assert ok, f"{folder}: {msg}"
