@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from hydroflux.session import run_dir
 from hydroflux.sources import payloads as pl
 
 RANGE_HOURS = 168
+UTC = timezone.utc
 LOOK_BACK = F.expr(f"INTERVAL {SATURATION_ROWS - 1} HOURS")
 # A rain download holds labels up to its fetch date; a forecast reaches seven days ahead.
 RAIN_REACH = F.expr("INTERVAL 2 DAYS")
@@ -79,6 +80,38 @@ def default_range(inputs: Inputs, hours: int = RANGE_HOURS) -> DataFrame:
     )
 
 
+def recent_default_range(inputs: Inputs, old: DataFrame, hours: int = RANGE_HOURS):
+    """The default range from recent data only, and the time to read data from.
+
+    Each network's last grid hour is at or after its latest stored row (that row has an
+    anchor stage, so it is an observed hour), so readings from the earliest latest-stored
+    hour on give it exactly. Returns (ranges, since); ``since`` is None when some network's
+    stored rows do not reach back to its range start minus 71 hours, and the caller then
+    computes from all data.
+    """
+    spark = inputs.spark
+    stored = old.groupBy("network_id").agg(F.min("ts").alias("first"), F.max("ts").alias("latest")).checkpoint()
+    floor = stored.agg(F.min("latest")).first()[0]
+    if floor is None:
+        return default_range(inputs), None
+    recent = labelled_readings(inputs.readings.where(F.col("ts") >= F.lit(floor.replace(tzinfo=UTC))), inputs.sites)
+    last = recent.groupBy("network_id").agg(F.max(hour_start(F.col("instant"))).alias("last"))
+    ranges = stored.join(last, "network_id").select(
+        "network_id", "first",
+        (F.col("last") - F.make_dt_interval(F.lit(0), F.lit(hours - 1))).alias("start"),
+        (F.col("last") + F.expr("INTERVAL 1 HOUR")).alias("end"),
+    ).checkpoint()
+    check = ranges.agg(
+        F.count_if(F.col("first") > F.col("start") - LOOK_BACK).alias("short"),
+        F.min(F.col("start") - LOOK_BACK).alias("since"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    ranges = ranges.drop("first")
+    if check["short"] or check["n"] != stored.count() or check["since"] is None:
+        return ranges, None
+    return ranges, check["since"].replace(tzinfo=UTC)
+
+
 def rebuild_range(spark: SparkSession, inputs: Inputs, start: datetime | None = None,
                   end: datetime | None = None, stored: str | None = None) -> DataFrame:
     """Recompute the feature rows with start <= ts < end (so lags, trend and 72-row sums
@@ -101,7 +134,11 @@ def rebuild_range(spark: SparkSession, inputs: Inputs, start: datetime | None =
 
     fresh = None
     if start is None or end is None:
-        ranges = default_range(inputs)
+        ranges, since = default_range(inputs), None
+        if old is not None:
+            ranges, since = recent_default_range(inputs, old)
+        if since is not None:
+            fresh = windowed_features(inputs, ranges, since).withColumn("day", F.to_date("ts"))
     else:
         s, e = _as_ntz(start), _as_ntz(end)
         networks = (old if old is not None else full).select("network_id").distinct()

@@ -124,3 +124,18 @@ def test_windowed_rebuild_equals_full_build(spark, data_dir):
         assert want.count() > 0
         ok, msg = same_rows(rows(got), rows(want))
         assert ok, f"{folder}: {msg}"
+
+
+def test_default_rebuild_reads_recent_data_only(spark, data_dir):
+    from hydroflux.plans.rebuild import default_range, recent_default_range, windowed_features
+
+    i = Inputs(spark, os.path.join(data_dir, "odd"))
+    full = i.features()
+    ranges, since = recent_default_range(i, full)
+    assert since is not None
+    got = windowed_features(i, ranges, since)
+    last = default_range(i)
+    want = full.join(last, "network_id").where((F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("end"))).drop(
+        "start", "end")
+    ok, msg = same_rows(rows(got), rows(want))
+    assert ok, msg
