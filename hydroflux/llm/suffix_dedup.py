@@ -4,14 +4,13 @@ Equal strings of that length contain the same smallest 32-byte hash, their ancho
 falls into segments: runs of start positions with one anchor. Only segments with equal anchors
 can hold equal strings, and copies of a whole segment are found by its hash. Where an anchor
 stands in differing surroundings, the segments' Burrows-Wheeler transforms are merged: the
-interleave of the single transforms is refined one character at a time, and the step at which
-two suffixes part is the length of their common prefix. No suffixes are sorted again, and those
+interleave of the single transforms is refined step by step, and the step at which two
+suffixes part tells the length of their common prefix. No suffixes are sorted again, and those
 still together after 100 steps start repeated strings.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +26,15 @@ _GRAM = 32
 _CHUNK = 1 << 17
 _PLACE = np.uint64(_CHUNK * 2 - 1)
 #: Bytes of segments whose transforms are merged in one go.
-_MERGE = 1 << 19
-#: Anchors with more different surroundings are compared string by string instead.
-_MANY = 2000
+_MERGE = 1 << 17
+#: Anchors with more different surroundings than one merge can hold are compared string by string.
+_MANY = 20_000
+#: A string of 100 bytes around an anchor holds one of the 83-byte strings that begin 0, 17, 34, 51
+#: or 68 bytes before the anchor.
+_STEP = 17
+
+#: Bytes by which a step refines the interleave.
+_CHARS = 5
 
 _rng = np.random.default_rng(20240229)
 _CODE = _rng.integers(1, 2**63, 256, dtype=np.uint64)
@@ -47,8 +52,8 @@ def _hashes(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def segments(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Anchor hash, first start and number of starts of each segment.
+def segments(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Anchor hash, first start, number of starts and place of the anchor in each segment.
 
     ``data`` holds the bytes of several texts one after another, ``ends`` where each ends. A
     start counts if its 100 bytes lie within one text.
@@ -75,10 +80,10 @@ def segments(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, n
         first, count = edges[:-1], np.diff(edges)
         real = valid[first]
         first, count = first[real], count[real]
-        yield hashes[place[first]], first + at, count
+        yield hashes[place[first]], first + at, count, place[first] - first
 
 
-_PLACED = "anchor bigint, content bigint, doc_id {}, text_key bigint, start int, n int"
+_PLACED = "anchor bigint, content bigint, doc_id {}, text_key bigint, start int, n int, inside int"
 
 
 def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -96,7 +101,7 @@ def _segment_rows(texts: DataFrame) -> DataFrame:
                 continue
             whole = memoryview(column.buffers()[2])[bounds[0] : bounds[-1]]
             bounds -= bounds[0]
-            for anchor, start, n in segments(np.frombuffer(whole, np.uint8), bounds[1:]):
+            for anchor, start, n, inside in segments(np.frombuffer(whole, np.uint8), bounds[1:]):
                 content = [xxhash.xxh3_64_intdigest(whole[a:b]) for a, b in zip(start.tolist(), (start + n + LENGTH - 1).tolist())]
                 row = np.searchsorted(bounds, start, "right") - 1
                 yield pa.RecordBatch.from_arrays(
@@ -107,8 +112,9 @@ def _segment_rows(texts: DataFrame) -> DataFrame:
                         batch["text_key"].take(pa.array(row)),
                         pa.array((start - bounds[row]).astype(np.int32)),
                         pa.array(n.astype(np.int32)),
+                        pa.array(inside.astype(np.int32)),
                     ],
-                    ["anchor", "content", "doc_id", "text_key", "start", "n"],
+                    ["anchor", "content", "doc_id", "text_key", "start", "n", "inside"],
                 )
 
     return texts.mapInArrow(run, _PLACED.format(texts.schema["doc_id"].dataType.simpleString()))
@@ -184,26 +190,36 @@ def common_starts(strings: list[bytes], length: int = LENGTH) -> tuple[np.ndarra
     """Suffixes of the strings that share their first ``length`` bytes with another suffix.
 
     Returns a group number, the string and the offset of each. The strings' transforms are
-    merged by refining their interleave: after step h the suffixes stand in order of their
-    first h bytes, and those that agree on them form a block.
+    merged by refining their interleave: each step takes the next five bytes that precede the
+    suffixes, after which these stand in order of five bytes more. Those that agree so far form
+    a block.
     """
-    text = np.frombuffer(b"\xff".join(strings) + b"\xff", np.uint8).astype(np.int64) + 1
+    if not strings:
+        return (np.zeros(0, np.int64),) * 3
+    text = np.frombuffer(b"".join(s + b"\xff" for s in strings), np.uint8).astype(np.int64) + 1
     text[text == 256] = 0  # 0xff never occurs in UTF-8
     sizes = np.fromiter(map(len, strings), np.int64, len(strings)) + 1
     begins = np.cumsum(sizes) - sizes
     string = np.repeat(np.arange(len(strings)), sizes)
     suffix, rank = _transform(text, string)
-    before = np.where(suffix == begins[string[suffix]], suffix + sizes[string[suffix]] - 1, suffix - 1)
-    bwt, step_back = text[before].astype(np.uint8), rank[before].astype(np.int32)
-    rows = np.arange(len(text), dtype=np.int32)
-    block = np.zeros(len(text), np.int32)
-    for _ in range(length):
-        char = bwt[rows]
-        order = np.argsort(char, kind="stable")
-        char, block = char[order], block[order]
-        rows = step_back[rows[order]]
-        parts = np.r_[True, (char[1:] != char[:-1]) | (block[1:] != block[:-1]) | (char[1:] == 0)]
-        block = np.cumsum(parts, dtype=np.int32)
+    inside, size = suffix - begins[string[suffix]], sizes[string[suffix]]
+    code = np.zeros(len(text), np.int64)
+    for back in range(1, _CHARS + 1):
+        before = suffix + (inside - back) % size - inside
+        code |= text[before] << (8 * (back - 1))
+    step_back = rank[before].astype(np.int32)
+    ended = ((code - 0x0101010101) & ~code & 0x8080808080) != 0  # one of the bytes is 0
+    code = np.unique(code, return_inverse=True)[1]
+    digits = [(code >> shift & 0xFFFF).astype(np.uint16) for shift in range(0, max(1, int(code.max()).bit_length()), 16)]
+    rows, block = np.arange(len(text), dtype=np.int32), np.zeros(len(text), np.int32)
+    for _ in range(0, length, _CHARS):
+        for digit in digits:  # a stable sort by the preceding bytes
+            order = np.argsort(digit[rows], kind="stable")
+            rows, block = rows[order], block[order]
+        chars = code[rows]
+        parts = (chars[1:] != chars[:-1]) | (block[1:] != block[:-1]) | ended[rows[1:]]
+        block = np.cumsum(np.r_[True, parts], dtype=np.int32)
+        rows = step_back[rows]
         if block[-1] == len(block):
             break
     shared = np.r_[block[1:] == block[:-1], False]
@@ -212,11 +228,24 @@ def common_starts(strings: list[bytes], length: int = LENGTH) -> tuple[np.ndarra
     return block[shared], string[at], at - begins[string[at]]
 
 
+def _promising(anchors: list[int], pieces: list[bytes], inside: list[int]) -> np.ndarray:
+    """Which segments share enough around their anchor with another one to hold an equal string."""
+    keys, owner = [], []
+    for k, (anchor, piece, at) in enumerate(zip(anchors, pieces, inside)):
+        for back in range(at % _STEP, at + 1, _STEP):
+            if back + LENGTH - _STEP <= len(piece):
+                keys.append(xxhash.xxh3_64_intdigest(piece[back : back + LENGTH - _STEP], (anchor + at - back) % 2**64))
+                owner.append(k)
+    _, key, times = np.unique(np.array(keys, np.uint64), return_inverse=True, return_counts=True)
+    return np.unique(np.array(owner, np.int64)[times[key] > 1])
+
+
 def _merged(pieces: DataFrame) -> DataFrame:
     """Starts, within segments of one anchor, of strings that stand earlier in another segment."""
     kind = pieces.schema["doc_id"].dataType.simpleString()
 
     def repeats(rows: pa.Table) -> pa.RecordBatch:
+        rows = rows.take(pa.array(_promising(*(rows[c].to_pylist() for c in ("anchor", "bytes", "inside")))))
         group, string, offset = common_starts(rows["bytes"].to_pylist())
         # Rows carry their place in document order, so places compare as numbers.
         docs = rows.select(["doc_id", "text_key"]).to_pandas(integer_object_nulls=True)
@@ -237,7 +266,7 @@ def _merged(pieces: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([*columns, pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))], ["doc_id", "text_key", "start", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_groups(batches, "anchor", _MERGE // 150):
+        for rows in _whole_groups(batches, "anchor", _MERGE // 100):
             yield repeats(rows)
 
     return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, f"doc_id {kind}, text_key bigint, start int, n int")
@@ -265,13 +294,13 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts = _texts(docs, doc_id, text)
     found = materialised(_compared(_segment_rows(texts)), "segments")
     own = ["doc_id", "text_key"]
-    open_ = found.where("state > 0").groupBy(*own).agg(F.collect_set(F.struct("anchor", "start", "n", "state")).alias("segments"))
+    open_ = found.where("state > 0").groupBy(*own).agg(F.collect_set(F.struct("anchor", "start", "n", "inside", "state")).alias("segments"))
     open_ = open_.withColumnsRenamed({c: f"{c}_" for c in own})
     same = F.col("doc_id").eqNullSafe(F.col("doc_id_")) & (F.col("text_key") == F.col("text_key_"))
     pieces = texts.join(open_, same)
     cut = F.transform(
         "segments",
-        lambda s: F.struct(s["anchor"].alias("anchor"), s["start"].alias("start"), s["n"].alias("n"), s["state"].alias("state"),
+        lambda s: F.struct(s["anchor"].alias("anchor"), s["start"].alias("start"), s["n"].alias("n"), s["inside"].alias("inside"), s["state"].alias("state"),
                            F.substring("bytes", s["start"] + 1, s["n"] + LENGTH - 1).alias("bytes")),
     )
     pieces = materialised(pieces.select(*own, F.explode_outer(cut).alias("s")).select(*own, "s.*"), "surroundings")
