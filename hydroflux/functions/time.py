@@ -43,8 +43,9 @@ def parse_instant(text: Column) -> Column:
 
 
 def parse_wall_clock(text: Column) -> Column:
-    """ISO-8601 text without offset to a wall-clock ``timestamp_ntz``; no zone applied."""
-    return F.to_timestamp_ntz(text)
+    """ISO-8601 text without offset to a wall-clock ``timestamp_ntz``; no zone applied.
+    Unparseable text gives null."""
+    return text.try_cast("timestamp_ntz")
 
 
 def wall_clock_to_utc(label: Column, zone: Column) -> Column:

@@ -67,7 +67,7 @@ def hourly_rain(decoded: DataFrame, rain_sites: DataFrame) -> DataFrame:
     holding that label; labels between a location's first and last without a value
     (such as the hour skipped in spring) are 0.
     Columns: network_id, location_id, slot, ts_local, precip."""
-    per_download = rain_by_download(decoded, rain_sites)
+    per_download = rain_by_download(decoded.where(F.col("ts_local").isNotNull()), rain_sites)
     chosen = per_download.groupBy("network_id", "location_id", "slot", "ts_local").agg(
         F.max_by("precip", latest_download()).alias("precip"))
     return fill_hours(chosen, ["network_id", "location_id", "slot"], "ts_local", "precip").select(
@@ -137,17 +137,12 @@ def collect_regional_rain(rain: DataFrame, days: int = 5, last: date | None = No
     return rain_by_slot(rows, "ts_local")
 
 
-def forecast_entries(payloads: DataFrame) -> DataFrame:
-    """Decoded forecast entries (see :func:`decode_rain_forecast`)."""
-    return decode_rain_forecast(payloads)
-
-
 def hourly_forecast_rain(entries: DataFrame) -> DataFrame:
     """Expected rain per network and UTC hour from the latest issue with an entry starting
     in that hour; entries of that issue starting in the hour are summed, nulls as 0.
     Multi-hour totals stay in their first hour. Columns: network_id, ts,
     precip_expected_mm, fetch_id."""
-    per_issue = entries.groupBy("network_id", ntz_hour(F.col("valid_start")).alias("ts"), "fetch_id", "issued_at").agg(
+    per_issue = entries.where(F.col("valid_start").isNotNull()).groupBy("network_id", ntz_hour(F.col("valid_start")).alias("ts"), "fetch_id", "issued_at").agg(
         F.sum(F.coalesce(F.col("precip_mm"), F.lit(0.0))).alias("mm"))
     chosen = per_issue.groupBy("network_id", "ts").agg(
         F.max_by(F.struct("mm", "fetch_id"), F.struct("issued_at", "fetch_id")).alias("c"))

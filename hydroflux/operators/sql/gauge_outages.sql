@@ -1,4 +1,4 @@
--- Runs of missing hours between two observed hours of each gauge series.
+-- Runs of missing hours after an observed hour of each gauge series; open ones have no end.
 WITH h AS (
 WITH rows AS (
   SELECT r.site_id, r.param_code, r.ts, r.loaded_at,
@@ -22,9 +22,10 @@ SELECT network_id, site_id, series, date_trunc('hour', ts) AS ts,
        avg(value) AS mean, count(*) AS readings
 FROM lm GROUP BY ALL
 ), gaps AS (
-  SELECT network_id, site_id, series, lag(ts) OVER (PARTITION BY site_id, series ORDER BY ts) AS prev, ts AS gap_end
+  SELECT network_id, site_id, series, ts, lead(ts) OVER (PARTITION BY site_id, series ORDER BY ts) AS gap_end,
+         max(ts) OVER (PARTITION BY network_id) + INTERVAL 1 HOUR AS network_end
   FROM h
 )
-SELECT network_id, site_id, series, prev + INTERVAL 1 HOUR AS gap_start, gap_end,
-       CAST(date_diff('hour', prev, gap_end) - 1 AS BIGINT) AS missing_hours
-FROM gaps WHERE prev IS NOT NULL AND date_diff('hour', prev, gap_end) - 1 >= 1
+SELECT network_id, site_id, series, ts + INTERVAL 1 HOUR AS gap_start, gap_end,
+       CAST(date_diff('hour', ts, coalesce(gap_end, network_end)) - 1 AS BIGINT) AS missing_hours
+FROM gaps WHERE date_diff('hour', ts, coalesce(gap_end, network_end)) - 1 >= 1

@@ -118,19 +118,19 @@ def collect_gauges(labelled: DataFrame, days: int = 5, as_of: datetime | None =
 
 
 def series_outages(hourly: DataFrame, min_missing_hours: int = 1) -> DataFrame:
-    """Sensor outages per site and series: runs of hours without a valid reading between
-    two observed hours, at least ``min_missing_hours`` long.
+    """Sensor outages per site and series: runs of hours without a valid reading after an
+    observed hour, at least ``min_missing_hours`` long.
 
     ``hourly`` is :func:`hourly_series_mean` output (one row per observed hour). Columns:
     network_id, site_id, series, gap_start (first missing hour), gap_end (first hour with
-    data again), missing_hours. Hours before a series' first or after its last reading are
-    not outages.
+    data again; null for an outage that is still open at the network's last observed hour),
+    missing_hours. Hours before a series' first reading are not outages.
     """
-    w = Window.partitionBy("site_id", "series").orderBy("ts")
-    prev = F.lag("ts").over(w)
-    rows = hourly.select("network_id", "site_id", "series", prev.alias("prev"), F.col("ts").alias("gap_end"))
-    missing = F.timestamp_diff("HOUR", F.col("prev"), F.col("gap_end")) - 1
-    return rows.where(F.col("prev").isNotNull()).select(
-        "network_id", "site_id", "series", (F.col("prev") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"), "gap_end",
-        missing.alias("missing_hours"),
+    step = F.expr("INTERVAL 1 HOUR")
+    again = F.lead("ts").over(Window.partitionBy("site_id", "series").orderBy("ts"))
+    ends = hourly.groupBy("network_id").agg((F.max("ts") + step).alias("end"))
+    rows = hourly.select("network_id", "site_id", "series", "ts", again.alias("gap_end")).join(ends, "network_id")
+    missing = F.timestamp_diff("HOUR", F.col("ts"), F.coalesce("gap_end", "end")) - 1
+    return rows.select(
+        "network_id", "site_id", "series", (F.col("ts") + step).alias("gap_start"), "gap_end", missing.alias("missing_hours")
     ).where(F.col("missing_hours") >= min_missing_hours)

@@ -14,6 +14,7 @@ from hydroflux.operators import features as feat
 from hydroflux.operators import rain as rn
 from hydroflux.operators import rating as rt
 from hydroflux.operators.readings import labelled_readings
+from hydroflux.session import reading_span
 from hydroflux.sources import payloads as pl
 from hydroflux.sources.files import read_input
 
@@ -24,6 +25,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.span = reading_span(spark)
 
     def table(self, name: str, required: bool = True) -> DataFrame:
         return read_input(self.spark, self.root, name, required)
@@ -67,7 +69,7 @@ class Inputs:
     # Derived plans.
     @cached_property
     def labelled(self) -> DataFrame:
-        return labelled_readings(self.readings, self.sites)
+        return labelled_readings(self.readings, self.sites, *self.span)
 
     @cached_property
     def gauges(self) -> DataFrame:

@@ -34,7 +34,7 @@ from hydroflux.sources.files import read_series_csv, write_documents, write_seri
 def label_measures(spark: SparkSession, root: str) -> DataFrame:
     """Current valid stage and flow readings named by role and measure."""
     i = Inputs(spark, root)
-    return rd.label_measures(i.readings, i.sites)
+    return rd.label_measures(i.readings, i.sites, *i.span)
 
 
 def hourly_series_mean(spark: SparkSession, root: str) -> DataFrame:
@@ -67,19 +67,20 @@ def quarantine_readings(spark: SparkSession, root: str) -> DataFrame:
     table; return the quarantine table."""
     i = Inputs(spark, root)
     out = run_dir(spark, "quarantine")
-    write_table(rd.valid_readings(i.readings, i.sites), os.path.join(out, "valid"))
-    return write_table(rd.quarantine_readings(i.readings, i.sites), os.path.join(out, "quarantine"))
+    write_table(rd.valid_readings(i.readings, i.sites, *i.span), os.path.join(out, "valid"))
+    return write_table(rd.quarantine_readings(i.readings, i.sites, *i.span), os.path.join(out, "quarantine"))
 
 
 def station_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Daily landing and coverage audit per site and gauge code."""
     i = Inputs(spark, root)
-    return rd.station_coverage(i.readings, i.sites)
+    return rd.station_coverage(i.readings, i.sites, *i.span)
 
 
 def arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Daily landing-delay audit per site and code."""
-    return rd.arrival_lateness(Inputs(spark, root).readings)
+    i = Inputs(spark, root)
+    return rd.arrival_lateness(i.readings, *i.span)
 
 
 def merge_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -196,7 +197,7 @@ def calibrate_rating(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "calibration")
     pairs = write_table(rt.pair_stage_flow(Inputs(spark, root).gauge_payloads), os.path.join(out, "pairs"))
     calibration = write_table(rt.calibrate(pairs), os.path.join(out, "calibration"))
-    write_documents(rt.rating_documents(calibration), os.path.join(out, "documents"))
+    write_documents(rt.rating_documents(calibration), os.path.join(out, "documents"), "site_id")
     return calibration
 
 
@@ -211,7 +212,7 @@ def rating_params_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = rt.rating_documents(rt.calibrate_rating(Inputs(spark, root).gauge_payloads))
     out = run_dir(spark, "rating_documents")
     written = write_table(docs, os.path.join(out, "table"))
-    write_documents(written, os.path.join(out, "documents"))
+    write_documents(written, os.path.join(out, "documents"), "site_id")
     return written
 
 
@@ -434,7 +435,7 @@ def forecast_now(spark: SparkSession, root: str) -> DataFrame:
     forecast rows."""
     model_dir, _ = trained_models(spark, root, load=False)
     rows = write_table(forecast_from(spark, root, model_dir), os.path.join(model_dir, "_forecasts"))
-    write_documents(rp.forecast_documents(rows), os.path.join(model_dir, "_documents"))
+    write_documents(rp.forecast_documents(rows), os.path.join(model_dir, "_documents"), "network_id")
     return rows
 
 

@@ -21,9 +21,6 @@ from hydroflux.sources import payloads as pl
 RANGE_HOURS = 168
 UTC = timezone.utc
 LOOK_BACK = F.expr(f"INTERVAL {SATURATION_ROWS - 1} HOURS")
-# A rain download holds labels up to its fetch date; a forecast reaches seven days ahead.
-RAIN_REACH = F.expr("INTERVAL 2 DAYS")
-FORECAST_REACH = F.expr("INTERVAL 8 DAYS")
 
 
 def _as_ntz(t: datetime):
@@ -36,13 +33,13 @@ def windowed_features(inputs: Inputs, ranges: DataFrame, since: datetime) -> Dat
     or after each network's first grid hour.
 
     Readings are scanned from ``since`` (the filter reaches the parquet scan); rain and
-    forecast downloads are pruned by fetch and issue time. The grid runs from start - 71 h
+    forecast entries are kept by the hour they are for, whenever they were fetched. The grid runs from start - 71 h
     to the last observed hour before ``end``.
     """
     i = inputs
     since_ntz = _as_ntz(since)
     readings = i.readings.where(F.col("ts") >= F.lit(since))
-    labelled = labelled_readings(readings, i.sites)
+    labelled = labelled_readings(readings, i.sites, *i.span)
     last = labelled.groupBy("network_id").agg(F.max(hour_start(F.col("instant"))).alias("last"))
     span = ranges.join(last, "network_id").select(
         "network_id", "start", "end", (F.col("start") - LOOK_BACK).alias("lo"),
@@ -55,13 +52,11 @@ def windowed_features(inputs: Inputs, ranges: DataFrame, since: datetime) -> Dat
     grid = window.select("network_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("ts"))
     gauges = grid.join(wide, ["network_id", "ts"], "left").select("network_id", "ts", *SERIES)
 
-    rain_payloads = i.rain_payloads.where(F.col("fetched_at") >= F.lit(since) - RAIN_REACH)
-    decoded = pl.decode_hourly_rain(rain_payloads).where(F.col("ts_local") >= since_ntz)
+    decoded = pl.decode_hourly_rain(i.rain_payloads).where(F.col("ts_local") >= since_ntz)
     rain = rn.hourly_rain(decoded, i.rain_sites).select("network_id", "slot", F.col("ts_local").alias("ts"), "precip")
     rain_wide = rn.rain_by_slot(rain.join(F.broadcast(window), "network_id").where(in_window), "ts")
 
-    forecast_payloads = i.forecast_payloads.where(F.col("issued_at") >= F.lit(since) - FORECAST_REACH)
-    entries = pl.decode_rain_forecast(forecast_payloads).where(F.col("valid_start") >= since_ntz)
+    entries = pl.decode_rain_forecast(i.forecast_payloads).where(F.col("valid_start") >= since_ntz)
     forecast = rn.hourly_forecast_rain(entries).join(F.broadcast(window), "network_id").where(in_window).drop("lo", "hi")
 
     rows = feat.build_features(gauges, forecast, rain_wide, i.profile)
@@ -94,7 +89,7 @@ def recent_default_range(inputs: Inputs, old: DataFrame, hours: int = RANGE_HOUR
     floor = stored.agg(F.min("latest")).first()[0]
     if floor is None:
         return default_range(inputs), None
-    recent = labelled_readings(inputs.readings.where(F.col("ts") >= F.lit(floor.replace(tzinfo=UTC))), inputs.sites)
+    recent = labelled_readings(inputs.readings.where(F.col("ts") >= F.lit(floor.replace(tzinfo=UTC))), inputs.sites, *inputs.span)
     last = recent.groupBy("network_id").agg(F.max(hour_start(F.col("instant"))).alias("last"))
     ranges = stored.join(last, "network_id").select(
         "network_id", "first",
@@ -112,6 +107,12 @@ def recent_default_range(inputs: Inputs, old: DataFrame, hours: int = RANGE_HOUR
     return ranges, check["since"].replace(tzinfo=UTC)
 
 
+def new_networks(inputs: Inputs, old: DataFrame) -> bool:
+    """Whether some network has readings but no stored feature row yet."""
+    seen = inputs.readings.select("site_id").distinct().join(inputs.sites, "site_id").select("network_id").distinct()
+    return not seen.join(old, "network_id", "left_anti").isEmpty()
+
+
 def rebuild_range(spark: SparkSession, inputs: Inputs, start: datetime | None = None,
                   end: datetime | None = None, stored: str | None = None) -> DataFrame:
     """Recompute the feature rows with start <= ts < end (so lags, trend and 72-row sums
@@ -128,26 +129,26 @@ def rebuild_range(spark: SparkSession, inputs: Inputs, start: datetime | None =
         stored = os.path.join(run_dir(spark, "features_store"), "table")
         full.write.mode("overwrite").partitionBy("day").parquet(stored)
     try:
-        old = spark.read.parquet(stored)
+        old = spark.read.parquet(stored).where(F.col("network_id").isNotNull())
     except AnalysisException:
         old = None
 
     fresh = None
     if start is None or end is None:
         ranges, since = default_range(inputs), None
-        if old is not None:
+        if old is not None and not new_networks(inputs, old):
             ranges, since = recent_default_range(inputs, old)
         if since is not None:
             fresh = windowed_features(inputs, ranges, since).withColumn("day", F.to_date("ts"))
     else:
         s, e = _as_ntz(start), _as_ntz(end)
-        networks = (old if old is not None else full).select("network_id").distinct()
+        networks = inputs.sites.select("network_id").distinct()
         ranges = networks.select("network_id", s.alias("start"), e.alias("end"))
-        if old is not None:
+        if old is not None and not new_networks(inputs, old):
             since = start.timestamp() - (SATURATION_ROWS - 1) * 3600
             cutoff = datetime.fromtimestamp(since, tz=start.tzinfo or None)
             first = old.groupBy("network_id").agg(F.min("ts").alias("first"))
-            covered = first.where(F.col("first") <= _as_ntz(cutoff)).count() == networks.count()
+            covered = first.where(F.col("first") <= _as_ntz(cutoff)).count() == first.count()
             if covered:
                 fresh = windowed_features(inputs, ranges, cutoff).withColumn("day", F.to_date("ts"))
     if fresh is None:
@@ -156,13 +157,16 @@ def rebuild_range(spark: SparkSession, inputs: Inputs, start: datetime | None =
     fresh = fresh.checkpoint()
 
     in_range = (F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("end"))
-    days = fresh.select("day").distinct()
+    hours = ranges.select(F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("day"))
+    days = hours.distinct()
     if old is not None:
         kept = old.join(days, "day", "left_semi").join(ranges, "network_id", "left").where(
             F.col("start").isNull() | ~in_range).drop("start", "end")
         replacement = kept.unionByName(fresh).checkpoint()
     else:
         replacement = fresh
-    (replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # A day that has no rows any more gets one without a network, so that its old rows go.
+    replacement = days.join(replacement, "day", "left")
+    (replacement.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(stored))
     return fresh.drop("day")

@@ -68,7 +68,7 @@ def refresh_once(spark: SparkSession, root: str, out: str, depth: int = FOREST_D
             inputs = tr.scoring_inputs(features).checkpoint()
             models = ml.load_models(path("models"))
             rows = write_table(rp.forecast_rows(inputs, ml.predict(models, inputs), i.sites), path(step))
-            write_documents(rp.forecast_documents(rows), os.path.join(out, "documents"))
+            write_documents(rp.forecast_documents(rows), os.path.join(out, "documents"), "network_id")
         record(step, "done")
     return spark.read.parquet(log)
 

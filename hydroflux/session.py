@@ -10,9 +10,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from hydroflux.config import SPAN_FROM, SPAN_UNTIL
+
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -37,6 +40,17 @@ def build_session(app: str = "hydroflux", master: str | None = None, conf: dict
     return spark
 
 
+def reading_span(spark: SparkSession) -> tuple[datetime, datetime]:
+    """The time span [from, until) of readings that jobs and streams take as real.
+
+    Set ``spark.hydroflux.readings.from`` and ``.until`` (ISO times with an offset) to move it.
+    """
+    ends = (("from", SPAN_FROM), ("until", SPAN_UNTIL))
+    given = [(spark.conf.get(f"spark.hydroflux.readings.{name}", None), default) for name, default in ends]
+    first, last = (datetime.fromisoformat(text) if text else default for text, default in given)
+    return first, last
+
+
 _LOCAL_DIRS: dict[str, str] = {}
 
 

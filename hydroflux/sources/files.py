@@ -47,9 +47,9 @@ def read_input(spark: SparkSession, root: str, name: str, required: bool = True)
         return spark.createDataFrame([], schema)
 
 
-def write_documents(docs: DataFrame, path: str, column: str = "doc") -> None:
-    """Overwrite ``path`` with one JSON document per line."""
-    docs.select(column).write.mode("overwrite").text(path)
+def write_documents(docs: DataFrame, path: str, key: str, column: str = "doc") -> None:
+    """Overwrite ``path`` with one JSON document per line, in a folder ``key=value`` per owner."""
+    docs.select(key, column).write.mode("overwrite").partitionBy(key).text(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

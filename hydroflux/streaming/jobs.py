@@ -12,6 +12,7 @@ because state lives in the keyed store rather than in the streaming engine.
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +23,24 @@ from hydroflux.operators.rain import fill_hours, rain_by_slot
 from hydroflux.operators.readings import GAUGE_CODES, catalogued, in_span, series_name
 from hydroflux.functions.numeric import is_missing
 from hydroflux.functions.time import hour_start, utc_clock
+from hydroflux.session import reading_span
 from hydroflux.sources.payloads import decode_hourly_rain, decode_rain_forecast
 from hydroflux.sources.tables import SCHEMAS
 from hydroflux.streaming.store import DerivedDays, ForecastStore, RainStore, ReadingStore
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """File stream over ``folder`` with the declared schema of ``table``, one file per batch."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(folder)
+    """File stream over ``folder`` with the declared schema of ``table``.
+
+    ``spark.hydroflux.stream.filesPerBatch`` (default 1) sets how many files a batch takes.
+    """
+    files = int(spark.conf.get("spark.hydroflux.stream.filesPerBatch", "1"))
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files).parquet(folder)
+
+
+def day_table(spark: SparkSession, days: list[date]) -> DataFrame:
+    """A table of the days a batch touches."""
+    return spark.createDataFrame([(d,) for d in days], "day date")
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -42,7 +53,7 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
 
 def labelled_from_state(state: DataFrame, sites: DataFrame) -> DataFrame:
     """Current valid readings (as in label_measures) from readings-store state rows."""
-    rows = state.where(F.col("param_code").isin(*GAUGE_CODES) & in_span(F.col("ts"))).join(
+    rows = state.where(F.col("param_code").isin(*GAUGE_CODES) & in_span(F.col("ts"), *reading_span(state.sparkSession))).join(
         catalogued(sites), "site_id")
     return rows.where(~is_missing(F.col("r.value"))).select(
         "network_id", "site_id", series_name(F.col("role"), F.col("param_code")).alias("series"),
@@ -62,16 +73,16 @@ class GaugeMeansJob:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         days = self.store.upsert(batch, batch_id)
-        if days is None:
+        if not days:
             return
-        state = self.store.state().join(F.broadcast(days), "day", "left_semi")
-        labelled = labelled_from_state(state, self.sites)
+        touched = day_table(self.spark, days)
+        labelled = labelled_from_state(self.store.state(days), self.sites)
         hourly = labelled.groupBy("network_id", "site_id", "series", hour_start(F.col("instant")).alias("ts"), "day").agg(
             F.avg("value").alias("mean"), F.count(F.lit(1)).alias("readings"))
-        self.hourly.replace(hourly)
+        self.hourly.replace(hourly, touched)
         latest = labelled.groupBy("network_id", "site_id", "series", "day").agg(
             F.max_by(F.struct("instant", "value"), F.col("instant")).alias("r"))
-        self.latest.replace(latest)
+        self.latest.replace(latest, touched)
 
     def run(self, landing: str) -> None:
         run_to_end(landing_stream(self.spark, landing, "gauge_readings"), self.handle,
@@ -170,7 +181,7 @@ class FeatureRefreshJob:
 
     def _touched(self, batch: DataFrame) -> DataFrame:
         """(network_id, ts hour) of every hour the batch brings data for."""
-        g = batch.where(F.col("source") == "g").select("g.*").join(
+        g = batch.where(F.col("source") == "g").select("g.*").where(in_span(F.col("ts"), *reading_span(self.spark))).join(
             self.sites.select("site_id", "network_id"), "site_id").select(
             "network_id", hour_start(F.col("ts")).alias("ts"))
         r = decode_hourly_rain(batch.where(F.col("source") == "r").select("r.*")).join(
@@ -183,7 +194,8 @@ class FeatureRefreshJob:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint()
         touched = self._touched(batch).groupBy("network_id").agg(
-            F.min("ts").alias("start"), (F.max("ts") + F.expr("INTERVAL 72 HOURS")).alias("end")).checkpoint()
+            F.min("ts").alias("start"), (F.max("ts") + F.expr("INTERVAL 72 HOURS")).alias("end"))
+        touched = self._with_old_front(touched).checkpoint()
         self._update_bounds(self.readings.upsert(batch.where(F.col("source") == "g").select("g.*"), batch_id))
         rain = decode_hourly_rain(batch.where(F.col("source") == "r").select("r.*")).join(
             self.rain_sites.select("location_id"), "location_id", "left_semi")
@@ -191,16 +203,25 @@ class FeatureRefreshJob:
         self.forecast.upsert(decode_rain_forecast(batch.where(F.col("source") == "f").select("f.*")), batch_id)
         self._refresh(touched)
 
-    def _update_bounds(self, days: DataFrame | None) -> None:
+    def _with_old_front(self, touched: DataFrame) -> DataFrame:
+        """Hours before a stored table's first row lengthen the 72-row sums at its front, so
+        those rows are recomputed too."""
+        old = self.features.table()
+        if old is None:
+            return touched
+        front = old.groupBy("network_id").agg(F.min("ts").alias("front"))
+        end = F.when(F.col("start") < F.col("front"), F.greatest("end", F.col("front") + F.expr("INTERVAL 72 HOURS")))
+        return touched.join(front, "network_id", "left").select("network_id", "start", F.coalesce(end, "end").alias("end"))
+
+    def _update_bounds(self, days: list[date]) -> None:
         """Recompute the first and last observed hour per network and day for the days a
         readings batch touched (a small table: one row per network and day)."""
-        if days is None:
+        if not days:
             return
-        state = self.readings.state().join(F.broadcast(days), "day", "left_semi")
-        hours = labelled_from_state(state, self.sites).select(
+        hours = labelled_from_state(self.readings.state(days), self.sites).select(
             "network_id", "day", hour_start(F.col("instant")).alias("h"))
         self.bounds.replace(hours.groupBy("network_id", "day").agg(
-            F.min("h").alias("first"), F.max("h").alias("last")))
+            F.min("h").alias("first"), F.max("h").alias("last")), day_table(self.spark, days))
 
     def _window(self, touched: DataFrame) -> DataFrame | None:
         """Per touched network, the grid hours to recompute from: the network's grid bounds
@@ -221,11 +242,11 @@ class FeatureRefreshJob:
         are read for the days the windows cover (partition pruning on ``day``)."""
         step = F.expr("INTERVAL 1 HOUR")
         span = window.select("network_id", "lo", "hi")
-        days = span.select(F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("day")).distinct()
+        covered = span.select(F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("day")).distinct()
+        days = [r["day"] for r in covered.collect()]
         in_window = (F.col("ts") >= F.col("lo")) & (F.col("ts") <= F.col("hi"))
 
-        state = self.readings.state().join(F.broadcast(days), "day", "left_semi")
-        labelled = labelled_from_state(state, self.sites).drop("day")
+        labelled = labelled_from_state(self.readings.state(days), self.sites).drop("day")
         wide = feat.hourly_wide(labelled).join(F.broadcast(span), "network_id").where(in_window).drop("lo", "hi")
         grid = span.select("network_id", F.explode(F.sequence("lo", "hi", step)).alias("ts"))
         gauges = grid.join(wide, ["network_id", "ts"], "left").select("network_id", "ts", *SERIES)
@@ -255,13 +276,13 @@ class FeatureRefreshJob:
         rows = feat.build_features(gauges, forecast, rain_wide, self.profile).withColumn("day", F.to_date("ts"))
         in_range = (F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("end"))
         fresh = rows.join(F.broadcast(ranges), "network_id").where(in_range).drop("start", "end").checkpoint()
+        days = ranges.select(F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("day")).distinct()
         old = self.features.table()
         if old is not None:
-            days = fresh.select("day").distinct()
             kept = old.join(days, "day", "left_semi").join(F.broadcast(ranges), "network_id", "left").where(
                 F.col("start").isNull() | ~in_range).drop("start", "end")
             fresh = kept.unionByName(fresh).checkpoint()
-        self.features.replace(fresh)
+        self.features.replace(fresh, days)
 
     def run(self, landing: dict[str, str]) -> None:
         parts = [_envelope(landing_stream(self.spark, landing[k], t), k, self.SOURCES) for k, t in self.SOURCES.items()]

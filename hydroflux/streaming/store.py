@@ -12,6 +12,7 @@ files it is replacing.
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,8 +47,10 @@ class KeyedStore:
         log = self._read(self.commits)
         return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
 
-    def state(self) -> DataFrame | None:
-        return self._read(self.data)
+    def state(self, days: list[date] | None = None) -> DataFrame | None:
+        """The stored rows, or those of some days, whose folders alone are then read."""
+        table = self._read(self.data)
+        return table if table is None or days is None else table.where(F.col("day").isin(days))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Merge rows of state (with ``day``) into one state row per key."""
@@ -57,21 +60,22 @@ class KeyedStore:
         """Turn landed rows into state rows with a ``day`` column."""
         raise NotImplementedError
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        """Merge ``batch`` into the store; returns the touched days, or None for a batch
-        already committed."""
-        if self.is_committed(batch_id):
-            return None
+    def upsert(self, batch: DataFrame, batch_id: int) -> list[date]:
+        """Merge ``batch`` into the store unless it is committed; returns the days it touches.
+
+        The days are returned for a committed batch too: after a stop, tables derived from
+        the store may still lack them.
+        """
         incoming = self.prepare(batch).checkpoint()
-        days = incoming.select("day").distinct()
-        current = self.state()
+        days = [r["day"] for r in incoming.select("day").distinct().collect() if r["day"] is not None]
+        if self.is_committed(batch_id):
+            return days
+        current = self.state(days)
         if current is None:
             merged = incoming
         else:
-            # Touched days only; the set of days is bounded by the span of one batch.
-            old = current.join(F.broadcast(days), "day", "left_semi")
-            merged = self.merge(old.unionByName(incoming)).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            merged = self.merge(current.unionByName(incoming)).checkpoint()
+        (merged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(self.data))
         self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(self.commits)
         return days
@@ -104,7 +108,7 @@ class RainStore(KeyedStore):
         super().__init__(spark, path, ("location_id", "ts_local"))
 
     def prepare(self, decoded: DataFrame) -> DataFrame:
-        per_download = decoded.where(F.col("precip").isNotNull()).groupBy(
+        per_download = decoded.where(F.col("precip").isNotNull() & F.col("ts_local").isNotNull()).groupBy(
             "location_id", "ts_local", "fetch_id", "fetched_at").agg(F.sum("precip").alias("precip"))
         rows = per_download.select("location_id", "ts_local", F.to_date("ts_local").alias("day"),
                                    F.struct("fetched_at", "fetch_id", "precip").alias("r"))
@@ -128,7 +132,7 @@ class ForecastStore(KeyedStore):
     def prepare(self, entries: DataFrame) -> DataFrame:
         from hydroflux.functions.time import ntz_hour
 
-        per_issue = entries.groupBy("network_id", ntz_hour(F.col("valid_start")).alias("ts"), "fetch_id",
+        per_issue = entries.where(F.col("valid_start").isNotNull()).groupBy("network_id", ntz_hour(F.col("valid_start")).alias("ts"), "fetch_id",
                                     "issued_at").agg(F.sum(F.coalesce(F.col("precip_mm"), F.lit(0.0))).alias("mm"))
         rows = per_issue.select("network_id", "ts", F.to_date("ts").alias("day"),
                                 F.struct("issued_at", "fetch_id", "mm").alias("r"))
@@ -150,13 +154,20 @@ class DerivedDays:
         self.spark = spark
         self.path = path
 
-    def replace(self, rows: DataFrame) -> None:
-        """Overwrite the days present in ``rows``."""
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def replace(self, rows: DataFrame, days: DataFrame) -> None:
+        """Overwrite the given ``days`` with ``rows``; a day without rows becomes empty.
+
+        An empty day holds one row without a network, since only folders that get a row are
+        overwritten; :meth:`table` leaves such rows out.
+        """
+        rows = days.select("day").distinct().join(rows, "day", "left")
+        (rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(self.path))
 
     def table(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+            return self.spark.read.parquet(self.path).where(F.col("network_id").isNotNull())
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise

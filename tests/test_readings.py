@@ -85,3 +85,13 @@ def test_store_is_split_independent_and_idempotent(spark):
     store.upsert(first, 2)                      # the same rows again under a new id change nothing
     ok, msg = same_rows([tuple(r) for r in store.table().collect()], whole)
     assert ok, msg
+
+
+def test_open_outages_run_to_the_networks_last_hour(spark):
+    from hydroflux.operators.timeseries import series_outages
+
+    hours = [("a", h) for h in (0, 1, 4)] + [("b", h) for h in (0, 9)]
+    rows = [(1, s, "lake_height", dt.datetime(2026, 1, 1, h)) for s, h in hours]
+    got = series_outages(spark.createDataFrame(rows, "network_id bigint, site_id string, series string, ts timestamp_ntz"))
+    found = {(r["site_id"], r["gap_start"].hour, r["gap_end"] and r["gap_end"].hour, r["missing_hours"]) for r in got.collect()}
+    assert found == {("a", 2, 4, 2), ("a", 5, None, 5), ("b", 1, 9, 8)}
