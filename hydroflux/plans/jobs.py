@@ -24,9 +24,11 @@ from hydroflux.operators import reports as rp
 from hydroflux.operators import timeseries as tsr
 from hydroflux.operators import training as tr
 from hydroflux.plans.inputs import Inputs
-from hydroflux.session import run_dir, shared_dir
+from hydroflux.session import home_dir, run_dir
 from hydroflux.sources import payloads as pl
-from hydroflux.sources.files import read_series_csv, write_documents, write_series_csv, write_table
+from hydroflux.sources.day_table import DayTable
+from hydroflux.sources.files import (publish_folder, published_folder, read_series_csv, write_documents, write_series_csv,
+                                     write_table)
 
 # ---------------------------------------------------------------- readings
 
@@ -264,10 +266,16 @@ def hourly_stage_rain_flow(spark: SparkSession, root: str) -> DataFrame:
     return feat.stage_rain_flow(i.gauges, i.rain_on_labels, i.profile)
 
 
+def feature_store(spark: SparkSession, root: str) -> DayTable:
+    """The stored feature table of ``root``, which later runs find again."""
+    return DayTable(spark, home_dir(spark, root, "features"))
+
+
 def build_features(spark: SparkSession, root: str) -> DataFrame:
-    """Build the hourly feature table and overwrite the stored copy; return it."""
-    features = Inputs(spark, root).features()
-    return write_table(features, os.path.join(run_dir(spark, "features"), "table"))
+    """Build the hourly feature table and replace the stored copy; return it."""
+    store = feature_store(spark, root)
+    store.replace(Inputs(spark, root).features().withColumn("day", F.to_date("ts")))
+    return store.read().drop("day")
 
 
 def build_features_utc_rain(spark: SparkSession, root: str) -> DataFrame:
@@ -336,43 +344,41 @@ def scoring_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_feature_range(spark: SparkSession, root: str, start: datetime | None = None,
-                          end: datetime | None = None, stored: str | None = None) -> DataFrame:
-    """Recompute the feature rows of a time range and replace only that range of the stored
-    feature table; return the recomputed rows. Without a range, each network's last 168
-    grid hours are rebuilt."""
+                          end: datetime | None = None) -> DataFrame:
+    """Recompute the feature rows of a time range and replace only that range of the table that
+    ``build_features`` stores; return the recomputed rows. Without a range, each network's last
+    168 grid hours are rebuilt."""
     from hydroflux.plans.rebuild import rebuild_range
 
-    return rebuild_range(spark, Inputs(spark, root), start, end, stored)
+    return rebuild_range(Inputs(spark, root), feature_store(spark, root), start, end)
 
 
 # ---------------------------------------------------------------- models and reports
 
 
-def train(spark: SparkSession, root: str, model_dir: str, depth: int = FOREST_DEPTH):
-    """Write the training rows, count them per target, fit and save a forecaster per
-    target with enough rows. Returns (coverage rows, fitted models by target)."""
-    rows = write_table(tr.training_rows(tr.gap_fill(Inputs(spark, root).features())),
-                       os.path.join(model_dir, "_training_rows"))
+def train(spark: SparkSession, root: str, depth: int = FOREST_DEPTH):
+    """Build the features, write the training rows, count them per target, fit and save a
+    forecaster per target with enough rows, and publish them for later runs.
+    Returns (model folder, coverage rows, fitted models by target)."""
+    model_dir = run_dir(spark, "models")
+    rows = write_table(tr.training_rows(tr.gap_fill(build_features(spark, root))),
+                       os.path.join(model_dir, "_training_rows"), ["target"])
     coverage = write_table(tr.training_coverage(rows), os.path.join(model_dir, "_coverage"))
     trained = [r["target"] for r in coverage.where("trained").select("target").collect()]
     models = ml.train_models(rows, trained, model_dir, depth)
-    return coverage, models
+    publish_folder(spark, home_dir(spark, root, f"forecasters-{depth}"), model_dir)
+    return model_dir, coverage, models
 
 
 def train_forecasters(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> DataFrame:
     """Train and save the forecasters, write their importances and top drivers, and return
     training coverage per target."""
-    model_dir = run_dir(spark, "models")
-    coverage, models = train(spark, root, model_dir, depth)
-    _SAVED_MODELS[(shared_dir(spark), os.path.abspath(root), depth)] = model_dir
+    model_dir, coverage, models = train(spark, root, depth)
     importances = write_table(ml.feature_importances(spark, models), os.path.join(model_dir, "_importances"))
     write_table(ml.top_drivers(importances), os.path.join(model_dir, "_top_drivers"))
     return coverage
 
 
-_SAVED_MODELS: dict[tuple[str, str, int], str] = {}
-
-
 def forecast_skill(spark: SparkSession, root: str, hours: int = 168, depth: int = FOREST_DEPTH) -> DataFrame:
     """Held-out accuracy of the forecasters on each network's last ``hours`` hours."""
     model_dir = run_dir(spark, "skill_models")
@@ -384,24 +390,15 @@ def forecast_skill(spark: SparkSession, root: str, hours: int = 168, depth: int
     return ml.forecast_skill(rows, current, model_dir, hours, depth)
 
 
-def trained_models(spark: SparkSession, root: str, depth: int = FOREST_DEPTH, fresh: bool = False,
-                   load: bool = True):
-    """Forecasters for ``root``: trained and saved in a fresh model folder, or, unless
-    ``fresh``, taken from the folder this session last saved them to for the same
-    inputs and depth (loaded only if ``load``)."""
-    key = (shared_dir(spark), os.path.abspath(root), depth)
-    if not fresh and key in _SAVED_MODELS:
-        return _SAVED_MODELS[key], (ml.load_models(_SAVED_MODELS[key], TARGETS) if load else {})
-    model_dir = run_dir(spark, "models")
-    _, models = train(spark, root, model_dir, depth)
-    _SAVED_MODELS[key] = model_dir
-    return model_dir, models
+def saved_models(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> str | None:
+    """Folder of the forecasters that this or an earlier process last saved for ``root``."""
+    return published_folder(spark, home_dir(spark, root, f"forecasters-{depth}"))
 
 
 def feature_importances(spark: SparkSession, root: str) -> DataFrame:
     """Impurity importance per trained target and model input."""
-    _, models = trained_models(spark, root)
-    return ml.feature_importances(spark, models)
+    model_dir = saved_models(spark, root) or train(spark, root)[0]
+    return ml.feature_importances(spark, ml.load_models(model_dir, TARGETS))
 
 
 def top_drivers(spark: SparkSession, root: str) -> DataFrame:
@@ -412,8 +409,8 @@ def top_drivers(spark: SparkSession, root: str) -> DataFrame:
 def model_store(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of each freshly trained forecaster and of its saved-and-reloaded copy
     on every network's scoring row."""
-    model_dir, models = trained_models(spark, root, fresh=True)
-    inputs = tr.scoring_inputs(Inputs(spark, root).features()).checkpoint()
+    model_dir, _, models = train(spark, root)
+    inputs = tr.scoring_inputs(feature_store(spark, root).read().drop("day")).checkpoint()
     reloaded = ml.load_models(model_dir, tuple(models))
     fresh = ml.predict(models, inputs).withColumnRenamed("prediction", "pred_trained")
     again = ml.predict(reloaded, inputs).withColumnRenamed("prediction", "pred_reloaded")
@@ -421,21 +418,21 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
                                                                      "pred_reloaded")
 
 
-def forecast_from(spark: SparkSession, root: str, model_dir: str) -> DataFrame:
-    """Score every network's latest inputs with the forecasters saved in ``model_dir``."""
-    i = Inputs(spark, root)
-    # One row per network: materialised once, then scored by every forecaster.
-    inputs = tr.scoring_inputs(i.features()).checkpoint()
-    models = ml.load_models(model_dir, TARGETS)
-    return rp.forecast_rows(inputs, ml.predict(models, inputs), i.sites)
-
-
 def forecast_now(spark: SparkSession, root: str) -> DataFrame:
-    """Train, save, reload and score; write one forecast document per network; return the
-    forecast rows."""
-    model_dir, _ = trained_models(spark, root, load=False)
-    rows = write_table(forecast_from(spark, root, model_dir), os.path.join(model_dir, "_forecasts"))
-    write_documents(rp.forecast_documents(rows), os.path.join(model_dir, "_documents"), "network_id")
+    """Score every network's latest inputs with the saved forecasters, trained first if there are
+    none; write one forecast document per network; return the forecast rows."""
+    model_dir = saved_models(spark, root)
+    if model_dir:
+        features = Inputs(spark, root).features()
+    else:
+        model_dir = train(spark, root)[0]
+        features = feature_store(spark, root).read().drop("day")
+    # One row per network: materialised once, then scored by every forecaster.
+    inputs = tr.scoring_inputs(features).checkpoint()
+    rows = rp.forecast_rows(inputs, ml.predict(ml.load_models(model_dir, TARGETS), inputs), Inputs(spark, root).sites)
+    out = run_dir(spark, "forecasts")
+    rows = write_table(rows, os.path.join(out, "table"))
+    write_documents(rp.forecast_documents(rows), os.path.join(out, "documents"), "network_id")
     return rows
 
 

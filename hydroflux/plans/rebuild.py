@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,8 @@ from hydroflux.operators import features as feat
 from hydroflux.operators import rain as rn
 from hydroflux.operators.readings import labelled_readings
 from hydroflux.plans.inputs import Inputs
-from hydroflux.session import run_dir
 from hydroflux.sources import payloads as pl
+from hydroflux.sources.day_table import DayTable
 
 RANGE_HOURS = 168
 UTC = timezone.utc
@@ -113,60 +111,46 @@ def new_networks(inputs: Inputs, old: DataFrame) -> bool:
     return not seen.join(old, "network_id", "left_anti").isEmpty()
 
 
-def rebuild_range(spark: SparkSession, inputs: Inputs, start: datetime | None = None,
-                  end: datetime | None = None, stored: str | None = None) -> DataFrame:
+def rebuild_range(inputs: Inputs, table: DayTable, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """Recompute the feature rows with start <= ts < end (so lags, trend and 72-row sums
-    see the hours before ``start``) and write them into the stored feature table at
-    ``stored``, replacing only the days the range touches and, inside those days, only the
-    rows in the range. Returns the recomputed rows.
+    see the hours before ``start``) and write them into the stored feature ``table``, replacing
+    only the days the range touches and, inside those days, only the rows in the range.
+    Returns the recomputed rows.
 
-    With an explicit range and a stored table whose rows reach back to start - 71 hours
-    for every network, only data from that point on is read; otherwise the rows come from
-    a full build. Without ``stored`` a new stored table is first written from a full build.
+    If the stored rows reach back to start - 71 hours for every network, only data from that
+    point on is read; otherwise the rows come from a full build. An empty store is first filled
+    by a full build.
     """
-    full = inputs.features().withColumn("day", F.to_date("ts"))
-    if stored is None:
-        stored = os.path.join(run_dir(spark, "features_store"), "table")
-        full.write.mode("overwrite").partitionBy("day").parquet(stored)
-    try:
-        old = spark.read.parquet(stored).where(F.col("network_id").isNotNull())
-    except AnalysisException:
-        old = None
-
-    fresh = None
+    old = table.read()
+    if old is None:
+        table.replace(inputs.features().withColumn("day", F.to_date("ts")))
+        old = table.read()
+    since = None
+    covers_all = not new_networks(inputs, old)
     if start is None or end is None:
-        ranges, since = default_range(inputs), None
-        if old is not None and not new_networks(inputs, old):
+        ranges = None
+        if covers_all:
             ranges, since = recent_default_range(inputs, old)
-        if since is not None:
-            fresh = windowed_features(inputs, ranges, since).withColumn("day", F.to_date("ts"))
+        if ranges is None:
+            ranges = default_range(inputs)
     else:
-        s, e = _as_ntz(start), _as_ntz(end)
         networks = inputs.sites.select("network_id").distinct()
-        ranges = networks.select("network_id", s.alias("start"), e.alias("end"))
-        if old is not None and not new_networks(inputs, old):
-            since = start.timestamp() - (SATURATION_ROWS - 1) * 3600
-            cutoff = datetime.fromtimestamp(since, tz=start.tzinfo or None)
-            first = old.groupBy("network_id").agg(F.min("ts").alias("first"))
-            covered = first.where(F.col("first") <= _as_ntz(cutoff)).count() == first.count()
-            if covered:
-                fresh = windowed_features(inputs, ranges, cutoff).withColumn("day", F.to_date("ts"))
-    if fresh is None:
-        in_range = (F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("end"))
-        fresh = full.join(ranges, "network_id").where(in_range).drop("start", "end")
-    fresh = fresh.checkpoint()
+        ranges = networks.select("network_id", _as_ntz(start).alias("start"), _as_ntz(end).alias("end"))
+        cutoff = start - timedelta(hours=SATURATION_ROWS - 1)
+        late = old.groupBy("network_id").agg(F.min("ts").alias("first")).where(F.col("first") > _as_ntz(cutoff))
+        if covers_all and late.isEmpty():
+            since = cutoff
+    ranges = ranges.checkpoint()
 
     in_range = (F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("end"))
-    hours = ranges.select(F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("day"))
-    days = hours.distinct()
-    if old is not None:
-        kept = old.join(days, "day", "left_semi").join(ranges, "network_id", "left").where(
-            F.col("start").isNull() | ~in_range).drop("start", "end")
-        replacement = kept.unionByName(fresh).checkpoint()
+    if since is not None:
+        fresh = windowed_features(inputs, ranges, since)
     else:
-        replacement = fresh
-    # A day that has no rows any more gets one without a network, so that its old rows go.
-    replacement = days.join(replacement, "day", "left")
-    (replacement.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(stored))
+        fresh = inputs.features().join(ranges, "network_id").where(in_range).drop("start", "end")
+    fresh = fresh.withColumn("day", F.to_date("ts")).checkpoint()
+
+    days = ranges.select(F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("day")).distinct()
+    days = [r["day"] for r in days.collect()]
+    kept = table.read(days).join(ranges, "network_id", "left").where(F.col("start").isNull() | ~in_range).drop("start", "end")
+    table.replace(kept.unionByName(fresh), days)
     return fresh.drop("day")

@@ -7,6 +7,7 @@ checkpoints survive the loss of any executor.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -77,6 +78,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "hydroflux", job, uuid.uuid4().hex[:12])
 
 
+def home_dir(spark: SparkSession, root: str, name: str) -> str:
+    """The lasting folder under the shared folder for what is kept between runs about ``root``."""
+    owner = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "hydroflux", "kept", owner, name)
+
+
 def table_path(root: str, name: str) -> str:
     """Path of a landed table inside a dataset folder."""
     return os.path.join(root, f"{name}.parquet")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hydroflux.session import table_path
@@ -59,3 +60,20 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish_folder(spark: SparkSession, log: str, folder: str) -> None:
+    """Make a complete ``folder`` the one that :func:`published_folder` finds in ``log``."""
+    row = spark.range(1).select(F.current_timestamp().alias("published_at"), F.lit(folder).alias("folder"))
+    row.coalesce(1).write.mode("append").parquet(log)
+
+
+def published_folder(spark: SparkSession, log: str) -> str | None:
+    """The folder last published to ``log`` by this or any earlier process; None before the first."""
+    try:
+        rows = spark.read.schema("published_at timestamp, folder string").parquet(log)
+        return rows.agg(F.max_by("folder", "published_at")).first()[0]
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise

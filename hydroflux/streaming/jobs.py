@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydroflux.config import SATURATION_ROWS, SERIES
@@ -24,9 +24,10 @@ from hydroflux.operators.readings import GAUGE_CODES, catalogued, in_span, serie
 from hydroflux.functions.numeric import is_missing
 from hydroflux.functions.time import hour_start, utc_clock
 from hydroflux.session import reading_span
+from hydroflux.sources.day_table import DayTable
 from hydroflux.sources.payloads import decode_hourly_rain, decode_rain_forecast
 from hydroflux.sources.tables import SCHEMAS
-from hydroflux.streaming.store import DerivedDays, ForecastStore, RainStore, ReadingStore
+from hydroflux.streaming.store import ForecastStore, RainStore, ReadingStore
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -38,9 +39,10 @@ def landing_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files).parquet(folder)
 
 
-def day_table(spark: SparkSession, days: list[date]) -> DataFrame:
-    """A table of the days a batch touches."""
-    return spark.createDataFrame([(d,) for d in days], "day date")
+def days_between(ranges: DataFrame, first: str, last: str) -> list[date]:
+    """All days that the given time ranges touch."""
+    days = ranges.select(F.explode(F.sequence(F.to_date(first), F.to_date(last))).alias("day"))
+    return [r["day"] for r in days.distinct().collect()]
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -68,32 +70,29 @@ class GaugeMeansJob:
         self.sites = sites
         self.work = work
         self.store = ReadingStore(spark, os.path.join(work, "readings"))
-        self.hourly = DerivedDays(spark, os.path.join(work, "hourly"))
-        self.latest = DerivedDays(spark, os.path.join(work, "latest_by_day"))
+        self.hourly = DayTable(spark, os.path.join(work, "hourly"))
+        self.latest = DayTable(spark, os.path.join(work, "latest_by_day"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         days = self.store.upsert(batch, batch_id)
-        if not days:
-            return
-        touched = day_table(self.spark, days)
         labelled = labelled_from_state(self.store.state(days), self.sites)
         hourly = labelled.groupBy("network_id", "site_id", "series", hour_start(F.col("instant")).alias("ts"), "day").agg(
             F.avg("value").alias("mean"), F.count(F.lit(1)).alias("readings"))
-        self.hourly.replace(hourly, touched)
+        self.hourly.replace(hourly, days)
         latest = labelled.groupBy("network_id", "site_id", "series", "day").agg(
             F.max_by(F.struct("instant", "value"), F.col("instant")).alias("r"))
-        self.latest.replace(latest, touched)
+        self.latest.replace(latest, days)
 
     def run(self, landing: str) -> None:
         run_to_end(landing_stream(self.spark, landing, "gauge_readings"), self.handle,
                    os.path.join(self.work, "_checkpoint"))
 
     def hourly_means(self) -> DataFrame:
-        return self.hourly.table().drop("day")
+        return self.hourly.read().drop("day")
 
     def current_conditions(self) -> DataFrame:
         """Latest valid value per series across all days."""
-        latest = self.latest.table().groupBy("network_id", "site_id", "series").agg(
+        latest = self.latest.read().groupBy("network_id", "site_id", "series").agg(
             F.max_by("r", F.col("r.instant")).alias("r"))
         return latest.select("network_id", "site_id", "series", utc_clock(F.col("r.instant")).alias("ts"),
                              F.col("r.value").alias("value"))
@@ -159,9 +158,9 @@ class FeatureRefreshJob:
 
     All three arrive through one query (a union of the file streams), so one checkpoint
     covers them and batches never race. A batch updates its stores, then the feature rows
-    it can change are recomputed: per touched network, from the first touched hour to 72
-    hours after the last (saturation looks back 72 rows; lags and trend less), and only
-    those rows are replaced in the stored table.
+    it can change are recomputed: from each touched hour to 72 hours after it (saturation
+    looks back 72 rows; lags and trend less), and only those rows are replaced in the stored
+    table.
     """
 
     SOURCES = {"g": "gauge_readings", "r": "rain_payloads", "f": "forecast_payloads"}
@@ -176,8 +175,8 @@ class FeatureRefreshJob:
         self.readings = ReadingStore(spark, os.path.join(work, "readings"))
         self.rain = RainStore(spark, os.path.join(work, "rain"))
         self.forecast = ForecastStore(spark, os.path.join(work, "forecast"))
-        self.features = DerivedDays(spark, os.path.join(work, "features"))
-        self.bounds = DerivedDays(spark, os.path.join(work, "grid_bounds"))
+        self.features = DayTable(spark, os.path.join(work, "features"))
+        self.bounds = DayTable(spark, os.path.join(work, "grid_bounds"))
 
     def _touched(self, batch: DataFrame) -> DataFrame:
         """(network_id, ts hour) of every hour the batch brings data for."""
@@ -193,45 +192,51 @@ class FeatureRefreshJob:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint()
-        touched = self._touched(batch).groupBy("network_id").agg(
-            F.min("ts").alias("start"), (F.max("ts") + F.expr("INTERVAL 72 HOURS")).alias("end"))
-        touched = self._with_old_front(touched).checkpoint()
         self._update_bounds(self.readings.upsert(batch.where(F.col("source") == "g").select("g.*"), batch_id))
         rain = decode_hourly_rain(batch.where(F.col("source") == "r").select("r.*")).join(
             self.rain_sites.select("location_id"), "location_id", "left_semi")
         self.rain.upsert(rain, batch_id)
         self.forecast.upsert(decode_rain_forecast(batch.where(F.col("source") == "f").select("f.*")), batch_id)
-        self._refresh(touched)
-
-    def _with_old_front(self, touched: DataFrame) -> DataFrame:
-        """Hours before a stored table's first row lengthen the 72-row sums at its front, so
-        those rows are recomputed too."""
-        old = self.features.table()
-        if old is None:
-            return touched
-        front = old.groupBy("network_id").agg(F.min("ts").alias("front"))
-        end = F.when(F.col("start") < F.col("front"), F.greatest("end", F.col("front") + F.expr("INTERVAL 72 HOURS")))
-        return touched.join(front, "network_id", "left").select("network_id", "start", F.coalesce(end, "end").alias("end"))
+        self._refresh(self._ranges(self._touched(batch).distinct().checkpoint()))
+
+    def _grid(self) -> DataFrame:
+        """First and last observed hour per network."""
+        return self.bounds.read().groupBy("network_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+    def _ranges(self, touched: DataFrame) -> DataFrame:
+        """Per network, the ranges [start, end) of hours whose features the touched hours change.
+
+        Touched hours lie in one range if their look-backs meet, so a late reading redoes three
+        days, not all hours since. If the grid's front may have moved, the 72-row sums behind
+        the old and the new front change too.
+        """
+        old = self.features.read()
+        if old is not None:
+            front = old.groupBy("network_id").agg(F.min("ts").alias("ts"))
+            reach = touched.groupBy("network_id").agg(F.min("ts").alias("reach"))
+            moved = front.join(reach, "network_id").where(F.col("reach") <= F.col("ts")).select("network_id")
+            fronts = front.unionByName(self._grid().select("network_id", F.col("first").alias("ts")))
+            touched = touched.unionByName(fronts.join(moved, "network_id", "left_semi")).distinct()
+        along = Window.partitionBy("network_id").orderBy("ts")
+        meets = F.col("ts") - F.lag("ts").over(along) <= F.expr(f"INTERVAL {2 * SATURATION_ROWS} HOURS")
+        first = F.when(F.coalesce(meets, F.lit(False)), 0).otherwise(1)
+        numbered = touched.withColumn("first", first).withColumn("range", F.sum("first").over(along))
+        return numbered.groupBy("network_id", "range").agg(
+            F.min("ts").alias("start"), (F.max("ts") + F.expr(f"INTERVAL {SATURATION_ROWS} HOURS")).alias("end"))
 
     def _update_bounds(self, days: list[date]) -> None:
         """Recompute the first and last observed hour per network and day for the days a
         readings batch touched (a small table: one row per network and day)."""
-        if not days:
-            return
         hours = labelled_from_state(self.readings.state(days), self.sites).select(
             "network_id", "day", hour_start(F.col("instant")).alias("h"))
         self.bounds.replace(hours.groupBy("network_id", "day").agg(
-            F.min("h").alias("first"), F.max("h").alias("last")), day_table(self.spark, days))
+            F.min("h").alias("first"), F.max("h").alias("last")), days)
 
-    def _window(self, touched: DataFrame) -> DataFrame | None:
-        """Per touched network, the grid hours to recompute from: the network's grid bounds
+    def _window(self, touched: DataFrame) -> DataFrame:
+        """Per range to recompute, the grid hours to compute it from: the network's grid bounds
         clipped to [start - 71 h, end), with ``start`` and ``end`` of the rows to replace."""
-        bounds = self.bounds.table()
-        if bounds is None:
-            return None
-        grid = bounds.groupBy("network_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
         look_back = F.col("start") - F.expr(f"INTERVAL {SATURATION_ROWS - 1} HOURS")
-        return touched.join(grid, "network_id").select(
+        return touched.join(self._grid(), "network_id").select(
             "network_id", "start", "end",
             F.greatest(F.col("first"), look_back).alias("lo"),
             F.least(F.col("last"), F.col("end") - F.expr("INTERVAL 1 HOUR")).alias("hi"),
@@ -242,8 +247,7 @@ class FeatureRefreshJob:
         are read for the days the windows cover (partition pruning on ``day``)."""
         step = F.expr("INTERVAL 1 HOUR")
         span = window.select("network_id", "lo", "hi")
-        covered = span.select(F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("day")).distinct()
-        days = [r["day"] for r in covered.collect()]
+        days = days_between(span, "lo", "hi")
         in_window = (F.col("ts") >= F.col("lo")) & (F.col("ts") <= F.col("hi"))
 
         labelled = labelled_from_state(self.readings.state(days), self.sites).drop("day")
@@ -251,7 +255,7 @@ class FeatureRefreshJob:
         grid = span.select("network_id", F.explode(F.sequence("lo", "hi", step)).alias("ts"))
         gauges = grid.join(wide, ["network_id", "ts"], "left").select("network_id", "ts", *SERIES)
 
-        chosen = self.rain.chosen()
+        chosen = self.rain.chosen(days)
         if chosen is None:
             rain_wide = self.spark.createDataFrame([], "network_id bigint, ts timestamp_ntz, precip_1 double, "
                                                        "precip_2 double, precip_3 double, precip_4 double")
@@ -260,7 +264,7 @@ class FeatureRefreshJob:
                 "network_id", "slot", F.col("ts_local").alias("ts"), "precip")
             rain = rain.join(F.broadcast(span), "network_id").where(in_window)
             rain_wide = rain_by_slot(rain, "ts")
-        forecast = self.forecast.table()
+        forecast = self.forecast.table(days)
         if forecast is None:
             forecast = self.spark.createDataFrame([], "network_id bigint, ts timestamp_ntz, precip_expected_mm double")
         else:
@@ -269,19 +273,17 @@ class FeatureRefreshJob:
 
     def _refresh(self, touched: DataFrame) -> None:
         window = self._window(touched)
-        if window is None:
-            return
         ranges = window.select("network_id", "start", "end")
         gauges, forecast, rain_wide = self._inputs(window)
         rows = feat.build_features(gauges, forecast, rain_wide, self.profile).withColumn("day", F.to_date("ts"))
         in_range = (F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("end"))
-        fresh = rows.join(F.broadcast(ranges), "network_id").where(in_range).drop("start", "end").checkpoint()
-        days = ranges.select(F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("day")).distinct()
-        old = self.features.table()
+        fresh = rows.join(F.broadcast(ranges), "network_id").where(in_range).drop("start", "end")
+        days = days_between(ranges, "start", "end")
+        old = self.features.read(days)
         if old is not None:
-            kept = old.join(days, "day", "left_semi").join(F.broadcast(ranges), "network_id", "left").where(
-                F.col("start").isNull() | ~in_range).drop("start", "end")
-            fresh = kept.unionByName(fresh).checkpoint()
+            replaced = ranges.withColumnRenamed("network_id", "network")
+            kept = old.join(F.broadcast(replaced), (F.col("network_id") == F.col("network")) & in_range, "left_anti")
+            fresh = kept.unionByName(fresh)
         self.features.replace(fresh, days)
 
     def run(self, landing: dict[str, str]) -> None:
@@ -290,4 +292,4 @@ class FeatureRefreshJob:
         run_to_end(stream, self.handle, os.path.join(self.work, "_checkpoint"))
 
     def table(self) -> DataFrame:
-        return self.features.table().drop("day").select(*feat.FEATURE_COLUMNS)
+        return self.features.read().drop("day").select(*feat.FEATURE_COLUMNS)

@@ -1,12 +1,9 @@
 """Keyed tables on plain parquet with idempotent, resumable upserts.
 
-A store keeps one row per key, partitioned by a day column. An upsert merges the batch
-into the partitions it touches and rewrites only those (dynamic partition overwrite).
-Merges are ``max`` / set-union aggregates, so applying a batch twice, or splitting the
-input into batches differently, leaves the same table. A commit marker per batch id lets
-a restarted stream skip batches already applied. The merged partitions are checkpointed
-to the shared folder before they replace the old files, so the rewrite never reads the
-files it is replacing.
+A store keeps one row per key in a table by day (:mod:`hydroflux.sources.day_table`). An upsert
+merges the batch into the days it touches and replaces only those; rows and batch id take
+effect together. Merges are ``max`` / set-union aggregates, so applying a batch twice, or
+splitting the input into batches differently, leaves the same table.
 """
 
 from __future__ import annotations
@@ -14,43 +11,24 @@ from __future__ import annotations
 import os
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroflux.functions.time import utc_clock
+from hydroflux.functions.time import ntz_hour, utc_clock
 from hydroflux.operators.readings import READING_KEY, merge_state, merged_view
-from hydroflux.session import shared_dir
+from hydroflux.sources.day_table import DayTable
 
 
 class KeyedStore:
-    """A parquet table of merge states keyed by ``keys`` and partitioned by ``day``."""
+    """A table of merge states keyed by ``keys`` and partitioned by ``day``."""
 
     def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...]):
-        self.spark = spark
-        self.path = path
+        self.rows = DayTable(spark, os.path.join(path, "data"))
         self.keys = keys
-        self.data = os.path.join(path, "data")
-        self.commits = os.path.join(path, "_commits")
-        shared_dir(spark)
-
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-
-    def is_committed(self, batch_id: int) -> bool:
-        """Whether ``batch_id`` was already applied (one filtered lookup in the commit log)."""
-        log = self._read(self.commits)
-        return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
 
     def state(self, days: list[date] | None = None) -> DataFrame | None:
         """The stored rows, or those of some days, whose folders alone are then read."""
-        table = self._read(self.data)
-        return table if table is None or days is None else table.where(F.col("day").isin(days))
+        return self.rows.read(days)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Merge rows of state (with ``day``) into one state row per key."""
@@ -67,18 +45,12 @@ class KeyedStore:
         the store may still lack them.
         """
         incoming = self.prepare(batch).checkpoint()
-        days = [r["day"] for r in incoming.select("day").distinct().collect() if r["day"] is not None]
-        if self.is_committed(batch_id):
-            return days
-        current = self.state(days)
-        if current is None:
-            merged = incoming
-        else:
-            merged = self.merge(current.unionByName(incoming)).checkpoint()
-        (merged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(self.data))
-        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(self.commits)
-        return days
+        days = [r["day"] for r in incoming.select("day").distinct().collect()]
+        if not self.rows.has_batch(batch_id):
+            current = self.state(days)
+            merged = incoming if current is None else self.merge(current.unionByName(incoming))
+            self.rows.replace(merged, days, batch_id)
+        return [d for d in days if d is not None]
 
 
 class ReadingStore(KeyedStore):
@@ -117,8 +89,8 @@ class RainStore(KeyedStore):
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("location_id", "ts_local", "day").agg(F.max("r").alias("r"))
 
-    def chosen(self) -> DataFrame | None:
-        state = self.state()
+    def chosen(self, days: list[date] | None = None) -> DataFrame | None:
+        state = self.state(days)
         return None if state is None else state.select("location_id", "ts_local", F.col("r.precip").alias("precip"))
 
 
@@ -130,8 +102,6 @@ class ForecastStore(KeyedStore):
         super().__init__(spark, path, ("network_id", "ts"))
 
     def prepare(self, entries: DataFrame) -> DataFrame:
-        from hydroflux.functions.time import ntz_hour
-
         per_issue = entries.where(F.col("valid_start").isNotNull()).groupBy("network_id", ntz_hour(F.col("valid_start")).alias("ts"), "fetch_id",
                                     "issued_at").agg(F.sum(F.coalesce(F.col("precip_mm"), F.lit(0.0))).alias("mm"))
         rows = per_issue.select("network_id", "ts", F.to_date("ts").alias("day"),
@@ -141,33 +111,7 @@ class ForecastStore(KeyedStore):
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("network_id", "ts", "day").agg(F.max("r").alias("r"))
 
-    def table(self) -> DataFrame | None:
-        state = self.state()
+    def table(self, days: list[date] | None = None) -> DataFrame | None:
+        state = self.state(days)
         return None if state is None else state.select(
             "network_id", "ts", F.col("r.mm").alias("precip_expected_mm"), F.col("r.fetch_id").alias("fetch_id"))
-
-
-class DerivedDays:
-    """A table recomputed whole-day-at-a-time from a store, partitioned by ``day``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def replace(self, rows: DataFrame, days: DataFrame) -> None:
-        """Overwrite the given ``days`` with ``rows``; a day without rows becomes empty.
-
-        An empty day holds one row without a network, since only folders that get a row are
-        overwritten; :meth:`table` leaves such rows out.
-        """
-        rows = days.select("day").distinct().join(rows, "day", "left")
-        (rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(self.path))
-
-    def table(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path).where(F.col("network_id").isNotNull())
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise

@@ -6,11 +6,14 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from hydroflux.session import shared_dir
+from hydroflux.sources.day_table import DayTable
+from hydroflux.sources.files import publish_folder, published_folder
 from hydroflux.sources.tables import SCHEMAS
-from hydroflux.streaming.jobs import GaugeMeansJob
+from hydroflux.streaming.jobs import FeatureRefreshJob, GaugeMeansJob
 
 UTC = dt.timezone.utc
 
@@ -62,3 +65,47 @@ def test_the_reading_span_can_be_moved(spark):
         assert job.hourly_means().count() == 1
     finally:
         spark.conf.unset("spark.hydroflux.readings.until")
+
+
+def test_a_day_table_write_takes_effect_with_its_log_entry(spark, monkeypatch):
+    table = DayTable(spark, os.path.join(shared_dir(spark), "days-" + uuid.uuid4().hex[:8]))
+    first, second = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), "n int, day date")
+
+    def content(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert table.read() is None
+    table.replace(rows((1, first), (2, second)), batch_id=0)
+    opened = table.read()
+    with monkeypatch.context() as stop:  # the stop: new files are complete, the log is not
+        stop.setattr(spark, "createDataFrame", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.replace(rows((3, first)), [first], batch_id=1)
+    assert content(table.read()) == [(1, first), (2, second)] and not table.has_batch(1)
+    table.replace(rows((3, first)), [first, second], batch_id=1)
+    assert content(table.read()) == [(3, first)] and table.has_batch(1)
+    assert content(opened) == [(1, first), (2, second)]
+    table.replace(rows((4, None)), [None])
+    assert content(table.read([None])) == [(4, None)]
+    table.replace(rows())
+    assert table.read().columns == ["n", "day"] and table.read().isEmpty()
+
+
+def test_a_late_hour_has_a_range_of_its_own(spark):
+    job = FeatureRefreshJob.__new__(FeatureRefreshJob)
+    job.features = DayTable(spark, os.path.join(shared_dir(spark), "days-" + uuid.uuid4().hex[:8]))
+    start = dt.datetime(2026, 1, 1)
+    hours = [(1, start), (1, start + dt.timedelta(hours=144)), (1, start + dt.timedelta(hours=1000)), (2, start)]
+    got = job._ranges(spark.createDataFrame(hours, "network_id bigint, ts timestamp_ntz")).orderBy("network_id", "start").collect()
+    assert [(r["network_id"], (r["end"] - r["start"]).total_seconds() / 3600) for r in got] == [(1, 216), (1, 72), (2, 72)]
+
+
+def test_published_folders_are_found_again(spark):
+    log = os.path.join(shared_dir(spark), "published-" + uuid.uuid4().hex[:8])
+    assert published_folder(spark, log) is None
+    publish_folder(spark, log, "a")
+    publish_folder(spark, log, "b")
+    assert published_folder(spark, log) == "b"
