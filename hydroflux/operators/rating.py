@@ -160,6 +160,17 @@ def rating_documents(calibration: DataFrame) -> DataFrame:
     return calibration.select("site_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("doc"))
 
 
+def with_calibration(rating_files: DataFrame, calibration: DataFrame) -> DataFrame:
+    """Rating files in which every wholly calibrated site has its new parameters.
+
+    Other sites keep the file they had. Columns: site_id, updated_at, body.
+    """
+    whole = calibration.dropna(subset=list(PARAMS))
+    fresh = rating_documents(whole).select("site_id", F.current_timestamp().alias("updated_at"), F.col("doc").alias("body"))
+    kept = rating_files.select("site_id", "updated_at", "body").join(whole, "site_id", "left_anti")
+    return kept.unionByName(fresh)
+
+
 def normalize_rating_table(table: DataFrame, keys: tuple[str, ...] = ("site_id",)) -> DataFrame:
     """A published rating table as <keys>, stage, flow (doubles): the ``indep`` and ``dep``
     columns when both exist (any case), otherwise the first two columns after the keys."""

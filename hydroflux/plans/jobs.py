@@ -166,6 +166,16 @@ def rated_flow_estimate(spark: SparkSession, root: str) -> DataFrame:
     return rt.rated_flow_estimate(i.labelled, i.params)
 
 
+def calibrated_flow_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Flow estimate of every valid rated-site stage reading after a new calibration from the
+    downloads: the calibrated parameters are stored as rating files, which then are in force."""
+    i = Inputs(spark, root)
+    calibration = rt.calibrate(materialised_pairs(spark, root))
+    files = rt.with_calibration(i.rating_files, calibration)
+    i.rating_files = write_table(files, os.path.join(run_dir(spark, "rating_files"), "rating_params.parquet"))
+    return rt.rated_flow_estimate(i.labelled, i.params)
+
+
 def pair_stage_flow(spark: SparkSession, root: str) -> DataFrame:
     """Positive stage/flow pairs from raw downloads."""
     return rt.pair_stage_flow(Inputs(spark, root).gauge_payloads)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from hydroflux.operators import rating as rt
 from hydroflux.operators.rating import (approx_breakpoint, calibrate, fit_power_law, median_breakpoint,
                                         rating_curve_samples, rating_documents)
 
@@ -71,3 +72,17 @@ def test_normalize_rating_table(spark):
     assert tuple(normalize_rating_table(named).first()) == ("a", 1.5, 2.0)
     positional = spark.createDataFrame([("a", "1.5", "2.0")], "site_id string, h string, q string")
     assert tuple(normalize_rating_table(positional).first()) == ("a", 1.5, 2.0)
+
+
+def test_a_stored_calibration_is_in_force(spark):
+    stages = [1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5] * 4
+    pairs = spark.createDataFrame([("a", h, 2.0 * h**1.5) for h in stages] + [("b", 1.0, 1.0)], "site_id string, stage double, flow double")
+    landed = spark.createDataFrame([(s, None, "{}") for s in "abc"], "site_id string, updated_at timestamp, body string")
+    files = rt.with_calibration(landed, rt.calibrate(pairs))
+    assert {r["site_id"]: r["body"] == "{}" for r in files.collect()} == {"a": False, "b": True, "c": True}
+    sites = spark.createDataFrame([("a", 1, "rated")], "site_id string, network_id bigint, role string")
+    params = rt.effective_rating_params(sites, files)
+    assert params.first()["from_file"]
+    reading = spark.createDataFrame([(1, "a", "rated_height", dt.datetime(2026, 1, 1), 9.0)],
+                                    "network_id bigint, site_id string, series string, instant timestamp, value double")
+    assert math.isclose(rt.rated_flow_estimate(reading, params).first()["flow_est"], 54.0, rel_tol=1e-6)
