@@ -6,14 +6,17 @@ Spark plans each job as one query, pruning whatever a job does not use.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hydroflux.operators import features as feat
 from hydroflux.operators import rain as rn
 from hydroflux.operators import rating as rt
 from hydroflux.operators.readings import labelled_readings
+from hydroflux.operators.timeseries import collect_gauges
 from hydroflux.session import reading_span
 from hydroflux.sources import payloads as pl
 from hydroflux.sources.files import read_input
@@ -66,6 +69,20 @@ class Inputs:
     def official(self) -> DataFrame:
         return self.table("official_ratings")
 
+    def recent_gauges(self, days: int = 5, as_of: datetime | None = None) -> DataFrame:
+        """Wide gauge table at exact instants over each network's trailing ``days``.
+
+        The earliest window start is found first, so that only readings from then on are read.
+        """
+        if as_of is not None:
+            end = F.lit(as_of).cast("timestamp")
+        else:
+            latest = self.labelled.groupBy("network_id").agg(F.max("instant").alias("latest"))
+            micros = latest.agg(F.unix_micros(F.min("latest"))).first()[0]
+            end = F.timestamp_micros(F.lit(micros or 0))
+        recent = self.readings.where(F.col("ts") >= end - F.make_dt_interval(F.lit(days)))
+        return collect_gauges(labelled_readings(recent, self.sites, *self.span), days, as_of)
+
     # Derived plans.
     @cached_property
     def labelled(self) -> DataFrame:

@@ -96,7 +96,7 @@ def merge_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def collect_gauges(spark: SparkSession, root: str, days: int = 5, as_of: datetime | None = None) -> DataFrame:
     """Wide gauge table at exact instants over each network's trailing days, written out."""
-    wide = tsr.collect_gauges(Inputs(spark, root).labelled, days, as_of)
+    wide = Inputs(spark, root).recent_gauges(days, as_of)
     return write_table(wide, os.path.join(run_dir(spark, "gauges_wide"), "table"))
 
 

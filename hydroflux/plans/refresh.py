@@ -18,7 +18,6 @@ from hydroflux.config import FOREST_DEPTH
 from hydroflux.operators import models as ml
 from hydroflux.operators import rain as rn
 from hydroflux.operators import reports as rp
-from hydroflux.operators import timeseries as tsr
 from hydroflux.operators import training as tr
 from hydroflux.plans.inputs import Inputs
 from hydroflux.sources.files import write_documents, write_table
@@ -50,7 +49,7 @@ def refresh_once(spark: SparkSession, root: str, out: str, depth: int = FOREST_D
         if step in done:
             continue
         if step == "gauges":
-            write_table(tsr.collect_gauges(i.labelled), path(step))
+            write_table(i.recent_gauges(), path(step))
         elif step == "rain":
             write_table(rn.collect_regional_rain(i.rain_hourly), path(step))
         elif step == "forecast_rain":
