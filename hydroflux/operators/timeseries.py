@@ -73,19 +73,6 @@ def densify(rows: DataFrame, keys: list[str], ts: str, values: list[str], fill:
     return hours.select(*keys, ts, *cols)
 
 
-def hour_grid(bounds: DataFrame) -> DataFrame:
-    """Every hour from ``first`` to ``last`` inclusive per network, as (network_id, ts)."""
-    return bounds.select(
-        "network_id",
-        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("ts"),
-    )
-
-
-def network_bounds(hourly: DataFrame) -> DataFrame:
-    """First and last observed hour per network."""
-    return hourly.groupBy("network_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-
-
 def dense_hourly_grid(labelled: DataFrame) -> DataFrame:
     """Every UTC hour of each network's observed range, with ``observed`` marking hours
     that hold at least one reading. Row offsets over this grid are hours."""

@@ -1,4 +1,4 @@
-"""Explicit schemas of the landed tables and a reader that applies them.
+"""Explicit schemas of the landed tables.
 
 Reading with a declared schema skips inference, fixes column types across files and
 lets the parquet scan prune columns and push filters down.
@@ -6,11 +6,8 @@ lets the parquet scan prune columns and push filters down.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hydroflux.session import table_path
-
 SCHEMAS: dict[str, T.StructType] = {
     "networks": T.StructType([
         T.StructField("network_id", T.LongType()),
@@ -75,21 +72,3 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("shift", T.DoubleType()),
     ]),
 }
-
-
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read landed table ``name`` from dataset folder ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-
-
-class Tables:
-    """Lazy access to the landed tables of one dataset folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
-            raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
