@@ -16,12 +16,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroflux.llm.frames import packed, table, text_of
+from hydroflux.llm.frames import materialised, packed, table, text_of
 
 #: A subtree is site template if this many different pages of a host, and this share, have it.
 MIN_PAGES = 5
 MIN_SHARE = 0.01
 
+#: Templates of up to this many subtree hashes are sent to every executor. Beyond that, pages meet
+#: them by host, and each host's pages are spread over this many groups.
+BROADCAST_HASHES = 1_000_000
+SPREAD = 16
+
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|[!?/][^>]*(?:>|\Z))""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
@@ -138,8 +143,10 @@ def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> Da
 
     df = pages.select(host_of(url).alias("host"), text_of(html).alias("html"))
     seen = df.mapInArrow(run, "host string, tree bigint, page bigint").distinct().groupBy("host", "tree").agg(F.count("*").alias("pages"))
+    # Written once: the sizes of the hosts and their frequent subtrees come from the same parse.
+    seen = materialised(seen.where(f"tree = 0 or pages >= {MIN_PAGES}"), "subtrees")
     sizes = seen.where("tree = 0").select("host", F.col("pages").alias("all_pages"))
-    often = seen.where(f"tree <> 0 and pages >= {MIN_PAGES}").join(sizes, "host").where(F.col("pages") >= MIN_SHARE * F.col("all_pages"))
+    often = seen.where("tree <> 0").join(sizes, "host").where(F.col("pages") >= MIN_SHARE * F.col("all_pages"))
     return often.groupBy("host").agg(F.collect_list("tree").alias("template"))
 
 
@@ -149,13 +156,19 @@ def page_texts(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     Null or empty html gives an empty text. Blocks are joined by an empty line; white space
     within a block is one space.
     """
-    templates = site_templates(pages, url, html).withColumnRenamed("host", "site")
-    df = packed(pages, host=host_of(url), html=text_of(html))
-    df = df.join(templates, df["host"] == templates["site"], "left").select("row", "html", "template")
+    templates = materialised(site_templates(pages, url, html).withColumnRenamed("host", "site"), "templates")
+    df = packed(pages, host=host_of(url), part=F.pmod(F.xxhash64(url, html), F.lit(SPREAD)))
+    if (templates.agg(F.sum(F.size("template"))).first()[0] or 0) <= BROADCAST_HASHES:
+        df = df.join(F.broadcast(templates), F.col("host") == F.col("site"), "left")
+    else:
+        parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("site_part")
+        df = df.join(templates.select("*", parts), (F.col("host") == F.col("site")) & (F.col("part") == F.col("site_part")), "left")
+    df = df.select("row", "template")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [Page(h.as_py()).text(set(t.as_py() or ())) for h, t in zip(batch["html"], batch["template"])]
+            pages_ = zip(batch["row"].field(html), batch["template"])
+            texts = [Page(h.as_py() or "").text(set(t.as_py() or ())) for h, t in pages_]
             texts = [t.encode("utf-8", "replace").decode() for t in texts]
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "text"])
 
@@ -164,5 +177,5 @@ def page_texts(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 
 def main_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
-    df = page_texts(table(spark, root, "pages"))
+    df = page_texts(table(spark, root, "pages").select("page_id", "url", "html"))
     return df.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))

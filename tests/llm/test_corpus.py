@@ -243,7 +243,10 @@ def test_mix_meets_every_budget(spark, none):
     assert mixing.mixed_documents(none).count() == 0
 
 
-def test_main_text_without_site_template(spark):
+@pytest.mark.parametrize("sent_hashes", [page_text.BROADCAST_HASHES, 0], ids=["templates sent to all", "templates met by host"])
+def test_main_text_without_site_template(spark, monkeypatch, sent_hashes):
+    monkeypatch.setattr(page_text, "BROADCAST_HASHES", sent_hashes)
+
     def page(k):
         body = f"<div class=top><ul><li>Home<li>About us</ul></div><div><p>Story {k} &amp; more<br>of  it<p>Second &lt;part&gt; {k}</div><script>x='</p>'</script>"
         return (k, "http://site.example/" + str(k), f"<body>{body}<div class='comments'><p>Nice!</div></body>")
