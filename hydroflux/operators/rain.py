@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydroflux.config import RAIN_SLOTS
-from hydroflux.functions.time import ntz_hour, wall_clock_to_utc
+from hydroflux.functions.time import ntz_hour, utc_clock, wall_clock_to_utc
 from hydroflux.sources.payloads import FORECAST_BODY, RAIN_BODY, decode_rain_forecast, parse_json
 
 
@@ -165,3 +165,30 @@ def collect_rain_forecast(payloads: DataFrame, as_of: datetime | None = None) ->
     return entries.join(latest, "fetch_id", "left_semi").select(
         "network_id", "fetch_id", F.col("valid_start").alias("ts"), F.col("precip_mm").alias("precip_expected_mm"))
 
+
+def rain_forecast_accuracy(entries: DataFrame, rain: DataFrame) -> DataFrame:
+    """Forecast against later observed rain at each network's first rain location, by days ahead.
+
+    ``entries`` are decoded forecast entries, ``rain`` is :func:`rain_utc_alignment` output. An
+    entry counts if every hour it covers was observed; overlapping forecasts all count. Columns:
+    network_id, location_id, lead_day, entries, expected_mm, observed_mm, mean_abs_error, hits,
+    misses, false_alarms.
+    """
+    entry = ["fetch_id", "network_id", "issued_at", "pos", "valid_start", "duration_hours", "precip_mm"]
+    good = entries.where((F.col("duration_hours") >= 1) & F.col("valid_start").isNotNull() & F.col("precip_mm").isNotNull())
+    # The first whole hour at or after the start.
+    first = ntz_hour(F.col("valid_start") + F.expr("INTERVAL '59:59.999999' MINUTE TO SECOND"))
+    hours = good.select(*entry, F.explode(F.sequence(F.lit(0), F.col("duration_hours") - 1)).alias("h"))
+    hours = hours.withColumn("ts", first + F.make_dt_interval(F.lit(0), F.col("h")))
+    observed = rain.where(F.col("slot") == RAIN_SLOTS[0]).select("network_id", "location_id", "ts", "precip")
+    sums = hours.join(observed, ["network_id", "ts"]).groupBy(*entry, "location_id").agg(
+        F.sum("precip").alias("observed"), F.count("precip").alias("seen")).where(F.col("seen") == F.col("duration_hours"))
+    # A whole-day count truncates toward zero; counted from 10,000 days earlier it rounds down.
+    shifted = F.col("valid_start") - utc_clock(F.col("issued_at")) + F.expr("INTERVAL '10000' DAY")
+    lead = F.extract(F.lit("DAY"), shifted) - 10_000
+    rained, expected = F.col("observed") > 0, F.col("precip_mm") > 0
+    return sums.groupBy("network_id", "location_id", lead.cast("int").alias("lead_day")).agg(
+        F.count("*").alias("entries"), F.sum("precip_mm").alias("expected_mm"), F.sum("observed").alias("observed_mm"),
+        F.avg(F.abs(F.col("precip_mm") - F.col("observed"))).alias("mean_abs_error"),
+        F.count_if(rained & expected).alias("hits"), F.count_if(rained & ~expected).alias("misses"),
+        F.count_if(~rained & expected).alias("false_alarms"))

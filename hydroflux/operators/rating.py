@@ -50,16 +50,17 @@ def rated_flow_estimate(labelled: DataFrame, params: DataFrame) -> DataFrame:
                          F.col("value").alias("stage"), flow_from_params("value").alias("flow_est"))
 
 
-def pair_stage_flow(payloads: DataFrame) -> DataFrame:
+def pair_stage_flow(payloads: DataFrame, keys: tuple[str, ...] = ("site_id",)) -> DataFrame:
     """Positive stage/flow pairs at the same instant per site from raw downloads.
 
-    When a site, code and instant occur in several downloads, the latest download
-    (fetch time, then fetch id) counts. One aggregate per (site, instant) picks the
-    latest stage and the latest flow at once. Columns: site_id, ts, stage, flow."""
+    When a site, code and instant occur several times, the latest download (fetch time,
+    then fetch id) counts, and within it the last entry. One aggregate per (site, instant)
+    picks the latest stage and the latest flow at once. With ``fetch_id`` as key, pairs are
+    formed within each download. Columns: <keys>, ts, stage, flow."""
     rows = decode_gauge_payloads(payloads, with_fetched_at=True).where(
         F.col("param_code").isin(STAGE_CODE, FLOW_CODE) & F.col("ts").isNotNull())
-    order = F.struct("fetched_at", "fetch_id")
-    pairs = rows.groupBy("site_id", "ts").agg(
+    order = F.struct("fetched_at", "fetch_id", "pos")
+    pairs = rows.groupBy(*keys, "ts").agg(
         F.max_by("value", F.when(F.col("param_code") == STAGE_CODE, order)).alias("stage"),
         F.max_by("value", F.when(F.col("param_code") == FLOW_CODE, order)).alias("flow"),
     )
@@ -135,6 +136,20 @@ def calibrate_rating(payloads: DataFrame) -> DataFrame:
     return calibrate(pair_stage_flow(payloads))
 
 
+def rating_shift_history(payloads: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rating fitted from each download alone, and how it moved since the site's previous one.
+
+    ``pairs`` are :func:`pair_stage_flow` rows keyed by ``fetch_id``; downloads without pairs are
+    left out and take no ``run`` number. A shift is null on a site's first run and where either
+    parameter is. Columns: fetch_id, site_id, fetched_at, run, pairs, the parameters and their shifts.
+    """
+    runs = calibrate(pairs, keys=("fetch_id",)).join(payloads.select("fetch_id", "site_id", "fetched_at"), "fetch_id")
+    order = Window.partitionBy("site_id").orderBy("fetched_at", "fetch_id")
+    return runs.select(
+        "fetch_id", "site_id", "fetched_at", F.row_number().over(order).cast("bigint").alias("run"), "pairs", *PARAMS,
+        *[(F.col(p) - F.lag(p).over(order)).alias(f"{p}_shift") for p in PARAMS])
+
+
 def rating_curve_samples(calibration: DataFrame, pairs: DataFrame, points: int = 200) -> DataFrame:
     """Both fitted branches, unadjusted, at ``points`` evenly spaced stages from each
     site's smallest to largest pair stage. Columns: site_id, i, stage, low_flow, high_flow."""
@@ -171,6 +186,45 @@ def with_calibration(rating_files: DataFrame, calibration: DataFrame) -> DataFra
     return kept.unionByName(fresh)
 
 
+def ratings_in_use(sites: DataFrame, rating_files: DataFrame, calibration: DataFrame) -> DataFrame:
+    """Rating in force per rated site and its ``origin``: 'calibration', 'file' (kept) or 'default'.
+
+    ``rating_files`` is :func:`with_calibration` of the same ``calibration``.
+    """
+    fresh = calibration.dropna(subset=list(PARAMS)).select("site_id", F.lit(True).alias("fresh"))
+    origin = F.when(~F.col("from_file"), "default").when(F.col("fresh"), "calibration").otherwise("file")
+    return effective_rating_params(sites, rating_files).join(fresh, "site_id", "left").select(
+        "site_id", "network_id", *PARAMS, origin.alias("origin"))
+
+
+def interpolated_flow(labelled: DataFrame, official: DataFrame) -> DataFrame:
+    """Flow of every valid rated-site stage reading by linear interpolation in the site's published table.
+
+    Points without a flow are left out; a stage with several flows takes their mean. Stages
+    outside the table, and sites without one, have a null flow. Only the distinct stages of a
+    site are placed among its points, so a site with very many readings costs little more than
+    any other. Columns: network_id, site_id, ts, stage, flow.
+    """
+    readings = labelled.where(F.col("series") == "rated_height").select(
+        "network_id", "site_id", utc_clock(F.col("instant")).alias("ts"), F.col("value").alias("stage"))
+    known = normalize_rating_table(official).where(F.col("flow").isNotNull() & ~F.isnan("flow")).distinct()
+    known = known.groupBy("site_id", "stage").agg(F.avg("flow").alias("flow"))
+    asked = readings.select("site_id", "stage", F.lit(None).cast("double").alias("flow")).distinct()
+    places = known.unionByName(asked).groupBy("site_id", "stage").agg(F.max("flow").alias("flow"))
+    point = F.when(F.col("flow").isNotNull(), F.struct("stage", "flow"))
+    site = Window.partitionBy("site_id")
+    places = places.select(
+        "site_id", "stage",
+        F.last(point, ignorenulls=True).over(site.orderBy("stage")).alias("lo"),
+        F.last(point, ignorenulls=True).over(site.orderBy(F.col("stage").desc())).alias("hi"))
+    lo, hi = F.col("lo.flow"), F.col("hi.flow")
+    share = (F.col("stage") - F.col("lo.stage")) / (F.col("hi.stage") - F.col("lo.stage"))
+    between = F.greatest(F.least(lo, hi), F.least(F.greatest(lo, hi), lo + share * (hi - lo)))
+    flow = F.when(F.col("lo.stage") == F.col("hi.stage"), lo).when(lo.isNotNull() & hi.isNotNull(), between)
+    return readings.join(places.select("site_id", "stage", flow.alias("flow")), ["site_id", "stage"]).select(
+        "network_id", "site_id", "ts", "stage", "flow")
+
+
 def normalize_rating_table(table: DataFrame, keys: tuple[str, ...] = ("site_id",)) -> DataFrame:
     """A published rating table as <keys>, stage, flow (doubles): the ``indep`` and ``dep``
     columns when both exist (any case), otherwise the first two columns after the keys."""

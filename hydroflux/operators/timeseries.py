@@ -121,3 +121,34 @@ def series_outages(hourly: DataFrame, min_missing_hours: int = 1) -> DataFrame:
     return rows.select(
         "network_id", "site_id", "series", (F.col("ts") + step).alias("gap_start"), "gap_end", missing.alias("missing_hours")
     ).where(F.col("missing_hours") >= min_missing_hours)
+
+
+def upstream_travel_time(gauges: DataFrame, max_lag: int = 24, upstream: tuple[str, ...] = ("headwater_height", "tributary_flow"),
+                         downstream: tuple[str, ...] = ("midstream_flow", "rated_height", "lake_height", "outlet_flow")) -> DataFrame:
+    """Correlation of each downstream series with each upstream one 0 to ``max_lag`` hours earlier.
+
+    ``gauges`` is the dense hourly table, so rows back are hours back. ``best`` marks the smallest
+    lag whose correlation is within 1e-6 of the pair's greatest. The correlation is null for fewer
+    than three common hours or a constant side. Columns: network_id, upstream, downstream,
+    lag_hours, hours, correlation, best.
+    """
+    back = Window.partitionBy("network_id").orderBy("ts").rowsBetween(-max_lag, 0)
+    recent = F.reverse(F.collect_list(F.struct(*upstream)).over(back))
+    lags = F.transform(F.sequence(F.lit(0), F.lit(max_lag)), lambda i: F.get("recent", i))
+    pairs = gauges.select("network_id", *downstream, recent.alias("recent")).select(
+        "network_id", *downstream, F.posexplode(lags).alias("lag_hours", "up"))
+    pairs = pairs.select("network_id", "lag_hours", F.explode(F.array(*[
+        F.struct(F.lit(u).alias("upstream"), F.lit(d).alias("downstream"), F.col("up")[u].alias("x"), F.col(d).alias("y"))
+        for u in upstream for d in downstream])).alias("p")).select("network_id", "lag_hours", "p.*")
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    varied = (F.count(x) >= 3) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    # ``corr`` itself fails on a constant side under ANSI rules.
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    found = pairs.groupBy("network_id", "upstream", "downstream", "lag_hours").agg(
+        F.count(x).alias("hours"), F.when(varied, correlation).alias("correlation"))
+    pair = Window.partitionBy("network_id", "upstream", "downstream")
+    near = F.col("correlation") >= F.max("correlation").over(pair) - 1e-6
+    found = found.withColumn("near", near)
+    best = F.col("lag_hours") == F.min(F.when(F.col("near"), F.col("lag_hours"))).over(pair)
+    return found.withColumn("best", F.coalesce(best, F.lit(False))).drop("near")

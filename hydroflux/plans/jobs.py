@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroflux.config import FOREST_DEPTH, REPORT_TZ, TARGETS
+from hydroflux.config import FOREST_DEPTH, FOREST_TREES, REPORT_TZ, TARGETS
 from hydroflux.functions.time import annual_sine, day_of_year, hours_later, local_label
 from hydroflux.operators import features as feat
 from hydroflux.operators import models as ml
@@ -54,6 +54,11 @@ def gauge_outages(spark: SparkSession, root: str) -> DataFrame:
     return tsr.series_outages(tsr.hourly_series_mean(Inputs(spark, root).labelled))
 
 
+def upstream_travel_time(spark: SparkSession, root: str, max_lag: int = 24) -> DataFrame:
+    """Correlation of downstream with earlier upstream series per lag, with the best lag marked."""
+    return tsr.upstream_travel_time(tsr.hourly_gauge_table(Inputs(spark, root).labelled), max_lag)
+
+
 def dense_hourly_grid(spark: SparkSession, root: str) -> DataFrame:
     """Every hour of each network's observed range."""
     return tsr.dense_hourly_grid(Inputs(spark, root).labelled)
@@ -140,6 +145,13 @@ def rain_download_revisions(spark: SparkSession, root: str) -> DataFrame:
     return rn.rain_download_revisions(pl.decode_hourly_rain(i.rain_payloads), i.rain_sites)
 
 
+def rain_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast rain against the rain later observed, by location and days ahead."""
+    i = Inputs(spark, root)
+    observed = rn.rain_utc_alignment(i.rain_payloads, i.networks, i.rain_sites)
+    return rn.rain_forecast_accuracy(pl.decode_rain_forecast(i.forecast_payloads), observed)
+
+
 def collect_regional_rain(spark: SparkSession, root: str, days: int = 5) -> DataFrame:
     """Wide wall-clock rain per network for recent days, written out."""
     wide = rn.collect_regional_rain(Inputs(spark, root).rain_hourly, days)
@@ -248,6 +260,36 @@ def calibrate_from_readings(spark: SparkSession, root: str) -> DataFrame:
     return rt.calibrate(pairs, keys=("network_id", "site_id"))
 
 
+def rating_shift_history(spark: SparkSession, root: str) -> DataFrame:
+    """Rating fitted from each download alone and its shift since the site's previous download."""
+    payloads = Inputs(spark, root).gauge_payloads
+    return rt.rating_shift_history(payloads, rt.pair_stage_flow(payloads, keys=("fetch_id",)).checkpoint())
+
+
+def official_rating_interpolation(spark: SparkSession, root: str) -> DataFrame:
+    """Flow of every valid rated-site stage reading, interpolated in its published rating table."""
+    i = Inputs(spark, root)
+    return rt.interpolated_flow(i.labelled, i.official)
+
+
+def publish_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Calibrate every site from its downloads, store the rating files then in force where later
+    runs find them, and return the rating each rated site now uses."""
+    i = Inputs(spark, root)
+    out = run_dir(spark, "ratings")
+    calibration = write_table(rt.calibrate(materialised_pairs(spark, root)), os.path.join(out, "calibration"))
+    folder = os.path.join(out, "rating_params")
+    files = write_table(rt.with_calibration(i.rating_files, calibration), folder)
+    publish_folder(spark, home_dir(spark, root, "ratings"), folder)
+    return rt.ratings_in_use(i.sites, files, calibration)
+
+
+def published_ratings(spark: SparkSession, root: str) -> DataFrame | None:
+    """Rating files that ``publish_ratings`` last stored for ``root``; None before the first."""
+    folder = published_folder(spark, home_dir(spark, root, "ratings"))
+    return folder and spark.read.parquet(folder)
+
+
 def approx_breakpoint(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median pair stage per site from landed readings."""
     return rt.approx_breakpoint(rt.reading_pairs(Inputs(spark, root).labelled))
@@ -281,10 +323,16 @@ def feature_store(spark: SparkSession, root: str) -> DayTable:
     return DayTable(spark, home_dir(spark, root, "features"))
 
 
-def build_features(spark: SparkSession, root: str) -> DataFrame:
-    """Build the hourly feature table and replace the stored copy; return it."""
+def build_features(spark: SparkSession, root: str, ratings: DataFrame | None = None) -> DataFrame:
+    """Build the hourly feature table and replace the stored copy; return it.
+
+    ``ratings`` takes the place of the landed rating files, such as ``published_ratings``.
+    """
     store = feature_store(spark, root)
-    store.replace(Inputs(spark, root).features().withColumn("day", F.to_date("ts")))
+    i = Inputs(spark, root)
+    if ratings is not None:
+        i.rating_files = ratings
+    store.replace(i.features().withColumn("day", F.to_date("ts")))
     return store.read().drop("day")
 
 
@@ -400,6 +448,19 @@ def forecast_skill(spark: SparkSession, root: str, hours: int = 168, depth: int
     return ml.forecast_skill(rows, current, model_dir, hours, depth)
 
 
+def train_change_forecasters(spark: SparkSession, root: str, depth: int = FOREST_DEPTH, trees: int = FOREST_TREES) -> DataFrame:
+    """Train and save forecasters of each target's six-hour change, and return how they compare on
+    later held-out hours with forecasters of the value and with no change."""
+    model_dir = run_dir(spark, "change_models")
+    features = write_table(Inputs(spark, root).features(), os.path.join(model_dir, "_features"))
+    filled = tr.gap_fill(features)
+    rows = write_table(ml.change_rows(tr.training_rows(filled), filled), os.path.join(model_dir, "_rows"), ["target"])
+    enough = [r["target"] for r in tr.training_coverage(rows).where("trained").collect()]
+    ml.train_models(ml.as_change(rows), enough, model_dir, depth, trees)
+    publish_folder(spark, home_dir(spark, root, f"change-forecasters-{depth}"), model_dir)
+    return ml.compare_change_forecasts(rows, os.path.join(model_dir, "_held_out"), depth, trees)
+
+
 def saved_models(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> str | None:
     """Folder of the forecasters that this or an earlier process last saved for ``root``."""
     return published_folder(spark, home_dir(spark, root, f"forecasters-{depth}"))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 from hydroflux.operators import rating as rt
 from hydroflux.operators.rating import (approx_breakpoint, calibrate, fit_power_law, median_breakpoint,
                                         rating_curve_samples, rating_documents)
+from hydroflux.plans import jobs
+from hydroflux.plans.inputs import Inputs
 
 
 def pairs_df(spark, rows):
@@ -86,3 +89,34 @@ def test_a_stored_calibration_is_in_force(spark):
     reading = spark.createDataFrame([(1, "a", "rated_height", dt.datetime(2026, 1, 1), 9.0)],
                                     "network_id bigint, site_id string, series string, instant timestamp, value double")
     assert math.isclose(rt.rated_flow_estimate(reading, params).first()["flow_est"], 54.0, rel_tol=1e-6)
+
+
+def test_interpolation_in_a_published_table(spark):
+    at = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
+    stages = [0.5, 1.0, 1.5, 2.0, 2.5, 4.0, 4.5, 2.5]
+    readings = [(1, "a", at + dt.timedelta(hours=k), s, "rated_height") for k, s in enumerate(stages)]
+    readings += [(1, "b", at, 2.0, "rated_height"), (1, "a", at, 2.0, "rated_flow")]
+    labelled = spark.createDataFrame(readings, "network_id bigint, site_id string, instant timestamp, value double, series string")
+    table = [("a", 4.0, 50.0), ("a", 1.0, 10.0), ("a", 1.0, 10.0), ("a", 2.0, 20.0), ("a", 2.0, 40.0), ("a", 3.0, None), ("a", 3.5, float("nan"))]
+    official = spark.createDataFrame([(*r, 0.0) for r in table], "site_id string, indep double, dep double, shift double")
+    got = sorted(rt.interpolated_flow(labelled, official).collect(), key=lambda r: (r.site_id, r.ts))
+    assert [r.flow for r in got] == [None, 10.0, 20.0, 30.0, 35.0, 50.0, None, 35.0, None]
+
+
+def test_published_ratings_stay_in_force(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    first, again = (sorted(tuple(r) for r in jobs.publish_ratings(spark, root).collect()) for _ in range(2))
+    assert first == again and {r[-1] for r in first} <= {"calibration", "file", "default"}
+    stored = rt.effective_rating_params(Inputs(spark, root).sites, jobs.published_ratings(spark, root)).drop("from_file")
+    assert sorted(tuple(r) for r in stored.select("site_id", "network_id", *rt.PARAMS).collect()) == [r[:-1] for r in first]
+
+
+def test_rating_history_counts_runs_per_site(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    by_site = {}
+    for r in jobs.rating_shift_history(spark, root).collect():
+        by_site.setdefault(r.site_id, []).append(r)
+    for runs in by_site.values():
+        runs.sort(key=lambda r: (r.fetched_at, r.fetch_id))
+        assert [r.run for r in runs] == list(range(1, len(runs) + 1)) and runs[0].breakpoint_shift is None
+        assert all(b.breakpoint_shift == b.breakpoint - a.breakpoint for a, b in zip(runs, runs[1:]))
