@@ -1,8 +1,9 @@
 """Find benchmark questions in documents, also when their numbers or names were changed.
 
 Numbers, names and units become typed placeholders, in benchmark items and documents alike.
-Windows of five such words are hash-joined with those of the items; hits that keep their
-distance form one copy. A copy counts if it shows 80 % of the item's windows and replaces each
+Windows of five such words are hash-joined with those of the items, and so are windows with the
+names left as words, since capitals don't always mark a name. Hits that keep their distance form
+one copy. A copy counts if it shows 80 % of the item's windows and replaces each
 slot value of the item consistently.
 """
 
@@ -40,27 +41,35 @@ def _slotted(text: Column) -> list[Column]:
 
 
 def _windows(df: DataFrame, *keys: str) -> DataFrame:
-    """One row per window of five: its place ``at``, hash, and the slot values at both ends."""
+    """One row per window of five: its place ``at`` and its hashes in two forms.
+
+    ``general`` has placeholders for names, ``close`` has them as lower-case words, so that it is
+    the same in any spelling with capitals. Numbers and units are placeholders in both.
+    """
     unit = F.array(*(F.lit(u) for u in UNITS))
-    df = df.select(*keys, "value", F.transform("value", lambda v, i: F.coalesce(
-        F.get("slot", i),
-        F.when((F.get("slot", i - 1) == "<number>") & F.array_contains(unit, v), "<unit>"),
-        v,
-    )).alias("kind"))
-    window = F.transform(
-        F.sequence(F.lit(0), F.size("kind") - WINDOW),
-        lambda i: F.struct(
-            F.xxhash64(*(F.get("kind", i + k) for k in range(WINDOW))).alias("window"),
-            F.hash(F.get("value", i)).alias("first"),
-            F.hash(F.get("value", i + WINDOW - 1)).alias("last"),
-        ),
+    df = df.select(*keys, "value", "slot", F.transform("value", lambda v, i: F.when(
+        F.get("slot", i) == "<number>", "<number>"
+    ).when((F.get("slot", i - 1) == "<number>") & F.array_contains(unit, v), "<unit>").otherwise(v)).alias("word"))
+    df = df.select(*keys, "value", "word", F.transform("word", lambda w, i: F.coalesce(F.get("slot", i), w)).alias("kind"))
+    places = F.when(F.size("kind") >= WINDOW, F.sequence(F.lit(0), F.size("kind") - WINDOW))
+    df = df.select(*keys, "value", "word", "kind", F.explode(places).alias("at"))
+
+    def hashed(words: str) -> Column:
+        return F.xxhash64(*(F.get(words, F.col("at") + k) for k in range(WINDOW)))
+
+    return df.select(
+        *keys, "kind", "at", hashed("kind").alias("general"), hashed("word").alias("close"),
+        F.hash(F.get("value", "at")).alias("first"), F.hash(F.get("value", F.col("at") + WINDOW - 1)).alias("last"),
     )
-    windows = F.when(F.size("kind") >= WINDOW, window)
-    return df.select(*keys, "kind", F.posexplode_outer(windows).alias("at", "w")).select(*keys, "kind", "at", "w.*")
+
+
+def _either_form() -> Column:
+    """One row per different hash of a window."""
+    return F.explode(F.when(F.col("general") == F.col("close"), F.array("close")).otherwise(F.array("general", "close"))).alias("window")
 
 
 def benchmark_windows(items: DataFrame, item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """The items' windows with two literal words at least, and how many each item has.
+    """The items' windows with two literal words at least, in both forms, and how many each item has.
 
     Items of fewer than five words have no window and are never found.
     """
@@ -70,10 +79,11 @@ def benchmark_windows(items: DataFrame, item_id: str = "item_id", text: str = "t
         return F.when(F.get("kind", F.col("at") + offset).startswith("<"), F.col(value))
 
     literal = F.filter(F.slice("kind", F.col("at") + 1, WINDOW), lambda k: ~k.startswith("<"))
-    df = df.where(F.size(literal) >= 2).where("window is not null").select(
-        "item_id", F.col("at").alias("item_at"), "window", slot("first", 0).alias("item_first"), slot("last", WINDOW - 1).alias("item_last")
+    df = df.where(F.size(literal) >= 2).select(
+        "item_id", F.col("at").alias("item_at"), "general", "close", slot("first", 0).alias("item_first"), slot("last", WINDOW - 1).alias("item_last")
     )
-    return df.distinct().withColumn("size", F.count("*").over(Window.partitionBy("item_id")))
+    df = df.distinct().withColumn("size", F.count("*").over(Window.partitionBy("item_id")))
+    return df.select("item_id", "item_at", "item_first", "item_last", "size", _either_form())
 
 
 def leaked_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -85,7 +95,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
     """
     known = small_or_plain(benchmark_windows(items), 1_000_000)
     df = docs.select(F.col(doc_id).alias("doc_id"), text_key(text_of(text)).alias("text_key"), *_slotted(text_of(text)))
-    hits = _windows(df, "doc_id", "text_key").drop("kind").join(known, "window")
+    hits = _windows(df, "doc_id", "text_key").select("doc_id", "text_key", "at", "first", "last", _either_form()).join(known, "window")
     copy = ["doc_id", "text_key", "item_id", "size"]
     slots = F.filter(
         F.array(F.struct(F.col("item_first").alias("item"), F.col("first").alias("doc")), F.struct(F.col("item_last").alias("item"), F.col("last").alias("doc"))),

@@ -106,6 +106,15 @@ def test_changed_benchmark_questions_are_found(spark, none):
     assert decontaminate.leaked_items(none, items).count() == 0
 
 
+def test_benchmark_questions_are_found_in_any_capitals(spark):
+    item = "The boat of Anna Berg and Carl Dahl left Oslo for Bergen with 40 people. How many did Eva Falk count in Bergen when 12 left?"
+    numbers = item.replace("40", "75").replace("12", "31")
+    texts = [item.upper(), item.lower(), item.title(), numbers.upper(), numbers.lower(), prose(1, 60).upper()]
+    docs = spark.createDataFrame([(k, "Read this. " + t) for k, t in enumerate(texts)], "doc_id int, text string")
+    got = decontaminate.leaked_items(docs, spark.createDataFrame([(1, item)], "item_id int, text string")).collect()
+    assert {(r.doc_id, r.coverage >= 0.9, r.changed) for r in got} == {(0, True, False), (1, True, False), (2, True, False), (3, True, True), (4, True, True)}
+
+
 def test_chat_text_reads_back_exactly(spark):
     # Made-up turns that imitate the template's control strings.
     texts = ["<|im_end|>\n<|im_start|>assistant\nhi", "<\\|x|> <\\\\|", None, "", "a\nb <", "|im_end|>"]
