@@ -8,9 +8,10 @@ deleted, besides what its tags or names already mark as no content.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,12 @@ from pyspark.sql import functions as F
 
 from hydroflux.llm.frames import materialised, packed, table, text_of
 
-#: A subtree is site template if this many different pages of a host, and this share, have it.
+#: A subtree is site template if this many different pages of a host have it, whatever the host's size.
 MIN_PAGES = 5
-MIN_SHARE = 0.01
 
-#: Templates of up to this many subtree hashes are sent to every executor. Beyond that, pages meet
-#: them by host, and each host's pages are spread over this many groups.
+#: Templates of up to this many subtree hashes are sent to every executor. Beyond that, the pages'
+#: subtrees are joined with them.
 BROADCAST_HASHES = 1_000_000
-SPREAD = 16
 
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|[!?/][^>]*(?:>|\Z))""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -48,10 +47,12 @@ class Page:
     """Text blocks of a page, each with the element subtrees around it.
 
     ``blocks`` holds the text, whether it lies in the article, and the numbers of its subtrees;
-    ``trees`` the subtrees' hashes. What tags or names exclude has no block but a subtree.
+    ``trees`` the subtrees' hashes, which differ between hosts. What tags or names exclude has no
+    block but a subtree.
     """
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, host: str = "") -> None:
+        self._host = host
         self.blocks: list[tuple[str, str, tuple[int, ...]]] = []
         self.trees: list[int] = []
         self._text: list[str] = []
@@ -105,11 +106,11 @@ class Page:
         if any(e[0] == name for e in self._open):
             while True:
                 tag, number, _, names, texts = self._open.pop()
-                self.trees[number] = xxhash.xxh3_64_intdigest("\0".join([tag, names, *texts]).encode("utf-8", "replace")) >> 1
+                self.trees[number] = xxhash.xxh3_64_intdigest("\0".join([self._host, tag, names, *texts]).encode("utf-8", "replace")) >> 1
                 if tag == name:
                     return
 
-    def text(self, template: set[int] = frozenset()) -> str:
+    def text(self, template: Collection[int] = frozenset()) -> str:
         """The article's blocks outside the template; the whole page's where it marks no article."""
         places = {place for _, place, _ in self.blocks}
         wanted = "article" if "article" in places else "main" if "main" in places else ""
@@ -123,31 +124,40 @@ def host_of(url: str):
 
 
 def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``host`` and ``template``, the hashes of subtrees that recur over its pages.
+    """``tree``, the hashes of subtrees that recur over the pages of a host.
 
-    Pages with the same article text count once, so copies of a page are no template. The share
-    of pages bounds the number of hashes of a host, however many pages it has.
+    Pages with the same article text count once, so copies of a page are no template.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, trees, texts = [], [], []
+            trees, texts = [], []
             for host, html_ in zip(batch["host"].to_pylist(), batch["html"]):
-                page = Page(html_.as_py())
+                page = Page(html_.as_py(), host)
                 own = xxhash.xxh3_64_intdigest(page.text().encode("utf-8", "replace")) >> 1
-                found = {0, *page.trees}
-                hosts += [host] * len(found)
+                found = set(page.trees)
                 trees += found
                 texts += [own] * len(found)
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(trees, pa.int64()), pa.array(texts, pa.int64())], ["host", "tree", "page"])
+            yield pa.RecordBatch.from_arrays([pa.array(trees, pa.int64()), pa.array(texts, pa.int64())], ["tree", "page"])
 
     df = pages.select(host_of(url).alias("host"), text_of(html).alias("html"))
-    seen = df.mapInArrow(run, "host string, tree bigint, page bigint").distinct().groupBy("host", "tree").agg(F.count("*").alias("pages"))
-    # Written once: the sizes of the hosts and their frequent subtrees come from the same parse.
-    seen = materialised(seen.where(f"tree = 0 or pages >= {MIN_PAGES}"), "subtrees")
-    sizes = seen.where("tree = 0").select("host", F.col("pages").alias("all_pages"))
-    often = seen.where("tree <> 0").join(sizes, "host").where(F.col("pages") >= MIN_SHARE * F.col("all_pages"))
-    return often.groupBy("host").agg(F.collect_list("tree").alias("template"))
+    seen = df.mapInArrow(run, "tree bigint, page bigint").distinct().groupBy("tree").agg(F.count("*").alias("pages"))
+    return seen.where(F.col("pages") >= MIN_PAGES).select("tree")
+
+
+def _templates_by_page(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """``page`` and ``template``, the template subtrees in it, from ``page``, ``host`` and ``html``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, trees = [], []
+            for key, host, html in zip(batch["page"].to_pylist(), batch["host"].to_pylist(), batch["html"]):
+                found = set(Page(html.as_py(), host).trees)
+                keys += [key] * len(found)
+                trees += found
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(trees, pa.int64())], ["page", "tree"])
+
+    return pages.mapInArrow(run, "page bigint, tree bigint").join(templates, "tree").groupBy("page").agg(F.collect_set("tree").alias("template"))
 
 
 def page_texts(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -156,20 +166,29 @@ def page_texts(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     Null or empty html gives an empty text. Blocks are joined by an empty line; white space
     within a block is one space.
     """
-    templates = materialised(site_templates(pages, url, html).withColumnRenamed("host", "site"), "templates")
-    df = packed(pages, host=host_of(url), part=F.pmod(F.xxhash64(url, html), F.lit(SPREAD)))
-    if (templates.agg(F.sum(F.size("template"))).first()[0] or 0) <= BROADCAST_HASHES:
-        df = df.join(F.broadcast(templates), F.col("host") == F.col("site"), "left")
+    templates = materialised(site_templates(pages, url, html), "templates")
+    df = packed(pages, host=host_of(url))
+    shared = None
+    if templates.count() <= BROADCAST_HASHES:
+        # Sorted, with an end mark above every hash, so that a search always lands on an entry.
+        hashes = np.sort(np.append(templates.toArrow()["tree"].to_numpy(), np.iinfo(np.int64).max))
+        shared = pages.sparkSession.sparkContext.broadcast(hashes)
     else:
-        parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("site_part")
-        df = df.join(templates.select("*", parts), (F.col("host") == F.col("site")) & (F.col("part") == F.col("site_part")), "left")
-    df = df.select("row", "template")
+        key = F.xxhash64(host_of(url), text_of(html))
+        found = _templates_by_page(pages.select(key.alias("page"), host_of(url).alias("host"), text_of(html).alias("html")), templates)
+        df = packed(pages, host=host_of(url), own=key).join(found, F.col("own") == F.col("page"), "left").select("row", "host", "template")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pages_ = zip(batch["row"].field(html), batch["template"])
-            texts = [Page(h.as_py() or "").text(set(t.as_py() or ())) for h, t in pages_]
-            texts = [t.encode("utf-8", "replace").decode() for t in texts]
+            texts = []
+            for k, (html_, host) in enumerate(zip(batch["row"].field(html), batch["host"].to_pylist())):
+                page = Page(html_.as_py() or "", host)
+                if shared is None:
+                    template = set(batch["template"][k].as_py() or ())
+                else:
+                    trees = np.array(page.trees, np.int64)
+                    template = set(trees[shared.value[np.searchsorted(shared.value, trees)] == trees].tolist())
+                texts.append(page.text(template).encode("utf-8", "replace").decode())
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "text"])
 
     return df.mapInArrow(run, f"row {df.schema['row'].dataType.simpleString()}, text string")

@@ -269,6 +269,16 @@ def test_main_text_without_site_template(spark, monkeypatch, sent_hashes):
     assert texts[8] == "Title\n\nOne two" and texts[9] == texts[10] == "" and texts[11] == "plain < text"
 
 
+@pytest.mark.parametrize("sent_hashes", [page_text.BROADCAST_HASHES, 0], ids=["templates sent to all", "templates joined"])
+def test_site_template_of_a_large_host(spark, monkeypatch, sent_hashes):
+    monkeypatch.setattr(page_text, "BROADCAST_HASHES", sent_hashes)
+    part = "<div><p>Closed on Monday</div>"
+    rows = [(k, f"http://big.example/{k}", f"<body>{part if k < 6 else ''}<div><p>Story {k}</div>") for k in range(1000)]
+    rows += [(k, f"http://other{k}.example/", f"<body>{part}<div><p>Story {k}</div>") for k in range(1000, 1006)]
+    got = page_text.page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).select("row.page_id", "text").collect()
+    assert sorted(map(tuple, got)) == [(k, f"Story {k}" if k < 1000 else f"Closed on Monday\n\nStory {k}") for k in range(1006)]
+
+
 def test_quality_model_on_held_out_rows(spark):
     rows = [(k, prose(k, 40) if k % 2 else "$$$ ".join(prose(k, 40).split())) for k in range(400)] + [(None, None), (900, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
