@@ -8,6 +8,7 @@ deleted, besides what its tags or names already mark as no content.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from html import unescape
 
@@ -27,6 +28,7 @@ MIN_PAGES = 5
 BROADCAST_HASHES = 1_000_000
 
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|[!?/][^>]*(?:>|\Z))""", re.S)
+_CLASSES = re.compile(r"""\b(?:class|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 #: Elements whose content is raw text, elements without content, and elements that are no article text.
@@ -35,6 +37,13 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 NO_TEXT = RAW | set("head nav aside footer form button select svg canvas object audio video menu dialog".split())
 CONTAINERS = set("div section ul ol dl table main article header figure blockquote details body html".split()) | (NO_TEXT - RAW)
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption pre address hr summary".split())
+#: Elements that start inside a paragraph without ending it.
+INLINE = set("button select svg canvas object audio video".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Open elements that end, without an end tag, where another one starts.
+ENDED_BY = {name: {"p"} for name in BLOCKS - INLINE} | {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"caption", "tr", "td", "th"}}
+ENDED_BY |= {"li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}} | {name: {"p"} | HEADINGS for name in HEADINGS}
+ENDED_BY |= {name: {"thead", "tbody", "tfoot", "caption", "tr"} for name in ("thead", "tbody", "tfoot")}
 #: Words in class, id and role names that mark menus, adverts, notices and reader comments.
 NO_TEXT_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|comments?|disqus|repl(?:y|ies)|"
@@ -48,7 +57,7 @@ class Page:
 
     ``blocks`` holds the text, whether it lies in the article, and the numbers of its subtrees;
     ``trees`` the subtrees' hashes, which differ between hosts. What tags or names exclude has no
-    block but a subtree.
+    block but a subtree; elements smaller than a container, left out by their names, have neither.
     """
 
     def __init__(self, html: str, host: str = "") -> None:
@@ -57,10 +66,13 @@ class Page:
         self.trees: list[int] = []
         self._text: list[str] = []
         self._open: list[tuple[str, int, bool, str, list[str]]] = []
+        # Per open container, the smaller elements open in it with whether their text is left out, and their number by name.
+        self._inner: list[tuple[list[tuple[str, bool]], dict[str, int]]] = [([("", False)], defaultdict(int))]
         at = 0
         while True:
             m = _TAG.search(html, at)
-            self._text.append(html[at : m.start() if m else len(html)])
+            if not self._inner[-1][0][-1][1]:
+                self._text.append(html[at : m.start() if m else len(html)])
             if not m:
                 break
             at = m.end()
@@ -92,6 +104,8 @@ class Page:
             self._text.append(" ")
         if name in BLOCKS:
             self._flush()
+        if name in ENDED_BY:
+            self._end(ENDED_BY[name])
         if name in CONTAINERS:
             names = " ".join(v.strip("\"'") for v in _NAMES.findall(attributes))
             inside = any(e[0] in ("article", "main") for e in self._open)
@@ -99,12 +113,42 @@ class Page:
             out = name in NO_TEXT or name == "header" and not inside or not root and bool(NO_TEXT_NAMES.search(names))
             self._open.append((name, len(self.trees), out, names, []))
             self.trees.append(0)
+            self._inner.append(([("", self._inner[-1][0][-1][1])], defaultdict(int)))
+        elif name not in VOID and not attributes.endswith("/"):
+            inner, number = self._inner[-1]
+            inner.append((name, inner[-1][1] or bool(attributes) and self._marks(name, attributes)))
+            number[name] += 1
+
+    def _marks(self, name: str, attributes: str) -> bool:
+        """Whether the names of an element smaller than a container mark it as no article text."""
+
+        def found(pattern: re.Pattern[str]) -> bool:
+            return bool(NO_TEXT_NAMES.search(" ".join(v.strip("\"'") for v in pattern.findall(attributes))))
+
+        if not found(_NAMES):
+            return False
+        around = {name, *(n for _, number in self._inner for n, k in number.items() if k)}
+        # Names in program listings mark syntax, such as comments; ids of headings are mostly their own words.
+        return not around & {"pre", "code"} and (not around & HEADINGS or found(_CLASSES))
+
+    def _end(self, names: Collection[str]) -> None:
+        """End all of these elements in the current container, with what is open inside them."""
+        inner, number = self._inner[-1]
+        while any(number[n] for n in names):
+            number[inner.pop()[0]] -= 1
 
     def _close(self, name: str) -> None:
         if name in BLOCKS:
             self._flush()
-        if any(e[0] == name for e in self._open):
+        if name not in CONTAINERS:
+            inner, number = self._inner[-1]
+            last = "" if number[name] else name
+            while last != name:
+                last = inner.pop()[0]
+                number[last] -= 1
+        elif any(e[0] == name for e in self._open):
             while True:
+                self._inner.pop()
                 tag, number, _, names, texts = self._open.pop()
                 self.trees[number] = xxhash.xxh3_64_intdigest("\0".join([self._host, tag, names, *texts]).encode("utf-8", "replace")) >> 1
                 if tag == name:

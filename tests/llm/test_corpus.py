@@ -279,6 +279,22 @@ def test_site_template_of_a_large_host(spark, monkeypatch, sent_hashes):
     assert sorted(map(tuple, got)) == [(k, f"Story {k}" if k < 1000 else f"Closed on Monday\n\nStory {k}") for k in range(1006)]
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<p class=ad>Buy<p>One<p class='x ad'>Buy <b>now</b> or <button>later</button> today</p>Two", "One\n\nTwo"),
+        ("<p>One <span class='cookie-notice'>We <i>use</i> cookies<br></span>two", "One two"),
+        ("<h3 class=related>See also</h3><ul><li id=share>Send<li>One</ul><h2 id=related-work>Related work</h2>", "One\n\nRelated work"),
+        ("<p><span class=ad>Buy</p><p>One", "One"),
+        ("<span class=ad>Buy<div>now</div>here</span>One", "One"),
+        ("<table><tr class=ad><td>Buy<td>now<tr><td>One</table><a id=share />Two", "One\n\nTwo"),
+        ("<pre>x = 1 <span class='hljs-comment'># one</span></pre>", "x = 1 # one"),
+    ],
+)
+def test_names_mark_small_elements_too(html, text):
+    assert page_text.Page(f"<article>{html}</article>").text() == text
+
+
 def test_quality_model_on_held_out_rows(spark):
     rows = [(k, prose(k, 40) if k % 2 else "$$$ ".join(prose(k, 40).split())) for k in range(400)] + [(None, None), (900, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
