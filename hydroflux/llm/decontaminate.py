@@ -29,9 +29,9 @@ UNITS = (
 ).split()
 
 
-def _slotted(text: Column) -> list[Column]:
-    """Columns ``value`` (bare lower-case words) and ``kind`` (the same with placeholders)."""
-    tokens = words_of(text, TOKEN)
+def _slotted() -> list[Column]:
+    """Columns ``value`` (bare lower-case words) and ``slot`` (placeholders of numbers and names) of ``tokens``."""
+    tokens = F.col("tokens")
     return [
         F.transform(tokens, lambda t: F.lower(F.regexp_replace(t, r"^[^\p{L}\p{N}]+", ""))).alias("value"),
         F.transform(
@@ -44,8 +44,10 @@ def _windows(df: DataFrame, *keys: str) -> DataFrame:
     """One row per window of five: its place ``at`` and its hashes in two forms.
 
     ``general`` has placeholders for names, ``close`` has them as lower-case words, so that it is
-    the same in any spelling with capitals. Numbers and units are placeholders in both.
+    the same in any spelling with capitals. Numbers and units are placeholders in both, except in
+    ``close`` where fewer than two other words stand beside them.
     """
+    df = df.select(*keys, *_slotted())
     unit = F.array(*(F.lit(u) for u in UNITS))
     df = df.select(*keys, "value", "slot", F.transform("value", lambda v, i: F.when(
         F.get("slot", i) == "<number>", "<number>"
@@ -57,8 +59,10 @@ def _windows(df: DataFrame, *keys: str) -> DataFrame:
     def hashed(words: str) -> Column:
         return F.xxhash64(*(F.get(words, F.col("at") + k) for k in range(WINDOW)))
 
+    literal = sum((~F.get("word", F.col("at") + k).startswith("<")).cast("int") for k in range(WINDOW))
+    close = F.when(literal >= 2, hashed("word")).otherwise(hashed("value"))
     return df.select(
-        *keys, "kind", "at", hashed("kind").alias("general"), hashed("word").alias("close"),
+        *keys, "kind", "at", hashed("kind").alias("general"), close.alias("close"),
         F.hash(F.get("value", "at")).alias("first"), F.hash(F.get("value", F.col("at") + WINDOW - 1)).alias("last"),
     )
 
@@ -71,16 +75,20 @@ def _either_form() -> Column:
 def benchmark_windows(items: DataFrame, item_id: str = "item_id", text: str = "text") -> DataFrame:
     """The items' windows with two literal words at least, in both forms, and how many each item has.
 
-    Items of fewer than five words have no window and are never found.
+    Items without such a window, such as plain sums and lists of names, have all their windows in
+    the ``close`` form. Items of fewer than five words have no window and are never found.
     """
-    df = _windows(items.select(F.col(item_id).alias("item_id"), *_slotted(text_of(text))), "item_id")
+    df = _windows(items.select(F.col(item_id).alias("item_id"), words_of(text_of(text), TOKEN).alias("tokens")), "item_id")
 
     def slot(value: str, offset: int) -> Column:
         return F.when(F.get("kind", F.col("at") + offset).startswith("<"), F.col(value))
 
     literal = F.filter(F.slice("kind", F.col("at") + 1, WINDOW), lambda k: ~k.startswith("<"))
-    df = df.where(F.size(literal) >= 2).select(
-        "item_id", F.col("at").alias("item_at"), "general", "close", slot("first", 0).alias("item_first"), slot("last", WINDOW - 1).alias("item_last")
+    df = df.withColumn("telling", F.size(literal) >= 2)
+    df = df.withColumn("any_telling", F.max("telling").over(Window.partitionBy("item_id"))).where("telling or not any_telling")
+    general = F.when(F.col("telling"), F.col("general")).otherwise(F.col("close"))
+    df = df.select(
+        "item_id", F.col("at").alias("item_at"), general.alias("general"), "close", slot("first", 0).alias("item_first"), slot("last", WINDOW - 1).alias("item_last")
     )
     df = df.distinct().withColumn("size", F.count("*").over(Window.partitionBy("item_id")))
     return df.select("item_id", "item_at", "item_first", "item_last", "size", _either_form())
@@ -94,7 +102,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
     values differ from the item's). Null and empty texts have no leaks; repeated rows give one.
     """
     known = small_or_plain(benchmark_windows(items), 1_000_000)
-    df = docs.select(F.col(doc_id).alias("doc_id"), text_key(text_of(text)).alias("text_key"), *_slotted(text_of(text)))
+    df = docs.select(F.col(doc_id).alias("doc_id"), text_key(text_of(text)).alias("text_key"), words_of(text_of(text), TOKEN).alias("tokens"))
     hits = _windows(df, "doc_id", "text_key").select("doc_id", "text_key", "at", "first", "last", _either_form()).join(known, "window")
     copy = ["doc_id", "text_key", "item_id", "size"]
     slots = F.filter(

@@ -115,6 +115,14 @@ def test_benchmark_questions_are_found_in_any_capitals(spark):
     assert {(r.doc_id, r.coverage >= 0.9, r.changed) for r in got} == {(0, True, False), (1, True, False), (2, True, False), (3, True, True), (4, True, True)}
 
 
+def test_benchmark_sums_and_lists_of_names_are_found(spark):
+    items = [(1, "12 + 30 + 5 + 8 + 41 + 7 = ?"), (2, "Anna Berg, Carl Dahl, Eva Falk, Gus Holm"), (3, "Add 3 km, 4 km, 9 km")]
+    texts = ["We add 12 + 30 + 5 + 8 + 41 + 7 now", "We add 13 + 31 + 6 + 9 + 42 + 8 now", "With ANNA BERG, CARL DAHL, EVA FALK, GUS HOLM", "With Ida Lund, Jon Moe, Kim Ness, Liv Odd", "Please add 3 km, 4 km, 9 km"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = decontaminate.leaked_items(docs, spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.coverage, r.changed) for r in got} == {(0, 1, 1, False), (2, 2, 1, False), (4, 3, 1, False)}
+
+
 def test_chat_text_reads_back_exactly(spark):
     # Made-up turns that imitate the template's control strings.
     texts = ["<|im_end|>\n<|im_start|>assistant\nhi", "<\\|x|> <\\\\|", None, "", "a\nb <", "|im_end|>"]
