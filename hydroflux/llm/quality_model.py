@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,17 +27,20 @@ EPOCHS = 8
 THRESHOLD = 0.3
 
 _SYMBOLS = b"#*$%&|<>!@^~=_{}[]\\/"
+#: Places for hashed metadata, behind the statistics.
+METADATA = 1 << 12
 #: Structure statistics and size, each a feature of its own behind the hashed words.
 STATISTICS = ("size", "symbols", "capitals", "digits", "variety", "stutter", "word_length", "line_length", "line_variety", "one")
 
 
 @dataclass(frozen=True)
 class Model:
-    """Bias, linear weights (features) and factors (features x rank)."""
+    """Bias, linear weights (features), factors (features x rank) and the metadata columns it reads."""
 
     bias: float
     weights: np.ndarray
     factors: np.ndarray
+    metadata: tuple[str, ...] = ()
 
     def score(self, index: np.ndarray, value: np.ndarray) -> float:
         """Likelihood of good quality, between 0 and 1."""
@@ -47,8 +50,8 @@ class Model:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, margin))))
 
 
-def features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers and values of a whole text: hashed words, then the statistics."""
+def features(text: str, metadata: Iterable[str] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Feature numbers and values of a whole text: hashed words, the statistics, then hashed metadata."""
     data = text.encode("utf-8", "replace")
     words = data.split()
     n = max(1, len(words))
@@ -72,13 +75,21 @@ def features(text: str) -> tuple[np.ndarray, np.ndarray]:
         len(set(lines)) / max(1, len(lines)),
         1.0,
     ]
-    return np.r_[index.astype(np.int64), WORDS + np.arange(len(STATISTICS))], np.r_[value, statistics]
+    first = WORDS + len(STATISTICS)
+    more = sorted({first + zlib.crc32(m.encode("utf-8", "replace")) % METADATA for m in metadata})
+    return np.r_[index.astype(np.int64), WORDS + np.arange(len(STATISTICS)), np.array(more, np.int64)], np.r_[value, statistics, np.ones(len(more))]
 
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], seed: int = 5) -> Model:
+def _metadata(docs: DataFrame, columns: Iterable[str]) -> Column:
+    """``name=value`` of each column that has a value."""
+    pairs = (F.concat(F.lit(f"{c}="), docs[f"`{c}`"].cast("string")) for c in columns)
+    return F.filter(F.array(*pairs).cast("array<string>"), lambda m: m.isNotNull())
+
+
+def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], seed: int = 5, metadata: tuple[str, ...] = ()) -> Model:
     """Fit by adaptive gradient steps on the log loss; without rows every score is 0.5."""
     rng = np.random.default_rng(seed)
-    size = WORDS + len(STATISTICS)
+    size = WORDS + len(STATISTICS) + (METADATA if metadata else 0)
     bias, weights, factors = 0.0, np.zeros(size), rng.normal(0, 0.01, (size, FACTORS))
     bias_sum, weight_sum, factor_sum = 1e-2, np.full(size, 1e-2), np.full((size, FACTORS), 1e-2)
     for _ in range(EPOCHS):
@@ -96,7 +107,7 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], seed: int = 5) -> Model:
             step = slope * value[:, None] * (total - part) + 1e-5 * factors[index]
             factor_sum[index] += step**2
             factors[index] -= 0.05 * step / np.sqrt(factor_sum[index])
-    return Model(float(bias), weights, factors)
+    return Model(float(bias), weights, factors, metadata)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -104,19 +115,20 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, metadata: tuple[str, ...] = ()) -> Model:
     """Fit on at most ``sample`` labelled documents outside the held-out fifth.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (0, 1; null:
     not labelled). The rows are those whose ids have the smallest hashes, so reruns agree.
+    ``metadata`` names columns of ``docs`` whose values are features too.
     """
     known = labels.where("quality is not null and doc_id is not null").where(~held_out(F.col("doc_id")))
     known = known.groupBy("doc_id").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    df = docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(known), "doc_id")
+    df = docs.select("doc_id", text_of("text").alias("text"), _metadata(docs, metadata).alias("metadata")).join(F.broadcast(known), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [features(t.as_py()) for t in batch["text"]]
+            found = [features(t.as_py(), m.as_py()) for t, m in zip(batch["text"], batch["metadata"])]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
@@ -129,17 +141,20 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
 
     kind = df.schema["doc_id"].dataType.simpleString()
     rows = df.mapInArrow(run, f"doc_id {kind}, index binary, value binary, quality int").orderBy("doc_id", "index", "value").limit(sample)
-    return fit([(np.frombuffer(r["index"], np.int32), np.frombuffer(r["value"], np.float32).astype(float), r["quality"]) for r in rows.toLocalIterator()])
+    return fit([(np.frombuffer(r["index"], np.int32), np.frombuffer(r["value"], np.float32).astype(float), r["quality"]) for r in rows.toLocalIterator()], metadata=tuple(metadata))
 
 
 def scored(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``row`` (all input columns as a struct) and the ``score`` of each whole text (null: empty)."""
+    """``row`` (all input columns as a struct) and the ``score`` of each whole text (null: empty).
+
+    ``docs`` also has the metadata columns that the model was trained with.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    df = packed(docs, text=text_of(docs[text]))
+    df = packed(docs, text=text_of(docs[text]), metadata=_metadata(docs, model.metadata))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [shared.value.score(*features(t.as_py())) for t in batch["text"]]
+            scores = [shared.value.score(*features(t.as_py(), m.as_py())) for t, m in zip(batch["text"], batch["metadata"])]
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(scores, pa.float64())], ["row", "score"])
 
     return df.mapInArrow(run, f"row {df.schema['row'].dataType.simpleString()}, score double")

@@ -314,6 +314,15 @@ def test_quality_model_on_held_out_rows(spark):
     assert len(tested) > 40 and all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in tested)
 
 
+def test_quality_model_reads_metadata(spark):
+    rows = [(k, prose(k, 40), "good" if k % 2 else "bad", None) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, site string, year int")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) quality")
+    model = quality_model.train(docs, labels, metadata=("site", "year"))
+    got = quality_model.scored(docs, model).where(quality_model.held_out(F.col("row.doc_id"))).select("row.doc_id", "score").collect()
+    assert len(got) > 30 and all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in got)
+
+
 def test_pair_sum_equals_all_pairs():
     rng = np.random.default_rng(1)
     model = quality_model.Model(0.1, rng.normal(size=9), rng.normal(size=(9, 3)))
