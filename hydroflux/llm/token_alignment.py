@@ -9,6 +9,7 @@ the pointers label the groups, for all texts of a batch at once.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -18,12 +19,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 
 from hydroflux.llm.frames import materialised, table, text_of
 
 #: The tokenizers compared by ``document_alignments``, in the folder that TOKENIZER_DIR names.
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
+#: Byte-level vocabularies split texts into these words first.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 #: Of n links, at most this many token pairs stand in more than n / HEAVY texts.
 HEAVY = 20_000
 #: Text encoded in one go, in characters.
@@ -47,25 +53,25 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-@cache
-def load_tokenizer(path: str) -> Tokenizer:
-    """A byte-level vocabulary (``.json``) or a sentence-piece model (``.model``).
-
-    Special tokens are never added, and their strings inside a text are plain text. Sentence-piece
-    models put a space before the text.
-    """
-    if path.endswith(".json"):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer as ByteLevel
-
-        model = ByteLevel.from_file(path)
-        model.encode_special_tokens = True
-        letters = _byte_letters()
-        names = (model.id_to_token(k) or "" for k in range(model.get_vocab_size()))
-        pieces = [bytes(map(letters.get, n)) if all(c in letters for c in n) else n.encode() for n in names]
-        return Tokenizer(lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)], pieces, False)
-    from sentencepiece import SentencePieceProcessor
-
+def _byte_level(path: str) -> Tokenizer:
+    """A byte-level vocabulary whose merges stand in the order of their ids."""
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    letters = _byte_letters()
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    ids = [model["vocab"][name] for name in [*letters, *merged]]
+    if ids[len(letters) :] != sorted(ids[len(letters) :]):
+        raise ValueError(f"merges of {path} are not in the order of their ids")
+    ranks = {bytes(map(letters.get, name)): number for name, number in zip([*letters, *merged], ids)}
+    encoding = Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    pieces = [b""] * (max(ids) + 1)
+    for piece, number in ranks.items():
+        pieces[number] = piece
+    return Tokenizer(lambda texts: [encoding.encode_ordinary(t) for t in texts], pieces, False)
+
+
+def _sentence_piece(path: str) -> Tokenizer:
+    """A sentence-piece model with byte fallback."""
     model = SentencePieceProcessor(model_file=path)
     pieces = [
         bytes([int(model.id_to_piece(k)[3:5], 16)]) if model.is_byte(k) else model.id_to_piece(k).replace("▁", " ").encode()
@@ -74,6 +80,16 @@ def load_tokenizer(path: str) -> Tokenizer:
     return Tokenizer(lambda texts: model.encode(texts, num_threads=1), pieces, True)
 
 
+@cache
+def load_tokenizer(path: str) -> Tokenizer:
+    """A byte-level vocabulary (``.json``) or a sentence-piece model (any other file).
+
+    Special tokens are never added, and their strings inside a text are plain text. Sentence-piece
+    models put a space before the text.
+    """
+    return _byte_level(path) if path.endswith(".json") else _sentence_piece(path)
+
+
 def group_labels(first_ends: np.ndarray, second_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number of each token's group, for two token sequences over the same bytes given by their ends.
 
