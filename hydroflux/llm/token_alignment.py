@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -32,8 +33,8 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: Of n links, at most this many token pairs stand in more than n / HEAVY texts.
 HEAVY = 20_000
-#: Text encoded in one go, in characters.
-_BATCH = 2_000_000
+#: Texts are encoded together up to about this many bytes.
+_BATCH = 400_000
 
 ALIGNED = "aligned boolean, n_first bigint, n_second bigint, n_groups bigint, n_links bigint, groups_sha256 string, links array<struct<first:int,second:int,times:int>>"
 
@@ -183,15 +184,7 @@ def align(texts: list[str], first: Tokenizer, second: Tokenizer) -> dict[int, di
 
 def _aligned_columns(texts: list[str], first: Tokenizer, second: Tokenizer) -> list[pa.Array]:
     """The ``ALIGNED`` columns of some texts."""
-    found: dict[int, dict] = {}
-    at = 0
-    while at < len(texts):
-        stop, size = at, 0
-        while stop < len(texts) and (stop == at or size + len(texts[stop]) <= _BATCH):
-            size += len(texts[stop])
-            stop += 1
-        found.update((at + k, row) for k, row in align(texts[at:stop], first, second).items())
-        at = stop
+    found = align(texts, first, second)
     rows = [found.get(k) for k in range(len(texts))]
     links = [r["links"] for r in rows if r]
     flat = [pa.array(np.concatenate([link[c] for link in links]) if links else [], pa.int32()) for c in range(3)]
@@ -218,8 +211,12 @@ def aligned_tokens(docs: DataFrame, first: str, second: str, doc_id: str = "doc_
         models = load_tokenizer(first), load_tokenizer(second)
         names = ["doc_id", "row_id", *(c.split()[0] for c in ALIGNED.split(", "))]
         for batch in batches:
-            columns = _aligned_columns(batch["text"].to_pylist(), *models)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_id"], *columns], names)
+            sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(sizes // _BATCH, prepend=0, append=-1))
+            for start, stop in zip([0, *cuts[:-1].tolist()], cuts.tolist()):
+                part = batch.slice(start, stop - start)
+                columns = _aligned_columns(part["text"].to_pylist(), *models)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["row_id"], *columns], names)
 
     return df.mapInArrow(run, f"doc_id {df.schema['doc_id'].dataType.simpleString()}, row_id bigint, {ALIGNED}")
 
