@@ -17,6 +17,7 @@ from hydroflux.config import FOREST_DEPTH, FOREST_TREES, REPORT_TZ, TARGETS
 from hydroflux.functions.time import annual_sine, day_of_year, hours_later, local_label
 from hydroflux.operators import features as feat
 from hydroflux.operators import models as ml
+from hydroflux.operators import network_models as nm
 from hydroflux.operators import rain as rn
 from hydroflux.operators import rating as rt
 from hydroflux.operators import readings as rd
@@ -461,6 +462,29 @@ def train_change_forecasters(spark: SparkSession, root: str, depth: int = FOREST
     return ml.compare_change_forecasts(rows, os.path.join(model_dir, "_held_out"), depth, trees)
 
 
+def train_network_forecasters(spark: SparkSession, root: str) -> DataFrame:
+    """Train and save a forecaster per network and target, and return how forecasters held back from
+    each network's later hours do on them beside a forecast of no change."""
+    out = run_dir(spark, "network_models")
+    filled = tr.gap_fill(write_table(Inputs(spark, root).features(), os.path.join(out, "features")))
+    rows = write_table(ml.change_rows(tr.training_rows(filled), filled), os.path.join(out, "rows"))
+    folder = os.path.join(out, "models")
+    models = write_table(nm.train_network_models(rows), folder)
+    publish_folder(spark, home_dir(spark, root, "network-forecasters"), folder)
+    targets = F.explode(F.array(*map(F.lit, TARGETS))).alias("target")
+    return nm.held_out_errors(rows, models, filled.select("network_id").distinct().select("network_id", targets))
+
+
+def network_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Current and six-hour forecast values per network and target by the networks' own forecasters,
+    trained first if there are none."""
+    home = home_dir(spark, root, "network-forecasters")
+    if not published_folder(spark, home):
+        train_network_forecasters(spark, root)
+    models = spark.read.parquet(published_folder(spark, home))
+    return nm.network_forecasts(tr.scoring_inputs(Inputs(spark, root).features()), models)
+
+
 def saved_models(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> str | None:
     """Folder of the forecasters that this or an earlier process last saved for ``root``."""
     return published_folder(spark, home_dir(spark, root, f"forecasters-{depth}"))
