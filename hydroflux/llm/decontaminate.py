@@ -19,8 +19,9 @@ COVERAGE = 0.8
 #: Offsets between text and item this close belong to one copy (a value may have more words).
 NEAR = 3
 
-#: A number or a word; punctuation that ends a sentence stays before the word that follows.
-TOKEN = r"(?:[.!?:\n][^\p{L}\p{N}]*)?(?:\p{N}+(?:[.,:/]\p{N}+)*|\p{L}[\p{L}\p{M}]*)"
+#: A number (of up to eight parts, as in a date or a price) or a word, with all marks and spaces before
+#: it. Marks at the end of a text are a token too, so that no place of a text is read again and again.
+TOKEN = r"[^\p{L}\p{N}]*+(?:\p{N}++(?:[.,:/]\p{N}++){0,7}+|\p{L}[\p{L}\p{M}]*+|\z)"
 
 #: Words that are units when they follow a number.
 UNITS = (
@@ -29,6 +30,11 @@ UNITS = (
 ).split()
 
 
+def tokens_of(text: Column) -> Column:
+    """The numbers and words of a text, each with the marks before it."""
+    return F.filter(words_of(text, TOKEN), lambda t: t.rlike(r"[\p{L}\p{N}]"))
+
+
 def _slotted() -> list[Column]:
     """Columns ``value`` (bare lower-case words) and ``slot`` (placeholders of numbers and names) of ``tokens``."""
     tokens = F.col("tokens")
@@ -76,9 +82,9 @@ def benchmark_windows(items: DataFrame, item_id: str = "item_id", text: str = "t
     """The items' windows with two literal words at least, in both forms, and how many each item has.
 
     Items without such a window, such as plain sums and lists of names, have all their windows in
-    the ``close`` form. Items of fewer than five words have no window and are never found.
+    the ``close`` form. Items of fewer than five words have no window; see ``short_items``.
     """
-    df = _windows(items.select(F.col(item_id).alias("item_id"), words_of(text_of(text), TOKEN).alias("tokens")), "item_id")
+    df = _windows(items.select(F.col(item_id).alias("item_id"), tokens_of(text_of(text)).alias("tokens")), "item_id")
 
     def slot(value: str, offset: int) -> Column:
         return F.when(F.get("kind", F.col("at") + offset).startswith("<"), F.col(value))
@@ -94,15 +100,39 @@ def benchmark_windows(items: DataFrame, item_id: str = "item_id", text: str = "t
     return df.select("item_id", "item_at", "item_first", "item_last", "size", _either_form())
 
 
+def short_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Items of one to four words whose words stand in a document one after another, as ``leaked_items`` rows."""
+    known = items.select("item_id", tokens_of(text_of("text")).alias("tokens")).where((F.size("tokens") > 0) & (F.size("tokens") < WINDOW))
+    known = known.select("item_id", _slotted()[0])
+    lengths = sorted(r[0] for r in known.select(F.size("value")).distinct().collect())
+    known = known.select("item_id", F.xxhash64("value").alias("window")).distinct()
+    df = docs.select(F.col(doc_id).alias("doc_id"), text_key(text_of(text)).alias("text_key"), tokens_of(text_of(text)).alias("tokens"))
+    df = df.select("doc_id", "text_key", _slotted()[0]).select("doc_id", "text_key", F.posexplode("value").alias("at", "word"), "value")
+    starts = F.array(*(F.when(F.col("at") + n <= F.size("value"), F.xxhash64(F.slice("value", F.col("at") + 1, n))) for n in lengths))
+    hits = df.select("doc_id", "text_key", "at", F.explode(starts.cast("array<bigint>")).alias("window")).join(known, "window")
+    first = hits.groupBy("doc_id", "text_key", "item_id").agg(F.min("at").cast("long").alias("first_word"))
+    return first.select("*", F.lit(1.0).alias("coverage"), F.lit(False).alias("changed"))
+
+
 def leaked_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document and benchmark item found in it.
+    """One row per document and benchmark item found in it, items of a few words included.
+
+    Columns as in ``leaked_questions``.
+    """
+    found = leaked_questions(docs, items, doc_id, text)
+    few = items.where((F.size(tokens_of(text_of("text"))) > 0) & (F.size(tokens_of(text_of("text"))) < WINDOW))
+    return found if few.isEmpty() else found.union(short_items(docs, items, doc_id, text))
+
+
+def leaked_questions(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document and benchmark item of five words or more found in it.
 
     Columns: ``doc_id``, ``text_key`` (hash of the text, for rows that share an id), ``item_id``,
     ``first_word``, ``coverage`` (share of the item's windows) and ``changed`` (whether slot
     values differ from the item's). Null and empty texts have no leaks; repeated rows give one.
     """
     known = small_or_plain(benchmark_windows(items), 1_000_000)
-    df = docs.select(F.col(doc_id).alias("doc_id"), text_key(text_of(text)).alias("text_key"), words_of(text_of(text), TOKEN).alias("tokens"))
+    df = docs.select(F.col(doc_id).alias("doc_id"), text_key(text_of(text)).alias("text_key"), tokens_of(text_of(text)).alias("tokens"))
     hits = _windows(df, "doc_id", "text_key").select("doc_id", "text_key", "at", "first", "last", _either_form()).join(known, "window")
     copy = ["doc_id", "text_key", "item_id", "size"]
     slots = F.filter(
@@ -130,8 +160,11 @@ def leaked_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents without a benchmark item in them, with their columns unchanged."""
-    leaks = leaked_items(docs, items).select(F.col("doc_id").alias("leaked_id"), F.col("text_key").alias("leaked_key")).distinct()
+    """The documents without a benchmark item in them, with their columns unchanged.
+
+    Items of fewer than five words don't count: they also stand in texts that never saw the benchmark.
+    """
+    leaks = leaked_questions(docs, items).select(F.col("doc_id").alias("leaked_id"), F.col("text_key").alias("leaked_key")).distinct()
     df = packed(docs, own_id=docs["doc_id"], own_key=text_key(text_of(docs["text"])))
     same = F.col("own_id").eqNullSafe(F.col("leaked_id")) & (F.col("own_key") == F.col("leaked_key"))
     return unpacked(df.join(leaks, same, "left_anti"))

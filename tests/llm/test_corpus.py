@@ -101,6 +101,9 @@ def test_changed_benchmark_questions_are_found(spark, none):
     docs = spark.createDataFrame([(1, same, "x"), (2, other, "x"), (2, other, "x"), (3, unlike, "x"), (4, None, "x"), (None, "", "x")], "doc_id bigint, text string, item_id string")
     got = {(r.doc_id, r.item_id, r.changed) for r in decontaminate.leaked_items(docs, items).collect()}
     assert got == {(1, 1, False), (2, 1, True)}
+    short = spark.createDataFrame([(4, "Next STOP?"), (5, "wagons"), (6, "people wagons"), (7, "?")], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id, r.first_word) for r in decontaminate.leaked_items(docs, items.union(short)).collect()}
+    assert {g[:2] for g in got} == {(1, 1), (2, 1), (1, 4), (2, 4), (3, 4), (3, 5)} and (3, 5, 6) in got
     clean = decontaminate.clean_documents(docs, items)
     assert clean.columns == docs.columns and sorted((r.doc_id or 0) for r in clean.collect()) == [0, 3, 4]
     assert decontaminate.leaked_items(none, items).count() == 0
@@ -115,6 +118,14 @@ def test_benchmark_questions_are_found_in_any_capitals(spark):
     assert {(r.doc_id, r.coverage >= 0.9, r.changed) for r in got} == {(0, True, False), (1, True, False), (2, True, False), (3, True, True), (4, True, True)}
 
 
+def test_benchmark_questions_beside_very_long_lists(spark):
+    item = "The boat carried 40 people from the old bridge to the lake."
+    texts = [",".join(map(str, range(60_000))), "." * 100_000, " . " * 50_000 + item, "9/" * 50_000 + " " + item + "!" * 50_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = decontaminate.leaked_items(docs, spark.createDataFrame([(1, item)], "item_id int, text string")).collect()
+    assert {(r.doc_id, r.changed) for r in got} == {(2, False), (3, False)}
+
+
 def test_benchmark_sums_and_lists_of_names_are_found(spark):
     items = [(1, "12 + 30 + 5 + 8 + 41 + 7 = ?"), (2, "Anna Berg, Carl Dahl, Eva Falk, Gus Holm"), (3, "Add 3 km, 4 km, 9 km")]
     texts = ["We add 12 + 30 + 5 + 8 + 41 + 7 now", "We add 13 + 31 + 6 + 9 + 42 + 8 now", "With ANNA BERG, CARL DAHL, EVA FALK, GUS HOLM", "With Ida Lund, Jon Moe, Kim Ness, Liv Odd", "Please add 3 km, 4 km, 9 km"]
