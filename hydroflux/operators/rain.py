@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydroflux.config import RAIN_SLOTS
-from hydroflux.functions.time import ntz_hour, utc_clock, wall_clock_to_utc
+from hydroflux.functions.time import ntz_hour, parse_wall_clock, utc_clock, wall_clock_to_utc
 from hydroflux.sources.payloads import FORECAST_BODY, RAIN_BODY, decode_rain_forecast, parse_json
 
 
@@ -95,10 +95,10 @@ def decode_rain_utc(payloads: DataFrame, networks: DataFrame, rain_sites: DataFr
         F.col("h.precipitation").alias("p"),
     ).select(
         "fetch_id", "location_id", "fetched_at",
-        F.to_timestamp_ntz(F.col("z.label")).alias("ts_local"),
+        parse_wall_clock(F.col("z.label")).alias("ts_local"),
         F.col("z.earlier").alias("earlier"),
         F.get(F.col("p"), F.col("pos")).alias("precip"),
-    ).join(zones, "location_id")
+    ).where(F.col("ts_local").isNotNull()).join(zones, "location_id")
     first = wall_clock_to_utc(F.col("ts_local"), F.col("time_zone"))
     one_hour_on = first + F.expr("INTERVAL 1 HOUR")
     # A label is ambiguous when the hour after its first reading shows the same label.

@@ -123,15 +123,15 @@ def decode_hourly_rain(payloads: DataFrame) -> DataFrame:
 
 
 def iso_duration_hours(text):
-    """Whole hours of an ISO-8601 duration such as ``PT6H`` or ``P1DT12H``."""
+    """Whole hours of an ISO-8601 duration such as ``PT6H`` or ``P1DT12H``; null beyond an int."""
     days = F.regexp_extract(text, r"P(\d+)D", 1)
     hours = F.regexp_extract(text, r"T(\d+)H", 1)
-    return (_whole(days) * 24 + _whole(hours)).cast("int")
+    return F.try_add(F.try_multiply(_whole(days), F.lit(24)), _whole(hours)).try_cast("int")
 
 
 def _whole(digits):
-    """Digit text to an int, 0 when empty."""
-    return F.coalesce(F.when(digits != "", digits.cast("int")), F.lit(0))
+    """Digit text to a whole number, 0 when empty and null when too long."""
+    return F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("bigint"))
 
 
 def decode_rain_forecast(payloads: DataFrame) -> DataFrame:

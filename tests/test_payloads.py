@@ -67,6 +67,21 @@ def test_hourly_rain_payloads_and_dst(spark):
                    dt.datetime(2025, 11, 2, 7): 2.0, dt.datetime(2025, 11, 2, 9): 0.25}
 
 
+def test_bad_entries_cost_only_themselves(spark):
+    # Made-up downloads, each with one malformed entry between good ones.
+    times = ["2025-11-10T00:00", "10 Nov 25", "2025-11-10T02:00"]
+    rain = [(1, "P1", dt.datetime(2025, 11, 11), json.dumps({"hourly": {"time": times, "precipitation": [1.0, 2.0, 3.0]}}))]
+    payloads = spark.createDataFrame(rain, "fetch_id bigint, location_id string, fetched_at timestamp, body string")
+    sites = spark.createDataFrame([("P1", 7, 1)], "location_id string, network_id bigint, slot int")
+    nets = spark.createDataFrame([(7, "UTC")], "network_id bigint, time_zone string")
+    assert {r["ts"].hour: r["precip"] for r in rain_utc_alignment(payloads, nets, sites).collect()} == {0: 1.0, 2: 3.0}
+    spans = ["PT6H", "PT99999999999999999999H", "P999999999999999999DT1H", "P2000000000D", "six hours"]
+    values = [{"validTime": f"2025-11-10T13:00:00+00:00/{s}", "value": 1.0} for s in spans]
+    body = json.dumps({"properties": {"quantitativePrecipitation": {"values": values}}})
+    df = spark.createDataFrame([(1, 7, dt.datetime(2025, 11, 10, 12), body)], "fetch_id bigint, network_id bigint, issued_at timestamp, body string")
+    assert [r["duration_hours"] for r in decode_rain_forecast(df).orderBy("pos").collect()] == [6, None, None, None, 0]
+
+
 def test_rain_forecast(spark):
     body = json.dumps({"properties": {"quantitativePrecipitation": {"values": [
         {"validTime": "2025-11-10T13:00:00+00:00/PT6H", "value": 21.46},
