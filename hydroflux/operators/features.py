@@ -8,12 +8,13 @@ Spark evaluates them in one shuffle and one sort.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hydroflux.config import DEFAULT_CREST_FT, LAG_ROWS, RAIN_COLUMNS, RAIN_SLOTS, SATURATION_ROWS, SERIES
 from hydroflux.functions.rating import rated_flow
 from hydroflux.functions.time import annual_sine, day_of_year
+from hydroflux.operators.long_series import grid_place, over_rows
 from hydroflux.operators.rain import rain_by_slot
 from hydroflux.operators.timeseries import densify, hourly_wide
 
@@ -92,16 +93,19 @@ def observed_rain_on_utc(aligned_rows: DataFrame) -> DataFrame:
 def feature_grid(gauges: DataFrame, forecast: DataFrame, rain_wide: DataFrame, profile: DataFrame) -> DataFrame:
     """All feature columns on every grid hour, before any row is dropped."""
     base = with_rain(gauges, forecast, rain_wide).join(profile, "network_id", "left")
-    w = by_network()
-    saturation = w.rowsBetween(-(SATURATION_ROWS - 1), Window.currentRow)
     doy = day_of_year(F.col("ts"))
-    out = base.select(
-        "network_id", "ts", *SERIES, *RAIN_COLUMNS,
-        doy.alias("day_of_year"), annual_sine(doy).alias("seasonal_cycle"),
-        *[F.sum(c).over(saturation).alias(f"{c}_saturation") for c in RAIN_COLUMNS],
-        *[F.lag(c, n).over(w).alias(f"{c}_{n}h_ago") for c in LAGGED for n in LAG_ROWS],
-        F.coalesce(F.col("headwater_height") - F.lag("headwater_height", 1).over(w), F.lit(0.0)).alias(
-            "headwater_trend"),
+
+    def row_features(w: WindowSpec) -> list[Column]:
+        saturation = w.rowsBetween(-(SATURATION_ROWS - 1), Window.currentRow)
+        return [
+            *[F.sum(c).over(saturation).alias(f"{c}_saturation") for c in RAIN_COLUMNS],
+            *[F.lag(c, n).over(w).alias(f"{c}_{n}h_ago") for c in LAGGED for n in LAG_ROWS],
+            F.coalesce(F.col("headwater_height") - F.lag("headwater_height", 1).over(w), F.lit(0.0)).alias(
+                "headwater_trend"),
+        ]
+
+    out = over_rows(base, row_features, before=SATURATION_ROWS - 1, place=grid_place()).select(
+        "*", doy.alias("day_of_year"), annual_sine(doy).alias("seasonal_cycle"),
         lake_headroom(F.col("lake_height")).alias("lake_headroom"),
         flow_estimate(F.col("rated_height")).alias("rated_flow_est"),
     )

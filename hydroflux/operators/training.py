@@ -1,16 +1,16 @@
 """From the feature table to training and scoring rows.
 
 Gap filling, labels and the latest row are per-network operations over the hourly
-feature table. Filling backward reverses the sort instead of using an unbounded-following
-frame, so each fill stays one linear pass.
+feature table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydroflux.config import HORIZON_ROWS, MIN_TRAINING_ROWS, MODEL_INPUTS, TARGETS
+from hydroflux.operators.long_series import filled, over_rows
 
 
 def value_columns(df: DataFrame) -> list[str]:
@@ -21,16 +21,7 @@ def value_columns(df: DataFrame) -> list[str]:
 def gap_fill(features: DataFrame) -> DataFrame:
     """Per network: carry each value forward without limit, then fill leading gaps from
     the first later value. A column missing throughout a network stays missing."""
-    forward = Window.partitionBy("network_id").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    backward = Window.partitionBy("network_id").orderBy(F.col("ts").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    cols = value_columns(features)
-    filled = features.select(
-        "network_id", "ts",
-        *[F.last(c, ignorenulls=True).over(forward).alias(f"_f_{c}") for c in cols],
-        *[F.last(c, ignorenulls=True).over(backward).alias(f"_b_{c}") for c in cols],
-    )
-    return filled.select("network_id", "ts", *[F.coalesce(f"_f_{c}", f"_b_{c}").alias(c) for c in cols])
+    return filled(features, value_columns(features))
 
 
 def label_name(target: str) -> str:
@@ -39,8 +30,7 @@ def label_name(target: str) -> str:
 
 def with_horizon_labels(filled: DataFrame, targets: tuple[str, ...] = TARGETS) -> DataFrame:
     """Filled rows plus each target's value ``HORIZON_ROWS`` rows later in its network."""
-    w = Window.partitionBy("network_id").orderBy("ts")
-    return filled.select("*", *[F.lead(t, HORIZON_ROWS).over(w).alias(label_name(t)) for t in targets])
+    return over_rows(filled, lambda w: [F.lead(t, HORIZON_ROWS).over(w).alias(label_name(t)) for t in targets], after=HORIZON_ROWS)
 
 
 def horizon_labels(filled: DataFrame, targets: tuple[str, ...] = TARGETS) -> DataFrame:
