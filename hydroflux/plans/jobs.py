@@ -8,6 +8,7 @@ work folder (``spark.checkpoint.dir``) and return the written table.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from hydroflux.operators import training as tr
 from hydroflux.plans.inputs import Inputs
 from hydroflux.session import home_dir, run_dir
 from hydroflux.sources import payloads as pl
-from hydroflux.sources.day_table import DayTable
+from hydroflux.sources.day_table import DayTable, on_days
 from hydroflux.sources.files import (publish_folder, published_folder, read_series_csv, write_documents, write_series_csv,
                                      write_table)
 
@@ -337,6 +338,31 @@ def build_features(spark: SparkSession, root: str, ratings: DataFrame | None = N
     return store.read().drop("day")
 
 
+def shared_feature_store(spark: SparkSession, root: str, writers: int = 2, ranges: int = 2) -> DataFrame:
+    """Store the feature table by several writers at once, each with networks of its own and one commit
+    per time range; then merge its files, drop outdated versions and return the table."""
+    out = run_dir(spark, "shared_features")
+    features = write_table(Inputs(spark, root).features().withColumn("day", F.to_date("ts")), os.path.join(out, "rows"))
+    days = sorted(r["day"] for r in features.select("day").distinct().collect())
+    table = DayTable(spark, os.path.join(out, "table"))
+
+    def store(writer: int) -> None:
+        own = F.pmod(F.hash("network_id"), F.lit(writers)) == writer
+        for k in range(ranges):
+            part = days[k * len(days) // ranges : (k + 1) * len(days) // ranges]
+            if part:
+                fresh = features.where(own & on_days(part))
+                table.update(lambda rows: fresh if rows is None else rows.where(~own).unionByName(fresh), part)
+
+    with ThreadPoolExecutor(writers) as pool:
+        list(pool.map(store, range(writers)))
+    if not days:
+        table.replace(features)
+    table.compact()
+    table.expire(age=0)
+    return table.read().drop("day")
+
+
 def build_features_utc_rain(spark: SparkSession, root: str) -> DataFrame:
     """Feature table with observed rain on true UTC hours, written out."""
     features = Inputs(spark, root).features(utc_rain=True)

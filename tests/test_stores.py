@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
+from hydroflux.plans.inputs import Inputs
+from hydroflux.plans.jobs import shared_feature_store
 from hydroflux.session import shared_dir
-from hydroflux.sources.day_table import DayTable
+from hydroflux.sources.day_table import DayTable, OutdatedVersion
 from hydroflux.sources.files import publish_folder, published_folder
 from hydroflux.sources.tables import SCHEMAS
 from hydroflux.streaming.jobs import FeatureRefreshJob, GaugeMeansJob
@@ -80,10 +84,11 @@ def test_a_day_table_write_takes_effect_with_its_log_entry(spark, monkeypatch):
     assert table.read() is None
     table.replace(rows((1, first), (2, second)), batch_id=0)
     opened = table.read()
-    with monkeypatch.context() as stop:  # the stop: new files are complete, the log is not
-        stop.setattr(spark, "createDataFrame", lambda *_: 1 / 0)
+    changed = rows((3, first))
+    with monkeypatch.context() as stop:  # the stop: new files are complete, the commit is not
+        stop.setattr(DayTable, "_publish", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
-            table.replace(rows((3, first)), [first], batch_id=1)
+            table.replace(changed, [first], batch_id=1)
     assert content(table.read()) == [(1, first), (2, second)] and not table.has_batch(1)
     table.replace(rows((3, first)), [first, second], batch_id=1)
     assert content(table.read()) == [(3, first)] and table.has_batch(1)
@@ -94,6 +99,55 @@ def test_a_day_table_write_takes_effect_with_its_log_entry(spark, monkeypatch):
     assert table.read().columns == ["n", "day"] and table.read().isEmpty()
 
 
+def test_of_two_racing_writers_one_tries_again(spark):
+    table = DayTable(spark, os.path.join(shared_dir(spark), "days-" + uuid.uuid4().hex[:8]))
+    day = dt.date(2026, 1, 1)
+    table.replace(spark.createDataFrame([(0, day)], "n int, day date"))
+    together = threading.Barrier(4)
+
+    def write(n):
+        calls = []
+
+        def change(current):
+            if not calls:
+                together.wait(60)  # all writers have read the same version
+            calls.append(n)
+            return current.union(spark.createDataFrame([(n, day)], "n int, day date"))
+
+        return table.update(change, [day])
+
+    with ThreadPoolExecutor(4) as pool:
+        retries = list(pool.map(write, range(1, 5)))
+    assert sorted(r["n"] for r in table.read().collect()) == [0, 1, 2, 3, 4]
+    assert retries.count(0) == 1 and table.commits() == [0, 1, 2, 3, 4]
+    stale = table.commit(2)
+    with pytest.raises(OutdatedVersion):
+        table.replace(table.read(), base=stale)
+
+
+def test_merging_and_expiry_keep_the_rows(spark):
+    path = os.path.join(shared_dir(spark), "days-" + uuid.uuid4().hex[:8])
+    table = DayTable(spark, path)
+    days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
+    for n, day in enumerate(days * 2):
+        table.replace(spark.createDataFrame([(n, day)], "n int, day date"), [day], batch_id=n)
+    table.compact()
+    assert table.expire(age=3600) == [] and len(table.commits()) == 7
+    other = os.path.join(path, "version=v0-of-another-process")
+    os.makedirs(other)
+    assert table.expire(age=0) == [other] and table.commits() == [6]
+    assert len([f for f in os.listdir(path) if f.startswith("version=")]) == 2
+    assert sorted(r["n"] for r in table.read().collect()) == [3, 4, 5]
+    assert table.has_batch(5) and not table.has_batch(6)
+
+
+def test_writers_of_a_shared_store_lose_no_row(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    want = sorted(map(str, Inputs(spark, root).features().collect()))
+    for writers, ranges in ((3, 2), (1, 1)):
+        assert sorted(map(str, shared_feature_store(spark, root, writers, ranges).collect())) == want
+
+
 def test_a_late_hour_has_a_range_of_its_own(spark):
     job = FeatureRefreshJob.__new__(FeatureRefreshJob)
     job.features = DayTable(spark, os.path.join(shared_dir(spark), "days-" + uuid.uuid4().hex[:8]))
