@@ -10,6 +10,8 @@ Spark's ``regr_slope`` / ``regr_intercept`` aggregates, which combine map-side.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,6 +90,62 @@ def median_breakpoint(pairs: DataFrame, keys: tuple[str, ...] = ("site_id",)) ->
     return mids.select(*keys, ((F.col("lo") + F.col("hi")) / 2).alias("breakpoint"), F.col("pairs").cast("bigint"))
 
 
+def split_shares(pairs: DataFrame, keys: tuple[str, ...] = ("site_id",)) -> DataFrame:
+    """For every stage of a site: how much of ln(flow) two power laws leave unexplained if split there.
+
+    A split has the pairs up to the stage on its low side. Pairs are first reduced to regression moments
+    per distinct stage; running sums of these from both ends give the squared residuals of both fits at
+    every split in one pass. ``share`` is null where a side has fewer than two distinct stages, and 0
+    where a site's flows are all the same. Columns: <keys>, stage, share.
+    """
+    site = Window.partitionBy(*keys)
+    x, y = F.ln("stage"), F.ln("flow")
+    # Sums around the site's means keep their digits.
+    centres = pairs.groupBy(*keys).agg(F.avg(x).alias("x0"), F.avg(y).alias("y0"), (F.min("flow") == F.max("flow")).alias("flat"))
+    near = F.col("y") - F.col("y0")
+    stages = pairs.select(*keys, "stage", y.alias("y")).join(centres, list(keys)).groupBy(*keys, "stage", "flat", "x0").agg(
+        F.count("*").alias("n"), F.sum(near).alias("sy"), F.sum(near * near).alias("syy"))
+    u = F.ln("stage") - F.col("x0")
+    stages = stages.select(
+        *keys, "stage", "flat", F.lit(1).alias("k"), "n", (F.col("n") * u).alias("sx"), (F.col("n") * u * u).alias("sxx"),
+        "sy", (u * F.col("sy")).alias("sxy"), "syy")
+    sums = ("k", "n", "sx", "sxx", "sy", "sxy", "syy")
+    low = site.orderBy("stage").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    high = site.orderBy(F.col("stage").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    running = stages.select(
+        *keys, "stage", "flat", *[F.sum(c).over(low).alias(f"low_{c}") for c in sums], *[F.sum(c).over(high).alias(f"high_{c}") for c in sums])
+
+    def residual(side: str):
+        n, sx, sxx, sy, sxy, syy = (F.col(f"{side}_{c}") for c in sums[1:])
+        along, across = sxx - sx * sx / n, sxy - sx * sy / n
+        return F.greatest(syy - sy * sy / n - F.try_divide(across * across, along), F.lit(0.0))
+
+    total = F.max(F.col("low_syy") + F.coalesce("high_syy", F.lit(0.0))).over(site)
+    allowed = (F.col("low_k") >= 2) & (F.col("high_k") >= 2)
+    share = F.when(F.col("flat"), 0.0).otherwise((residual("low") + residual("high")) / total)
+    return running.select(*keys, "stage", F.when(allowed, share).alias("share"))
+
+
+def calibrate_best(pairs: DataFrame, keys: tuple[str, ...] = ("site_id",)) -> DataFrame:
+    """Two-branch rating per site, split at the stage that leaves least of ln(flow) unexplained.
+
+    Of equally good stages (within 1e-9) the smallest counts. Sites without an allowed split have null
+    parameters. ``median_unexplained`` is the share left by a split at the median stage. Columns: <keys>,
+    the parameters, pairs, unexplained, median_unexplained.
+    """
+    splits = split_shares(pairs, keys).withColumn("least", F.min("share").over(Window.partitionBy(*keys)))
+    good = F.when(F.col("share") <= F.col("least") + 1e-9, F.col("stage"))
+    medians = median_breakpoint(pairs, keys).withColumnRenamed("breakpoint", "median")
+    below = F.when(F.col("stage") <= F.col("median"), F.col("stage"))
+    best = splits.join(medians, list(keys)).groupBy(*keys, "pairs").agg(
+        F.min(good).alias("breakpoint"), F.min_by("share", good).alias("unexplained"),
+        F.max_by("share", below).alias("median_unexplained"))
+    fits = fit_power_law(assign_segment(pairs, best.where("breakpoint is not null"), keys), keys)
+    branches = fits.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("segment") == side, F.col(c))).alias(f"{side}_{c}") for side in ("low", "high") for c in ("a", "b")])
+    return best.join(branches, list(keys), "left").select(*keys, *PARAMS, "pairs", "unexplained", "median_unexplained")
+
+
 def assign_segment(pairs: DataFrame, breakpoints: DataFrame, keys: tuple[str, ...] = ("site_id",)) -> DataFrame:
     """Each pair marked 'low' (stage at or below its site's breakpoint) or 'high'."""
     joined = pairs.join(breakpoints.select(*keys, "breakpoint"), list(keys))
@@ -266,6 +324,37 @@ def reading_pairs(labelled: DataFrame) -> DataFrame:
     return pairs.where((F.col("stage") > 0) & (F.col("flow") > 0)).withColumnRenamed("instant", "ts")
 
 
+def nearest_pairs(labelled: DataFrame, tolerance: timedelta = timedelta(minutes=15)) -> DataFrame:
+    """Each positive flow with the positive stage of its site measured nearest in time.
+
+    Only stages at most ``tolerance`` away count; of two equally near the earlier one does. Sites are cut
+    into days, and a stage also joins the neighbouring day if flows there can reach it, so that the
+    search within a day is complete and no task holds a site's whole history. Columns: network_id, site_id,
+    ts, flow, stage_ts, stage, gap_seconds.
+    """
+    reach = tolerance // timedelta(microseconds=1)
+    width = max(86_400_000_000, reach)
+    rows = labelled.where(F.col("value") > 0).select(
+        "network_id", "site_id", F.unix_micros("instant").alias("t"), "value", F.col("series").endswith("_height").alias("is_stage"))
+    spread = F.when(F.col("is_stage"), F.lit(reach)).otherwise(0)
+    days = F.sequence(F.floor((F.col("t") - spread) / width), F.floor((F.col("t") + spread) / width))
+    rows = rows.withColumn("day", F.explode(days))
+    stage = F.when(F.col("is_stage"), F.struct("t", "value"))
+    day = Window.partitionBy("network_id", "site_id", "day")
+    # Ranges take in all rows of the same instant.
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    near = rows.select(
+        "network_id", "site_id", "t", "value", "is_stage",
+        F.max(stage).over(day.orderBy("t").rangeBetween(*so_far)).alias("before"),
+        F.min(stage).over(day.orderBy(F.col("t").desc()).rangeBetween(*so_far)).alias("after")).where(~F.col("is_stage"))
+    later = F.coalesce(F.col("after.t") - F.col("t") < F.col("t") - F.col("before.t"), F.col("before").isNull())
+    found = near.withColumn("s", F.when(later, F.col("after")).otherwise(F.col("before")))
+    gap = F.col("s.t") - F.col("t")
+    return found.where(F.abs(gap) <= reach).select(
+        "network_id", "site_id", utc_clock(F.timestamp_micros("t")).alias("ts"), F.col("value").alias("flow"),
+        utc_clock(F.timestamp_micros("s.t")).alias("stage_ts"), F.col("s.value").alias("stage"), (gap / 1e6).alias("gap_seconds"))
+
+
 def calibrate_from_readings(labelled: DataFrame) -> DataFrame:
     """Two-branch rating for every catalogued site reporting both stage and flow."""
     return calibrate(reading_pairs(labelled), keys=("network_id", "site_id"))

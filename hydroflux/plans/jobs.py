@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -227,6 +227,15 @@ def calibrate_rating(spark: SparkSession, root: str) -> DataFrame:
     return calibration
 
 
+def calibrate_best_breakpoint(spark: SparkSession, root: str) -> DataFrame:
+    """Calibrate ratings with the breakpoint that suits each site's pairs best; write one parameter
+    document per site; return the calibration beside the median breakpoint's fit."""
+    out = run_dir(spark, "best_calibration")
+    calibration = write_table(rt.calibrate_best(materialised_pairs(spark, root)), os.path.join(out, "calibration"))
+    write_documents(rt.rating_documents(calibration), os.path.join(out, "documents"), "site_id")
+    return calibration
+
+
 def rating_curve_samples(spark: SparkSession, root: str, points: int = 200) -> DataFrame:
     """Both fitted branches sampled over each site's stage range."""
     pairs = materialised_pairs(spark, root)
@@ -262,6 +271,11 @@ def calibrate_from_readings(spark: SparkSession, root: str) -> DataFrame:
     return rt.calibrate(pairs, keys=("network_id", "site_id"))
 
 
+def pair_nearest_readings(spark: SparkSession, root: str, minutes: float = 15) -> DataFrame:
+    """Each flow reading with the stage of its site measured nearest in time, at most ``minutes`` away."""
+    return rt.nearest_pairs(Inputs(spark, root).labelled, timedelta(minutes=minutes))
+
+
 def rating_shift_history(spark: SparkSession, root: str) -> DataFrame:
     """Rating fitted from each download alone and its shift since the site's previous download."""
     payloads = Inputs(spark, root).gauge_payloads
