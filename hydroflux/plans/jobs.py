@@ -10,13 +10,16 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroflux.config import FOREST_DEPTH, FOREST_TREES, REPORT_TZ, TARGETS
+from hydroflux.config import FOREST_DEPTH, FOREST_TREES, MIN_TRAINING_ROWS, REPORT_TZ, TARGETS
+from hydroflux.functions.numeric import round_half_away
 from hydroflux.functions.time import annual_sine, day_of_year, hours_later, local_label
 from hydroflux.operators import features as feat
+from hydroflux.operators import forecast_ranges as fr
 from hydroflux.operators import models as ml
 from hydroflux.operators import network_models as nm
 from hydroflux.operators import rain as rn
@@ -571,6 +574,38 @@ def forecast_now(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def forecast_ranges(spark: SparkSession, root: str, depth: int = FOREST_DEPTH, trees: int = FOREST_TREES) -> DataFrame:
+    """Each forecast with the range that should hold the true value four times out of five, and the share
+    of held-out labels that ranges made from earlier rows hold."""
+    forecasts = forecast_now(spark, root)
+    out = run_dir(spark, "forecast_ranges")
+    features = write_table(Inputs(spark, root).features(), os.path.join(out, "features"))
+    filled = tr.gap_fill(features)
+    rows = write_table(ml.change_rows(tr.training_rows(filled), filled), os.path.join(out, "rows"), ["target"])
+    inputs = tr.scoring_inputs(features).checkpoint()
+    is_fit, is_test = F.col("part") == "fit", F.col("part") == "test"
+    counts = {r["target"]: r for r in rows.groupBy("target").agg(
+        F.count_if(is_fit).alias("fit"), F.count_if(is_test).alias("test")).collect()}
+    fitted = [t for t, r in counts.items() if r["fit"] >= MIN_TRAINING_ROWS and r["test"]]
+    held_back = ml.train_models(rows.where(is_fit), fitted, os.path.join(out, "held_back"), depth, trees)
+    parts = []
+    for target, model in ml.load_models(saved_models(spark, root), TARGETS).items():
+        own = rows.where(F.col("target") == target)
+        share = fr.coverage(held_back[target], own.where(is_fit), own.where(is_test)) if target in held_back else None
+        parts.append(fr.ranges(model, fr.leaf_labels(model, own), inputs).select(
+            "network_id", F.lit(target).alias("target"), round_half_away(F.col("low"), 2).alias("low_value"),
+            round_half_away(F.col("high"), 2).alias("high_value"),
+            F.lit(counts[target]["test"] if target in counts else 0).cast("bigint").alias("test_rows"),
+            F.lit(share).cast("double").alias("coverage")))
+    if not parts:
+        return forecasts.select("network_id", "target", "valid_at", "projected_value", *[
+            F.lit(None).cast(kind).alias(c) for c, kind in (
+                ("low_value", "double"), ("high_value", "double"), ("test_rows", "bigint"), ("coverage", "double"))])
+    return forecasts.select("network_id", "target", "valid_at", "projected_value").join(
+        reduce(DataFrame.unionByName, parts), ["network_id", "target"]).select(
+        "network_id", "target", "valid_at", "projected_value", "low_value", "high_value", "test_rows", "coverage")
+
+
 def forecast_documents(spark: SparkSession, root: str) -> DataFrame:
     """One nested forecast document per network."""
     return rp.forecast_documents(forecast_now(spark, root))
