@@ -90,6 +90,31 @@ def median_breakpoint(pairs: DataFrame, keys: tuple[str, ...] = ("site_id",)) ->
     return mids.select(*keys, ((F.col("lo") + F.col("hi")) / 2).alias("breakpoint"), F.col("pairs").cast("bigint"))
 
 
+def selected_median(pairs: DataFrame, keys: tuple[str, ...] = ("site_id",), bins: int = 4096) -> DataFrame:
+    """:func:`median_breakpoint` for sites with millions of distinct stages.
+
+    Each round counts a site's stages in ``bins`` equal bins, a mergeable aggregate, and goes on within
+    the bin that holds the middle rank. No task ever orders a site's stages. A few rounds end at the exact
+    value; each reads ``pairs`` again, so pass a written table.
+    """
+    counts = pairs.groupBy(*keys).agg(F.count("*").alias("pairs"), F.min("stage").alias("lo"), F.max("stage").alias("hi"))
+    middle = F.array(F.floor((F.col("pairs") + 1) / 2), F.floor(F.col("pairs") / 2) + 1)
+    asked = counts.select(*keys, "pairs", "lo", "hi", F.explode(middle).alias("rank")).distinct().withColumn("asked", F.col("rank")).checkpoint()
+    each = [*keys, "asked"]
+    while not asked.where("lo < hi").isEmpty():
+        # Halving first keeps the width finite for any two numbers.
+        place = F.floor((F.col("stage") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2) * bins)
+        inside = pairs.select(*keys, "stage").join(asked.where("lo < hi"), list(keys)).where(F.col("stage").between(F.col("lo"), F.col("hi")))
+        found = inside.groupBy(*each, "pairs", "rank", place.alias("bin")).agg(
+            F.count("*").alias("n"), F.min("stage").alias("lo"), F.max("stage").alias("hi"))
+        upto = F.sum("n").over(Window.partitionBy(*each).orderBy("bin"))
+        found = found.withColumn("before", upto - F.col("n")).where((F.col("before") < F.col("rank")) & (F.col("rank") <= F.col("before") + F.col("n")))
+        narrowed = found.select(*keys, "pairs", "lo", "hi", (F.col("rank") - F.col("before")).alias("rank"), "asked")
+        asked = asked.where("lo = hi").unionByName(narrowed).checkpoint()
+    return asked.groupBy(*keys).agg(
+        ((F.min("lo") + F.max("lo")) / 2).alias("breakpoint"), F.max("pairs").alias("pairs"))
+
+
 def split_shares(pairs: DataFrame, keys: tuple[str, ...] = ("site_id",)) -> DataFrame:
     """For every stage of a site: how much of ln(flow) two power laws leave unexplained if split there.
 

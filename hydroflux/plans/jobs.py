@@ -309,6 +309,12 @@ def published_ratings(spark: SparkSession, root: str) -> DataFrame | None:
     return folder and spark.read.parquet(folder)
 
 
+def exact_reading_breakpoint(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median pair stage per site from landed readings, found without ordering any site's stages."""
+    pairs = rt.reading_pairs(Inputs(spark, root).labelled).select("site_id", "stage")
+    return rt.selected_median(write_table(pairs, os.path.join(run_dir(spark, "reading_pairs"), "table")))
+
+
 def approx_breakpoint(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median pair stage per site from landed readings."""
     return rt.approx_breakpoint(rt.reading_pairs(Inputs(spark, root).labelled))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
+import statistics
 
 import pytest
 
-from hydroflux.operators.rating import calibrate_best, nearest_pairs
+from hydroflux.operators.rating import calibrate_best, median_breakpoint, nearest_pairs, selected_median
 
 PAIRS = "site_id string, stage double, flow double"
 
@@ -26,6 +28,18 @@ def test_the_planted_breakpoint_is_found(spark):
     assert calibrate_best(spark.createDataFrame([], PAIRS)).count() == 0
 
 
+@pytest.mark.parametrize("bins", [2, 16, 4096])
+def test_selected_medians_are_exact(spark, bins):
+    rng = random.Random(bins)
+    values = {"a": [rng.lognormvariate(0, 4) for _ in range(501)], "b": [rng.random() for _ in range(200)] + [1e6] * 3, "c": [2.0] * 7,
+              "d": [1.0, 4.0], "e": [3.5], "f": [1.0, 1.0, math.nextafter(1.0, 2), math.nextafter(1.0, 2)]}
+    pairs = spark.createDataFrame([(k, v, 1.0) for k, vs in values.items() for v in vs], PAIRS)
+    got = {r.site_id: (r.breakpoint, r.pairs) for r in selected_median(pairs, bins=bins).collect()}
+    assert got == {k: (statistics.median(v), len(v)) for k, v in values.items()}
+    assert got == {r.site_id: (r.breakpoint, r.pairs) for r in median_breakpoint(pairs).collect()}
+    assert selected_median(pairs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("minutes", [0, 15, 3000])
 def test_nearest_stage_matches_a_full_search(spark, minutes):
     rng = random.Random(minutes)
