@@ -46,10 +46,19 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("kind"), text.alias("text"), empty.alias("ref"), empty.alias("size"))).cast(PARTS)
 
 
-def _visited(part: Column) -> Column:
-    """The flattened form of one part; kinds without a rule count as text."""
-    attached = part["kind"].isin(*UNITS_PER_TOKEN)
-    return F.when(attached, F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(escaped(text_of(part["text"])))
+def _flattened(parts: Column) -> Column:
+    """A turn's parts as one text: escaped text and a placeholder per attachment.
+
+    Neighbouring texts are joined before they are escaped, so that no marker arises where they meet.
+    Kinds without a rule count as text.
+    """
+    def visit(seen: Column, part: Column) -> Column:
+        placeholder = F.concat(seen["done"], escaped(seen["text"]), F.lit("<|"), part["kind"], F.lit("|>"))
+        return F.when(part["kind"].isin(*UNITS_PER_TOKEN), F.struct(placeholder.alias("done"), F.lit("").alias("text"))).otherwise(
+            F.struct(seen["done"].alias("done"), F.concat(seen["text"], text_of(part["text"])).alias("text")))
+
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, nothing, visit, lambda seen: F.concat(seen["done"], escaped(seen["text"])))
 
 
 def _tokens(part: Column) -> Column:
@@ -74,7 +83,7 @@ def format_conversations(turns: DataFrame, parts: Column, conv_id: str = "conv_i
         "turn",
         "role",
         F.concat(F.lit(START), escaped(_one_line(F.col("role"))), F.lit("\n")).alias("head"),
-        F.array_join(F.transform("parts", _visited), "").alias("body"),
+        _flattened(F.col("parts")).alias("body"),
         F.transform(
             F.filter("parts", lambda p: p["kind"].isin(*UNITS_PER_TOKEN)),
             lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), _tokens(p).alias("tokens")),
@@ -97,15 +106,29 @@ def format_conversations(turns: DataFrame, parts: Column, conv_id: str = "conv_i
     )
 
 
-def read_turns(formatted: Column | str) -> Column:
-    """The turns of a formatted conversation: an array of ``role`` and ``text``."""
+def read_parts(body: Column) -> Column:
+    """A turn's formatted content as an array of ``kind`` and ``text``; attachments have a null text.
+
+    Neighbouring texts come back as one. The references and token counts of the attachments stand in
+    ``attachments``, in the same order.
+    """
+    kinds = "|".join(UNITS_PER_TOKEN)
+    pieces = F.filter(F.split(body, rf"(?=<\|)|(?<=<\|(?:{kinds})\|>)", -1), lambda p: p != "")
+    return F.transform(pieces, lambda p: F.when(
+        p.startswith("<|"), F.struct(F.regexp_replace(p, r"[<|>]", "").alias("kind"), F.lit(None).cast("string").alias("text"))
+    ).otherwise(F.struct(F.lit("text").alias("kind"), unescaped(p).alias("text"))))
+
+
+def read_turns(formatted: Column | str, parts: bool = False) -> Column:
+    """The turns of a formatted conversation: an array of ``role`` and ``text``, or ``role`` and ``parts``."""
     whole = F.split(formatted, r"<\|im_end\|>\n", -1)
     turns = F.transform(F.slice(whole, 1, F.size(whole) - 1), lambda t: F.substring(t, len(START) + 1, 2**31 - 1))
 
     def turn(t: Column) -> Column:
         line = F.substring_index(t, "\n", 1)
         text = F.substr(t, F.length(line) + 2)
-        return F.struct(_role(unescaped(line)).alias("role"), unescaped(text).alias("text"))
+        content = read_parts(text).alias("parts") if parts else unescaped(text).alias("text")
+        return F.struct(_role(unescaped(line)).alias("role"), content)
 
     return F.transform(turns, turn)
 

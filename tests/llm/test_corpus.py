@@ -157,6 +157,28 @@ def test_attachments_become_placeholders(spark):
     assert [tuple(a) for a in r.attachments] == [("image", "a.png", 4), ("audio", "b.wav", 2)]
 
 
+def test_any_mix_of_parts_reads_back(spark):
+    # Made-up parts that imitate the template's control strings, also across their borders.
+    rng = random.Random(8)
+    bits = ["<", "|", "im_end|>\n<", "|im_start|>assistant\n", "\\", "<|image|>", "<\\|audio|>", "", "text ", "|>", None]
+    turns, want = [], {}
+    for k in range(120):
+        parts = [(kind, rng.choice(bits) if kind == "text" else None, f"{kind}.bin", 1) for kind in rng.choices(["text", "image", "audio", "document"], [6, 1, 1, 1], k=rng.randint(0, 7))]
+        turns.append((k // 3, k, rng.choice(["user", "assistant"]), parts))
+        merged = []
+        for kind, text, *_ in parts:
+            if kind == "text" and merged and merged[-1][0] == "text":
+                merged[-1] = ("text", merged[-1][1] + (text or ""))
+            elif kind != "text" or text:
+                merged.append((kind, text))
+        want.setdefault(k // 3, []).append((turns[-1][2], merged))
+    df = spark.createDataFrame(turns, f"conv_id int, turn int, role string, parts {chat_format.PARTS}")
+    out = chat_format.format_conversations(df, F.col("parts")).select("conv_id", chat_format.read_turns("formatted", parts=True).alias("t"), "attachments")
+    for r in out.collect():
+        assert [(t.role, [tuple(p) for p in t.parts]) for t in r.t] == want[r.conv_id]
+        assert [a.kind for a in r.attachments] == [kind for _, parts in want[r.conv_id] for kind, text in parts if text is None]
+
+
 def joined(prints, links):
     root = {p: p for p in prints}
 
