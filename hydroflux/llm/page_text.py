@@ -27,8 +27,9 @@ MIN_PAGES = 5
 #: subtrees are joined with them.
 BROADCAST_HASHES = 1_000_000
 
-_TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|[!?/][^>]*(?:>|\Z))""", re.S)
+_TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)|[!?/][^>]*(?:>|\Z))""", re.S)
 _CLASSES = re.compile(r"""\b(?:class|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_IDS = re.compile(r"""\bid\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 #: Elements whose content is raw text, elements without content, and elements that are no article text.
@@ -52,20 +53,30 @@ NO_TEXT_NAMES = re.compile(
 )
 
 
+def _values(pattern: re.Pattern[str], attributes: str) -> str:
+    """The values of the attributes that a pattern finds, in one line."""
+    return " ".join(v.strip("\"'") for v in pattern.findall(attributes))
+
+
 class Page:
-    """Text blocks of a page, each with the element subtrees around it.
+    """Text blocks of a page, each with the element subtree around it.
 
-    ``blocks`` holds the text, whether it lies in the article, and the numbers of its subtrees;
-    ``trees`` the subtrees' hashes, which differ between hosts. What tags or names exclude has no
-    block but a subtree; elements smaller than a container, left out by their names, have neither.
+    ``blocks`` holds the text, whether it lies in the article, and the number of its innermost subtree;
+    ``trees`` the subtrees' hashes, which differ between hosts, and ``parents`` the number of the subtree
+    around each. A hash is made from the element's own texts and the hashes of the elements in it. What
+    tags or names exclude has no block but a subtree; elements smaller than a container, left out by their
+    names, have neither.
     """
 
     def __init__(self, html: str, host: str = "") -> None:
         self._host = host
-        self.blocks: list[tuple[str, str, tuple[int, ...]]] = []
+        self.blocks: list[tuple[str, str, int]] = []
         self.trees: list[int] = []
+        self.parents: list[int] = []
         self._text: list[str] = []
-        self._open: list[tuple[str, int, bool, str, list[str]]] = []
+        # Name, number, whether it is left out, "article", "main" or "" around it, names, and content, from the outside in.
+        self._open: list[tuple[str, int, bool, str, str, list[str]]] = [("", -1, False, "", "", [])]
+        self._opened: dict[str, int] = defaultdict(int)
         # Per open container, the smaller elements open in it with whether their text is left out, and their number by name.
         self._inner: list[tuple[list[tuple[str, bool]], dict[str, int]]] = [([("", False)], defaultdict(int))]
         at = 0
@@ -84,20 +95,18 @@ class Page:
                     self._close(name)
                 else:
                     self._start(name, m[3])
-        while self._open:
-            self._close(self._open[-1][0])
         self._flush()
+        while len(self._open) > 1:
+            self._close(self._open[-1][0])
 
     def _flush(self) -> None:
         text = " ".join(unescape("".join(self._text)).split())
         self._text.clear()
         if text:
-            for element in self._open:
-                element[4].append(text)
-            if not any(e[2] for e in self._open):
-                around = {e[0] for e in self._open}
-                place = "article" if "article" in around else "main" if "main" in around else ""
-                self.blocks.append((text, place, tuple(e[1] for e in self._open)))
+            _, number, out, place, _, content = self._open[-1]
+            content.append(text)
+            if not out:
+                self.blocks.append((text, place, number))
 
     def _start(self, name: str, attributes: str) -> None:
         if name == "br":
@@ -107,12 +116,18 @@ class Page:
         if name in ENDED_BY:
             self._end(ENDED_BY[name])
         if name in CONTAINERS:
-            names = " ".join(v.strip("\"'") for v in _NAMES.findall(attributes))
-            inside = any(e[0] in ("article", "main") for e in self._open)
+            names = _values(_NAMES, attributes)
+            _, parent, left_out, place, _, _ = self._open[-1]
             root = name in ("article", "main", "body", "html")
-            out = name in NO_TEXT or name == "header" and not inside or not root and bool(NO_TEXT_NAMES.search(names))
-            self._open.append((name, len(self.trees), out, names, []))
+            # The id of a section is mostly made from its heading, as in "related-work"; it must be a marking word alone.
+            marking = _values(_CLASSES, attributes) if name == "section" else names
+            marked = bool(NO_TEXT_NAMES.search(marking)) or name == "section" and bool(NO_TEXT_NAMES.fullmatch(_values(_IDS, attributes)))
+            out = name in NO_TEXT or name == "header" and not place or not root and marked
+            place = "article" if "article" in (name, place) else "main" if "main" in (name, place) else ""
+            self._open.append((name, len(self.trees), out or left_out, place, names, []))
+            self._opened[name] += 1
             self.trees.append(0)
+            self.parents.append(parent)
             self._inner.append(([("", self._inner[-1][0][-1][1])], defaultdict(int)))
         elif name not in VOID and not attributes.endswith("/"):
             inner, number = self._inner[-1]
@@ -123,7 +138,7 @@ class Page:
         """Whether the names of an element smaller than a container mark it as no article text."""
 
         def found(pattern: re.Pattern[str]) -> bool:
-            return bool(NO_TEXT_NAMES.search(" ".join(v.strip("\"'") for v in pattern.findall(attributes))))
+            return bool(NO_TEXT_NAMES.search(_values(pattern, attributes)))
 
         if not found(_NAMES):
             return False
@@ -146,11 +161,15 @@ class Page:
             while last != name:
                 last = inner.pop()[0]
                 number[last] -= 1
-        elif any(e[0] == name for e in self._open):
+        elif self._opened[name]:
             while True:
                 self._inner.pop()
-                tag, number, _, names, texts = self._open.pop()
-                self.trees[number] = xxhash.xxh3_64_intdigest("\0".join([self._host, tag, names, *texts]).encode("utf-8", "replace")) >> 1
+                tag, number, _, _, names, content = self._open.pop()
+                self._opened[tag] -= 1
+                tree = xxhash.xxh3_64_intdigest("\0".join([self._host, tag, names, *content]).encode("utf-8", "replace")) >> 1
+                self.trees[number] = tree
+                if content:
+                    self._open[-1][5].append(f"\1{tree}")
                 if tag == name:
                     return
 
@@ -158,8 +177,10 @@ class Page:
         """The article's blocks outside the template; the whole page's where it marks no article."""
         places = {place for _, place, _ in self.blocks}
         wanted = "article" if "article" in places else "main" if "main" in places else ""
-        kept = (t for t, place, around in self.blocks if place == wanted and not any(self.trees[n] in template for n in around))
-        return "\n\n".join(kept)
+        deleted = [False]
+        for tree, parent in zip(self.trees, self.parents):
+            deleted.append(deleted[parent + 1] or tree in template)
+        return "\n\n".join(t for t, place, number in self.blocks if place == wanted and not deleted[number + 1])
 
 
 def host_of(url: str):

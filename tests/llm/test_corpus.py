@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -329,6 +330,8 @@ def test_site_template_of_a_large_host(spark, monkeypatch, sent_hashes):
         ("<p><span class=ad>Buy</p><p>One", "One"),
         ("<span class=ad>Buy<div>now</div>here</span>One", "One"),
         ("<table><tr class=ad><td>Buy<td>now<tr><td>One</table><a id=share />Two", "One\n\nTwo"),
+        ("<section id=related-work><p>One</section><section id='comments'><p>Nice</section><section class=related><p>Two</section>", "One"),
+        ("<p title=\"a>One<p>Two", "One\n\nTwo"),
         ("<pre>x = 1 <span class='hljs-comment'># one</span></pre>", "x = 1 # one"),
     ],
 )
@@ -336,6 +339,20 @@ def test_names_mark_small_elements_too(html, text):
     assert page_text.Page(f"<article>{html}</article>").text() == text
 
 
+@pytest.mark.parametrize("part", ["<div>", "<div>a ", "<a ", "<a \"", "<!-- ", "<div><b class=ad>x"])
+def test_pages_of_nested_or_broken_tags_take_linear_time(part):
+    start = time.process_time()
+    page_text.Page(part * (1_000_000 // len(part))).text()
+    assert time.process_time() - start < 30
+
+
+def test_an_unmarked_menu_goes_only_as_site_template(spark):
+    menu = "<div><div><p>Start</p></div><div><p>Places</p></div></div>"
+    rows = [(k, f"http://{'one' if k < 9 else f'h{k}'}.example/{k}", f"<body>{menu}<div><p>Story {k}</div>") for k in range(12)]
+    got = page_text.page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).select("row.page_id", "text").collect()
+    assert sorted(map(tuple, got)) == [(k, f"Story {k}" if k < 9 else f"Start\n\nPlaces\n\nStory {k}") for k in range(12)]
+
+
 def test_quality_model_on_held_out_rows(spark):
     rows = [(k, prose(k, 40) if k % 2 else "$$$ ".join(prose(k, 40).split())) for k in range(400)] + [(None, None), (900, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
