@@ -211,3 +211,17 @@ def merge_readings(readings: DataFrame) -> DataFrame:
     """Keyed readings table: the latest revision of every (site_id, param_code, ts) with
     its qualifier, landing time and number of distinct landings. No row is filtered."""
     return merged_view(merge_state(readings))
+
+
+def landing_batches(readings: DataFrame, batches: int) -> list[DataFrame]:
+    """The readings cut into equal spans of landing time, in that order."""
+    first, last = readings.select(F.min(F.unix_micros("loaded_at")), F.max(F.unix_micros("loaded_at"))).first()
+    if first is None:
+        return [readings]
+    edges = [first + (last - first) * k // batches for k in range(1, batches)]
+    bounds = [None, *sorted({e for e in edges if e > first}), None]
+    landed = F.col("loaded_at")
+    return [
+        readings.where((landed >= F.timestamp_micros(F.lit(a)) if a else F.lit(True)) & (landed < F.timestamp_micros(F.lit(b)) if b else F.lit(True)))
+        for a, b in zip(bounds, bounds[1:])
+    ]

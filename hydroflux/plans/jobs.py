@@ -26,6 +26,7 @@ from hydroflux.operators import rain as rn
 from hydroflux.operators import rating as rt
 from hydroflux.operators import readings as rd
 from hydroflux.operators import reports as rp
+from hydroflux.operators import storms as st
 from hydroflux.operators import timeseries as tsr
 from hydroflux.operators import training as tr
 from hydroflux.plans.inputs import Inputs
@@ -95,12 +96,17 @@ def arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
     return rd.arrival_lateness(i.readings, *i.span)
 
 
-def merge_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the landed readings into a fresh keyed readings table and return it."""
+def merge_readings(spark: SparkSession, root: str, batches: int = 3, path: str | None = None) -> DataFrame:
+    """Upsert the landed readings, in ``batches`` equal spans of landing time, into a keyed table and return it.
+
+    The table is a fresh one, or that at ``path``: there a run that was stopped goes on after
+    its last committed batch, as long as the landed readings are the same.
+    """
     from hydroflux.streaming.store import ReadingStore
 
-    store = ReadingStore(spark, run_dir(spark, "readings_store"))
-    store.upsert(Inputs(spark, root).readings, batch_id=0)
+    store = ReadingStore(spark, path or run_dir(spark, "readings_store"))
+    for number, batch in enumerate(rd.landing_batches(Inputs(spark, root).readings, batches)):
+        store.upsert(batch, batch_id=number)
     return store.table()
 
 
@@ -157,6 +163,13 @@ def rain_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return rn.rain_forecast_accuracy(pl.decode_rain_forecast(i.forecast_payloads), observed)
 
 
+def storm_response(spark: SparkSession, root: str, dry_hours: int = 6) -> DataFrame:
+    """Every storm per network with its rain and the peak of each forecast gauge after it."""
+    i = Inputs(spark, root)
+    rain = rn.rain_utc_alignment(i.rain_payloads, i.networks, i.rain_sites)
+    return st.storm_response(rain, tsr.hourly_gauge_table(i.labelled), dry_hours)
+
+
 def collect_regional_rain(spark: SparkSession, root: str, days: int = 5) -> DataFrame:
     """Wide wall-clock rain per network for recent days, written out."""
     wide = rn.collect_regional_rain(Inputs(spark, root).rain_hourly, days)

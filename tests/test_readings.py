@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from hydroflux.operators.readings import label_measures, merge_readings, quarantine_readings
+from hydroflux.plans import jobs
 from hydroflux.streaming.store import ReadingStore
 
 from compare import same_rows
@@ -95,3 +96,13 @@ def test_open_outages_run_to_the_networks_last_hour(spark):
     got = series_outages(spark.createDataFrame(rows, "network_id bigint, site_id string, series string, ts timestamp_ntz"))
     found = {(r["site_id"], r["gap_start"].hour, r["gap_end"] and r["gap_end"].hour, r["missing_hours"]) for r in got.collect()}
     assert found == {("a", 2, 4, 2), ("a", 5, None, 5), ("b", 1, 9, 8)}
+
+
+def test_any_split_by_landing_time_gives_the_same_table(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "odd")
+    whole = jobs.merge_readings(spark, root, batches=1)
+    path = str(tmp_path / "readings")
+    split = jobs.merge_readings(spark, root, batches=4, path=path)
+    assert split.exceptAll(whole).isEmpty() and whole.exceptAll(split).isEmpty()
+    again = jobs.merge_readings(spark, root, batches=4, path=path)
+    assert again.exceptAll(whole).isEmpty() and again.count() == whole.count()
