@@ -1,9 +1,10 @@
-"""Find licence phrases and notices in documents by diagonal voting.
+"""Find licence phrases, notices and full licence texts in documents by diagonal voting.
 
-Every pair of neighbouring words in a text is looked up among the word pairs of all templates.
-A pair at text word p that stands at template word t votes for diagonal p - t. An exact copy
-puts all its votes on one diagonal; a copy with a word more or less spreads them over
-neighbouring diagonals, which are merged before the span is verified.
+Every window of neighbouring words in a text is looked up among the windows of all templates: two
+words for phrases and notices, five for full texts. A window at text word p that stands at template
+word t votes for diagonal p - t. An exact copy puts all its votes on one diagonal; a copy with some
+words more or less spreads them over neighbouring diagonals, which are merged before the span is
+verified: it must show most of the template's windows, in the template's order.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydroflux.llm.frames import small_or_plain, table, text_key, text_of, words_of
+from hydroflux.llm.license_texts import FULL_TEXTS
 
 #: Runs of ASCII letters and digits and of any character beyond ASCII.
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -35,21 +37,26 @@ NOTICES = (
     ("this is free and unencumbered software released into the public domain", "public-domain"),
 )
 
-#: Diagonals this close belong to one copy; share of a notice's word pairs that a copy must show.
-NEAR = 2
+#: Words in a window of a phrase or notice, and of a full text.
+PAIR, LONG = 2, 5
+#: Diagonals this close belong to one copy, by words in a window: full texts name their holders at length.
+NEAR = {PAIR: 2, LONG: 8}
+#: Share of a template's windows that an altered copy must show.
 COVERAGE = 0.8
+#: A copy may step back in the template once in so many matches.
+STEPS = 50
 _MARKER = -1
 
 
-def templates(spark: SparkSession, phrases=PHRASES, notices=NOTICES) -> DataFrame:
-    """Template table: ``template`` (number), ``label``, ``base`` (exact phrase) and ``wording``."""
-    rows = [(i, label, i < len(phrases), wording) for i, (wording, label) in enumerate((*phrases, *notices))]
-    return spark.createDataFrame(rows, "template int, label string, base boolean, wording string")
+def templates(spark: SparkSession, phrases=PHRASES, notices=NOTICES, full_texts=FULL_TEXTS) -> DataFrame:
+    """Template table: ``template`` (number), ``label``, ``base`` (exact phrase), ``window`` (words) and ``wording``."""
+    rows = [(label, k == 0, LONG if k == 2 else PAIR, wording) for k, part in enumerate((phrases, notices, full_texts)) for wording, label in part]
+    return spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "template int, label string, base boolean, window int, wording string")
 
 
-def _pairs(words: str) -> Column:
-    """A hash of each word with its follower; the last word stands alone and matches nothing."""
-    return F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
+def _windows(words: str, size: int) -> Column:
+    """A hash of each word with its followers; the last ones have too few of them and match nothing."""
+    return F.transform(words, lambda w, i: F.xxhash64(F.lit(size), w, *(F.get(words, i + k) for k in range(1, size))))
 
 
 def license_spans(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -57,44 +64,51 @@ def license_spans(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", tex
 
     Columns: ``doc_id``, ``text_key``, ``n_words``, ``template``, ``label``, ``base``,
     ``first_word`` and ``last_word`` (starts of exact copies for phrases, of the span else),
-    ``places`` (exact copies), ``coverage`` (share of the template's word pairs present).
-    Templates have two words at least. Rows that repeat an id and its text share their rows
+    ``places`` (exact copies), ``coverage`` (share of the template's windows present).
+    Templates have a window of words at least. Rows that repeat an id and its text share their rows
     here; the marker row's ``places`` counts them.
     """
-    marks = known.select("template", "label", "base", words_of(F.lower("wording"), LICENSE_WORD).alias("w"))
-    marks = marks.select("template", "label", "base", (F.size("w") - 1).alias("size"), F.posexplode_outer(_pairs("w")))
-    marks = marks.where("pos < size").select("template", "label", "base", "size", F.col("pos").alias("at"), F.col("col").alias("pair"))
+    marks = known.select("template", "label", "base", "window", words_of(F.lower("wording"), LICENSE_WORD).alias("w"))
+    hashes = F.when(F.col("window") == PAIR, _windows("w", PAIR)).otherwise(_windows("w", LONG))
+    size = F.size("w") - F.col("window") + 1
+    marks = marks.select("template", "label", "base", "window", size.alias("size"), F.posexplode(hashes).alias("at", "hash")).where("at < size")
     marker = known.sparkSession.createDataFrame(
-        [(_MARKER, None, False, 1, 0, _MARKER)], "template int, label string, base boolean, size int, at int, pair bigint"
+        [(_MARKER, None, False, PAIR, 1, 0, _MARKER)], "template int, label string, base boolean, window int, size int, at int, hash bigint"
     )
     words = docs.select(
         F.col(doc_id).alias("doc_id"),
         text_key(text_of(text)).alias("text_key"),
         words_of(F.lower(text_of(text)), LICENSE_WORD).alias("words"),
     )
-    pairs = words.select(
-        "doc_id",
-        "text_key",
-        F.size("words").cast("long").alias("n_words"),
-        F.posexplode_outer(F.array_append(_pairs("words"), F.lit(_MARKER).cast("long"))).alias("pos", "pair"),
-    )
-    hits = pairs.join(small_or_plain(marks.union(marker), 1_000_000), "pair")
+    n_words = F.size("words").cast("long")
+    # Both kinds of windows one after the other; their places start anew with the second kind.
+    both = F.concat(_windows("words", PAIR), _windows("words", LONG), F.array(F.lit(_MARKER).cast("long")))
+    windows = words.select("doc_id", "text_key", n_words.alias("n_words"), F.posexplode(both).alias("place", "hash"))
+    hits = windows.join(small_or_plain(marks.union(marker), 1_000_000), "hash")
+    pos = (F.col("place") % F.greatest("n_words", F.lit(1))).cast("int")
     doc = ["doc_id", "text_key", "n_words"]
-    votes = hits.groupBy(*doc, "template", "label", "base", "size", (F.col("pos") - F.col("at")).alias("diagonal")).agg(
+    template = ["template", "label", "base", "window", "size"]
+    votes = hits.groupBy(*doc, *template, (pos - F.col("at")).alias("diagonal")).agg(
         F.collect_set("at").alias("seen"), F.count("*").alias("rows")
     )
     along = Window.partitionBy(*doc, "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > NEAR, F.lit(True))
+    near = F.when(F.col("window") == LONG, NEAR[LONG]).otherwise(NEAR[PAIR])
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > near, F.lit(True))
     votes = votes.withColumn("apart", apart.cast("int")).withColumn("copy", F.sum("apart").over(along))
     exact = F.size("seen") == F.col("size")
     start = F.when(exact | ~F.col("base"), F.col("diagonal")).cast("long")
-    spans = votes.groupBy(*doc, "template", "label", "base", "size", "copy").agg(
+    # Matches as places in the text and in the template.
+    matches = F.transform("seen", lambda at: F.struct((at + F.col("diagonal")).alias("pos"), at.alias("at")))
+    spans = votes.groupBy(*doc, *template, "copy").agg(
         F.min(start).alias("first_word"),
         F.max(start).alias("last_word"),
         F.when(F.col("template") == _MARKER, F.max("rows")).otherwise(F.count_if(exact)).alias("places"),
+        F.array_sort(F.flatten(F.collect_list(F.when(~F.col("base"), matches)))).alias("matches"),
         (F.size(F.array_distinct(F.flatten(F.collect_list("seen")))) / F.col("size")).alias("coverage"),
     )
-    return spans.where(F.when(F.col("base"), F.col("places") > 0).otherwise(F.col("coverage") >= COVERAGE)).drop("size", "copy")
+    back = F.filter("matches", lambda m, i: m["at"] < F.get("matches", i - 1)["at"])
+    altered = (F.col("coverage") >= COVERAGE) & (F.size(back) * STEPS <= F.size("matches"))
+    return spans.where(F.when(F.col("base"), F.col("places") > 0).otherwise(altered)).drop("window", "size", "copy", "matches")
 
 
 def license_labels(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -118,5 +132,5 @@ def license_labels(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", te
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
-    """Licence labels of every document, from the built-in phrases and notices."""
+    """Licence labels of every document, from the built-in phrases, notices and full texts."""
     return license_labels(table(spark, root, "documents"), templates(spark))
