@@ -2,8 +2,9 @@
 
 Pages are written as WARC records, each a gzip member of its own, so that one record can be
 read by its byte range. Index lines are sorted by a key of the reversed host and path and
-packed into compressed blocks; a sparse directory holds the first key of each. A lookup
-binary-searches the directory, then the block, then reads only the byte ranges it needs.
+packed into compressed blocks, many to a file; a sparse directory at the end of the file holds
+the first key and byte range of each. A lookup binary-searches the files' first keys, then the
+directory, then the block, and reads only the byte ranges it needs of index and archives.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
+from typing import NamedTuple
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +35,8 @@ from hydroflux.session import run_dir
 MIN_REVISIT = 100
 FILE_BYTES = 64 << 20
 BLOCK_LINES = 3000
-#: Blocks hold more lines once there would be more of them than this; it bounds the directory.
-MAX_BLOCKS = 100_000
+#: Blocks in an index file at most; it bounds the file's directory.
+FILE_BLOCKS = 1000
 _MAX_KEY = 200
 
 CAPTURES = "key string, page_id bigint, file string, offset bigint, length bigint"
@@ -41,16 +45,19 @@ CAPTURES = "key string, page_id bigint, file string, offset bigint, length bigin
 def url_key(url: str | None) -> str:
     """Sort key that keeps a host's pages together: ``org,example,www)/path?query``.
 
+    A port that is not the scheme's own follows the host, as in ``org,example:8080)/``.
     A long key ends in a hash instead, so that its size is bounded. No URL: empty key.
     """
     try:
         parts = urlsplit(url or "")
-        host = parts.hostname or ""
+        host = ",".join(reversed((parts.hostname or "").split(".")))
+        if parts.port not in (None, {"http": 80, "https": 443}.get(parts.scheme)):
+            host += f":{parts.port}"
     except ValueError:
         return _short("!)" + (url or ""))
     if not url:
         return ""
-    return _short(",".join(reversed(host.split("."))) + ")" + (parts.path or "/") + ("?" + parts.query if parts.query else ""))
+    return _short(host + ")" + (parts.path or "/") + ("?" + parts.query if parts.query else ""))
 
 
 def _short(key: str) -> str:
@@ -128,73 +135,123 @@ def _captures(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], ["key", "page_id", "file", "offset", "length"])
 
 
+class IndexFile(NamedTuple):
+    """An index file: its first and last key, its name, and how many blocks and where its directory are."""
+
+    first: str
+    last: str
+    name: str
+    blocks: int
+    offset: int
+    length: int
+
+
 @dataclass(frozen=True)
 class CaptureIndex:
-    """Compressed ``blocks`` of sorted index lines, and the sparse directory of their first keys."""
+    """Index files of a folder in key order."""
+
+    folder: str
+    files: list[IndexFile]
+
+
+def _coded(key: str) -> bytes:
+    """Keys compare by their bytes, as they do in Spark."""
+    return key.encode("utf-8", "replace")
+
+
+def _packed(rows: list) -> bytes:
+    return zlib.compress("\n".join(json.dumps(r) for r in rows).encode())
+
+
+def _range(file: NativeFile, offset: int, length: int) -> tuple[list[list], list[bytes]]:
+    """The lines in a byte range of an index file, and their keys."""
+    rows = [json.loads(x) for x in zlib.decompress(file.read_at(length, offset)).split(b"\n")]
+    return rows, [_coded(r[0]) for r in rows]
+
 
-    blocks: DataFrame
-    first_keys: list[str]
-    numbers: list[int]
+def _around(firsts: list[bytes], key: bytes) -> range:
+    """Places in sorted first keys whose parts may hold ``key``."""
+    return range(max(0, bisect_left(firsts, key) - 1), bisect_right(firsts, key))
 
 
 def build_index(captures: DataFrame) -> CaptureIndex:
-    """Sort the captures by key over all partitions and pack them into compressed blocks."""
-    lines = max(BLOCK_LINES, -(-captures.count() // MAX_BLOCKS))
+    """Sort the captures by key over all partitions and pack them into index files.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
+    Files of lost executors are never read: only those that the finished job names count.
+    """
+    folder, lines, most = run_dir(captures.sparkSession, "index"), BLOCK_LINES, FILE_BLOCKS
 
-        def block(rows: list[tuple]) -> pa.RecordBatch:
-            data = zlib.compress("\n".join(json.dumps(r) for r in rows).encode())
-            return pa.RecordBatch.from_arrays([pa.array([rows[0][0]]), pa.array([rows[-1][0]]), pa.array([data], pa.binary())], ["first", "last", "data"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = FileSystem.from_uri(folder)
+        store.create_dir(top, recursive=True)
 
-        for batch in batches:
-            held += zip(*(c.to_pylist() for c in batch.columns))
-            while len(held) >= lines:
-                yield block(held[:lines])
-                held = held[lines:]
-        if held:
-            yield block(held)
+        def written(blocks: Iterator[list[tuple]]) -> IndexFile | None:
+            """A file of the next blocks; None without any."""
+            block = next(blocks, None)
+            if block is None:
+                return None
+            name, directory, at = uuid.uuid4().hex, [], 0
+            with store.open_output_stream(f"{top}/{name}", compression=None) as out:
+                while block:
+                    data, last = _packed(block), block[-1][0]
+                    out.write(data)
+                    directory.append((block[0][0], at, len(data)))
+                    at += len(data)
+                    block = next(blocks, None) if len(directory) < most else None
+                end = _packed(directory)
+                out.write(end)
+            return IndexFile(directory[0][0], last, name, len(directory), at, len(end))
+
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        blocks = iter(lambda: list(islice(rows, lines)) or None, None)
+        for file in iter(lambda: written(blocks), None):
+            yield pa.RecordBatch.from_pylist([file._asdict()])
 
     order = ["key", "page_id", "file", "offset"]
     ordered = captures.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = materialised(ordered.mapInArrow(run, "first string, last string, data binary").withColumn("number", F.monotonically_increasing_id()), "blocks")
-    # At most MAX_BLOCKS entries and one per partition, of bounded keys.
-    entries = blocks.select("first", "last", "number").collect()
-    entries.sort(key=lambda r: (r["first"].encode("utf-8", "replace"), r["last"].encode("utf-8", "replace"), r["number"]))
-    return CaptureIndex(blocks, [r["first"] for r in entries], [r["number"] for r in entries])
+    schema = "first string, last string, name string, blocks bigint, offset bigint, length bigint"
+    # One entry per file of up to FILE_BLOCKS blocks and at least one per partition, with bounded keys.
+    files = [IndexFile(*r) for r in materialised(ordered.mapInArrow(run, schema), "index_files").collect()]
+    return CaptureIndex(folder, sorted(files, key=lambda f: (_coded(f.first), _coded(f.last))))
 
 
 def lookup(index: CaptureIndex, urls: DataFrame, url: str = "url") -> DataFrame:
-    """All captures of the given URLs, each once; unknown URLs give none, null those without URL."""
-    spark = urls.sparkSession
-    shared = spark.sparkContext.broadcast(([k.encode("utf-8", "replace") for k in index.first_keys], index.numbers))
+    """All captures of the given URLs, each once; unknown URLs give none, null those without URL.
+
+    Of an index file only the directory and the blocks that may hold a URL are read.
+    """
+    shared = urls.sparkSession.sparkContext.broadcast(index)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        firsts, numbers = shared.value
+        files = shared.value.files
+        firsts = [_coded(f.first) for f in files]
         for batch in batches:
-            keys = {url_key(u) for u in batch["url"].to_pylist()}
-            found = []
-            for key in keys:
-                code = key.encode("utf-8", "replace")
-                found += ((key, n) for n in numbers[max(0, bisect_left(firsts, code) - 1) : bisect_right(firsts, code)])
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], ["key", "number"])
-
-    wanted = urls.select(F.col(url).alias("url")).mapInArrow(search, "key string, number bigint")
-    wanted = wanted.groupBy("number").agg(F.collect_set("key").alias("keys"))
+            found = [
+                (n, key) for key in {url_key(u) for u in batch["url"].to_pylist()} for n in _around(firsts, _coded(key)) if _coded(files[n].last) >= _coded(key)
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in found], pa.int64()), pa.array([k for _, k in found], pa.string())], ["number", "key"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for data, keys in zip(batch["data"], batch["keys"]):
-                rows = [tuple(json.loads(x)) for x in zlib.decompress(data.as_py()).split(b"\n")]
-                codes = [r[0].encode("utf-8", "replace") for r in rows]
-                hits: list[tuple] = []
-                for key in keys.as_py():
-                    code = key.encode("utf-8", "replace")
-                    hits += rows[bisect_left(codes, code) : bisect_right(codes, code)]
+        store, top = FileSystem.from_uri(shared.value.folder)
+        wanted = (row for batch in batches for row in zip(batch["number"].to_pylist(), batch["key"].to_pylist()))
+        for number, keys in groupby(wanted, lambda row: row[0]):
+            entry = shared.value.files[number]
+            with store.open_input_file(f"{top}/{entry.name}") as file:
+                directory, firsts = _range(file, entry.offset, entry.length)
+                held, hits = -1, []
+                for _, key in keys:
+                    code = _coded(key)
+                    for block in _around(firsts, code):
+                        if block != held:
+                            held, (rows, codes) = block, _range(file, *directory[block][1:])
+                        hits += rows[bisect_left(codes, code) : bisect_right(codes, code)]
+                        if len(hits) >= BLOCK_LINES:
+                            yield _captures(hits)
+                            hits = []
                 yield _captures(hits)
 
-    return index.blocks.join(wanted, "number").select("data", "keys").mapInArrow(read, CAPTURES)
+    wanted = urls.select(F.col(url).alias("url")).mapInArrow(search, "number bigint, key string").distinct()
+    return wanted.repartition("number").sortWithinPartitions("number", "key").mapInArrow(read, CAPTURES)
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:

@@ -383,12 +383,13 @@ def test_pair_sum_equals_all_pairs():
 
 def test_archive_round_trip_and_lookup(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(web_archive, "BLOCK_LINES", 5)
+    monkeypatch.setattr(web_archive, "FILE_BLOCKS", 2)
     same = "<p>" + "é" * 60
     rows = [(k, f"http://h{k % 3}.example.org/p{k}?q=ä", f"page {k} " * 20) for k in range(40)]
     rows += [(50, "http://a.example/", same), (51, "http://a.example/", same), (52, None, same), (53, "http://[bad", None), (54, "x" * 900, ""), (None, "u\n v", same)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     index = web_archive.build_index(web_archive.write_archives(pages, str(tmp_path / "warc")))
-    assert len(index.first_keys) >= 9
+    assert sum(f.blocks for f in index.files) >= 9 and len(index.files) >= 5
     got = web_archive.read_records(web_archive.lookup(index, pages), str(tmp_path / "warc")).collect()
     want = []
     for i, _, html in rows:
@@ -398,3 +399,20 @@ def test_archive_round_trip_and_lookup(spark, tmp_path, monkeypatch):
     assert Counter(map(tuple, got)) == Counter(want)
     one = spark.createDataFrame([("http://a.example/",), ("http://unknown.example/",)], "url string")
     assert {r.page_id for r in web_archive.lookup(index, one).collect()} == {50, 51}
+
+
+def test_archive_lookup_of_frequent_urls_ports_and_empty_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archive, "BLOCK_LINES", 4)
+    monkeypatch.setattr(web_archive, "FILE_BLOCKS", 2)
+    urls = ["http://b.example/x"] * 30 + ["http://b.example:8080/x", "https://b.example:443/x", "http://b.example/", "http://a.example/x", "http://c.example:bad/"]
+    schema = "page_id int, url string, html string, key string, file string"
+    pages = spark.createDataFrame([(k, u, prose(7, 60_000) if k == 3 else "", "x", "y") for k, u in enumerate(urls)], schema)
+    index = web_archive.build_index(web_archive.write_archives(pages, str(tmp_path / "warc")))
+
+    def found(url):
+        return sorted(r.page_id for r in web_archive.lookup(index, spark.createDataFrame([(url,), (url,)], "url string")).collect())
+
+    assert found("http://b.example/x") == [*range(30), 31]
+    assert found("http://b.example:8080/x") == [30] and found("http://c.example:bad/") == [34] and found(None) == []
+    none = web_archive.build_index(web_archive.write_archives(pages.limit(0), str(tmp_path / "none")))
+    assert none.files == [] and web_archive.read_records(web_archive.lookup(none, pages), str(tmp_path / "none")).count() == 0
