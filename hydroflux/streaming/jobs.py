@@ -30,12 +30,13 @@ from hydroflux.sources.tables import SCHEMAS
 from hydroflux.streaming.store import ForecastStore, RainStore, ReadingStore
 
 
-def landing_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def landing_stream(spark: SparkSession, folder: str, table: str, files: int | None = None) -> DataFrame:
     """File stream over ``folder`` with the declared schema of ``table``.
 
-    ``spark.hydroflux.stream.filesPerBatch`` (default 1) sets how many files a batch takes.
+    A batch takes ``files`` files, by default as many as ``spark.hydroflux.stream.filesPerBatch`` says
+    (1 if unset).
     """
-    files = int(spark.conf.get("spark.hydroflux.stream.filesPerBatch", "1"))
+    files = files or int(spark.conf.get("spark.hydroflux.stream.filesPerBatch", "1"))
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files).parquet(folder)
 
 
@@ -83,8 +84,8 @@ class GaugeMeansJob:
             F.max_by(F.struct("instant", "value"), F.col("instant")).alias("r"))
         self.latest.replace(latest, days)
 
-    def run(self, landing: str) -> None:
-        run_to_end(landing_stream(self.spark, landing, "gauge_readings"), self.handle,
+    def run(self, landing: str, files: int | None = None) -> None:
+        run_to_end(landing_stream(self.spark, landing, "gauge_readings", files), self.handle,
                    os.path.join(self.work, "_checkpoint"))
 
     def hourly_means(self) -> DataFrame:
@@ -111,8 +112,8 @@ class RainTotalsJob:
         decoded = decode_hourly_rain(batch).join(self.rain_sites.select("location_id"), "location_id", "left_semi")
         self.store.upsert(decoded, batch_id)
 
-    def run(self, landing: str) -> None:
-        run_to_end(landing_stream(self.spark, landing, "rain_payloads"), self.handle,
+    def run(self, landing: str, files: int | None = None) -> None:
+        run_to_end(landing_stream(self.spark, landing, "rain_payloads", files), self.handle,
                    os.path.join(self.work, "_checkpoint"))
 
     def hourly_rain(self) -> DataFrame:
@@ -132,8 +133,8 @@ class ForecastJob:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self.store.upsert(decode_rain_forecast(batch), batch_id)
 
-    def run(self, landing: str) -> None:
-        run_to_end(landing_stream(self.spark, landing, "forecast_payloads"), self.handle,
+    def run(self, landing: str, files: int | None = None) -> None:
+        run_to_end(landing_stream(self.spark, landing, "forecast_payloads", files), self.handle,
                    os.path.join(self.work, "_checkpoint"))
 
     def hourly_forecast(self) -> DataFrame:
@@ -286,8 +287,9 @@ class FeatureRefreshJob:
             fresh = kept.unionByName(fresh)
         self.features.replace(fresh, days)
 
-    def run(self, landing: dict[str, str]) -> None:
-        parts = [_envelope(landing_stream(self.spark, landing[k], t), k, self.SOURCES) for k, t in self.SOURCES.items()]
+    def run(self, landing: dict[str, str], files: dict[str, int] | None = None) -> None:
+        taken = files or {}
+        parts = [_envelope(landing_stream(self.spark, landing[k], t, taken.get(k)), k, self.SOURCES) for k, t in self.SOURCES.items()]
         stream = parts[0].unionByName(parts[1]).unionByName(parts[2])
         run_to_end(stream, self.handle, os.path.join(self.work, "_checkpoint"))
 
