@@ -79,3 +79,9 @@ def test_change_forecasters_are_compared_and_saved(spark, data_dir):
     for r in got.values():
         assert (r.change_error is None) == (r.fit_rows < 10 or not r.test_rows)
     assert any(r.change_error is not None for r in got.values())
+
+
+def test_skill_builds_the_features_once(spark, data_dir):
+    """Errors are taken from written features; the readings are not read again for them."""
+    skill = jobs.forecast_skill(spark, os.path.join(data_dir, "sf0.001"), hours=24, depth=1)
+    assert skill.count() and not [f for f in skill.inputFiles() if "gauge_readings" in f]
