@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from hydroflux.operators.readings import label_measures, merge_readings, quarantine_readings
+from hydroflux.operators.readings import label_measures, labelled_readings, merge_readings, quarantine_readings
 from hydroflux.plans import jobs
 from hydroflux.streaming.store import ReadingStore
 
@@ -106,3 +106,9 @@ def test_any_split_by_landing_time_gives_the_same_table(spark, data_dir, tmp_pat
     assert split.exceptAll(whole).isEmpty() and whole.exceptAll(split).isEmpty()
     again = jobs.merge_readings(spark, root, batches=4, path=path)
     assert again.exceptAll(whole).isEmpty() and again.count() == whole.count()
+
+
+def test_revisions_are_sorted_only_after_rows_are_dealt_out(spark):
+    """No task sorts all the rows of the file part it reads."""
+    plan = labelled_readings(landed(spark), F.broadcast(sites(spark)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange hashpartitioning")
