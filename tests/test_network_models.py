@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hydroflux.operators import network_models as nm
 from hydroflux.plans import jobs
+from hydroflux.plans.inputs import Inputs
 
 
 def test_moments_merge_in_any_split():
@@ -71,3 +73,11 @@ def test_every_network_and_target_is_reported(spark, data_dir):
     assert len(got) == 4 * len(networks) and {r.network_id for r in got} == networks
     assert all(r.trained == (r.fit_rows >= 10) and (r.model_error is None) == (not r.trained or r.test_rows == 0) for r in got)
     assert {r.target for r in jobs.network_forecasts(spark, root).collect()} <= {r.target for r in got}
+
+
+def test_first_forecasts_build_the_features_once(spark, data_dir, monkeypatch):
+    built, features = [], Inputs.features
+    monkeypatch.setattr(Inputs, "features", lambda self: built.append(self.root) or features(self))
+    # Another spelling of the folder has no forecasters yet.
+    jobs.network_forecasts(spark, os.path.join(data_dir, "sf0.001", "."))
+    assert len(built) == 1
