@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def in_blocks(df: DataFrame, key: str, member: str, weight: Column, limit: int) -> DataFrame:
-    """``df`` sorted by a new bigint column ``block`` in which any two rows of a group meet.
+def dealt(df: DataFrame, key: str, member: str, weight: Column, limit: int) -> DataFrame:
+    """``df`` with a new bigint column ``block`` in which any two rows of a group meet.
 
     A group whose weights add up to at most ``limit`` is one block. A larger group is dealt into
     chunks by ``member``, and every pair of chunks becomes a block, so no task holds the whole group.
@@ -21,8 +21,17 @@ def in_blocks(df: DataFrame, key: str, member: str, weight: Column, limit: int)
     own = F.pmod(F.hash(F.lit("chunk"), member), F.col("chunks"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda o: F.xxhash64(key, F.least(own, o), F.greatest(own, o)))
     blocks = F.when(F.col("chunks").isNull(), F.array(F.xxhash64(key))).otherwise(pairs)
-    dealt = df.join(chunks, key, "left").withColumn("block", F.explode(blocks)).drop("chunks")
-    return dealt.repartition("block").sortWithinPartitions("block")
+    return df.join(chunks, key, "left").withColumn("block", F.explode(blocks)).drop("chunks")
+
+
+def in_blocks(df: DataFrame, key: str, member: str, weight: Column, limit: int) -> DataFrame:
+    """``df`` dealt into blocks (see :func:`dealt`), with the rows of each block together."""
+    return together(dealt(df, key, member, weight, limit))
+
+
+def together(df: DataFrame) -> DataFrame:
+    """``df`` sorted by its column ``block``, each block within one partition."""
+    return df.repartition("block").sortWithinPartitions("block")
 
 
 def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:

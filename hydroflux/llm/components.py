@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydroflux.llm.frames import checkpointed
 
+#: Edges per task. A small graph then takes few tasks, and its steps leave few small files on disk.
+TASK_EDGES = 200_000
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
@@ -36,4 +41,6 @@ def components(edges: DataFrame) -> DataFrame:
         if state == seen or state[0] == 0:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         seen = state
-        edges = checkpointed(_small_star(_large_star(edges).distinct()).distinct())
+        tasks = math.ceil(state[0] / TASK_EDGES)
+        edges = _large_star(edges.coalesce(tasks)).coalesce(tasks).distinct().coalesce(tasks)
+        edges = checkpointed(_small_star(edges).coalesce(tasks).distinct().coalesce(tasks))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroflux.llm.blocks import in_blocks, whole_blocks
+from hydroflux.llm.blocks import dealt, in_blocks, together, whole_blocks
 from hydroflux.llm.components import components
 from hydroflux.llm.frames import materialised, small_or_plain, table, text_key, text_of
 
@@ -183,13 +183,16 @@ def sketches(docs: DataFrame, shingle: int = SHINGLE, doc_id: str = "doc_id", te
 
 
 def plausible_links(sets: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that connect all sets that share a band and may be similar enough."""
+    """Links ``a``, ``b`` that connect all sets that share a band and may be similar enough.
+
+    Registers join the sets' keys last, so that they are shuffled by block only.
+    """
     width = 2 * BAND
     bands = F.array(*(F.xxhash64(F.lit(k), F.substring("registers", 1 + k * width, width)) for k in range(BANDS)))
     keyed = sets.select("set_key", F.explode(bands).alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    met = keyed.join(shared, "bucket").join(sets, "set_key")
-    return _links(in_blocks(met, "bucket", "set_key", F.lit(1), BUCKET_SETS), _plausible_links)
+    blocks = dealt(keyed.join(shared, "bucket"), "bucket", "set_key", F.lit(1), BUCKET_SETS).select("block", "set_key")
+    return _links(together(blocks.join(sets, "set_key")), _plausible_links)
 
 
 def true_links(docs: DataFrame, families: DataFrame, shingle: int, doc_id: str, text: str) -> DataFrame:

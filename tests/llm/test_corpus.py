@@ -244,6 +244,17 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {**dict.fromkeys(range(101, 141), 100), **dict.fromkeys(range(200, 260), 7)}
 
 
+def test_components_of_a_small_graph_take_one_task(spark):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "a bigint, b bigint")
+        assert components.components(edges).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set(merging, before)
+
+
 def test_repeated_passages_match_a_plain_search(docs, rows, none):
     seen, want = {}, Counter()
     order = sorted(set((r[0], r[1] or "") for r in rows), key=lambda r: (r[0] is not None, r[0] or 0))
