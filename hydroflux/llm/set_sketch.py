@@ -185,7 +185,7 @@ def sketches(docs: DataFrame, shingle: int = SHINGLE, doc_id: str = "doc_id", te
 def plausible_links(sets: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect all sets that share a band and may be similar enough.
 
-    Registers join the sets' keys last, so that they are shuffled by block only.
+    Registers join the sets' keys last, so that a copy for each block is shuffled only once.
     """
     width = 2 * BAND
     bands = F.array(*(F.xxhash64(F.lit(k), F.substring("registers", 1 + k * width, width)) for k in range(BANDS)))
