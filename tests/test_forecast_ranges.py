@@ -31,6 +31,24 @@ def test_ranges_hold_four_values_of_five(spark, noise):
         assert found.count() == test.count() and width < 0.3 * (high - low)
 
 
+def test_leaf_labels_are_counted_without_sorting_rows_by_leaf(spark):
+    rng = random.Random(3)
+    rows = [(k % 4, dt.datetime(2026, 1, 1) + dt.timedelta(hours=k), rng.uniform(0, 9), rng.choice([1.5, 2.5, 7.0])) for k in range(400)]
+    df = spark.createDataFrame(rows, "network_id bigint, ts timestamp_ntz, x double, label double").checkpoint()
+    model = forest_pipeline(("x",), depth=3, trees=5).fit(df)
+    labels = fr.leaf_labels(model, df)
+    plan = spark.sql("EXPLAIN SELECT * FROM {labels}", labels=labels).first()[0]
+    assert "HashAggregate(keys=[tree" in plan and "ObjectHashAggregate(keys=[tree" not in plan.split("Window")[-1]
+    held = {(r.tree, r.leaf): r.v for r in fr.leaves(model, df, "label").groupBy("tree", "leaf").agg(
+        F.array_sort(F.collect_list("label")).alias("v")).collect()}
+    found = {(r.tree, r.leaf): r.labels for r in labels.collect()}
+    # The value at each share of the leaf's sorted labels.
+    assert found == {k: [v[-(-len(v) * (2 * i + 1) // 20) - 1] for i in range(10)] for k, v in held.items()}
+    ranged = df.join(fr.ranges(model, labels, df), ["network_id", "ts"])
+    inside = ranged.agg(F.avg(F.col("label").between(F.col("low"), F.col("high")).cast("double"))).first()[0]
+    assert fr.coverage(model, df, df) == inside
+
+
 def test_every_forecast_has_a_range(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     got = {(r.network_id, r.target): r for r in jobs.forecast_ranges(spark, root, trees=20).collect()}
