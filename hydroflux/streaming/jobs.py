@@ -70,7 +70,7 @@ class GaugeMeansJob:
         self.spark = spark
         self.sites = sites
         self.work = work
-        self.store = ReadingStore(spark, os.path.join(work, "readings"))
+        self.store = ReadingStore(spark, os.path.join(work, "readings"), versions=False)
         self.hourly = DayTable(spark, os.path.join(work, "hourly"))
         self.latest = DayTable(spark, os.path.join(work, "latest_by_day"))
 
@@ -78,9 +78,11 @@ class GaugeMeansJob:
         days = self.store.upsert(batch, batch_id)
         labelled = labelled_from_state(self.store.state(days), self.sites)
         hourly = labelled.groupBy("network_id", "site_id", "series", hour_start(F.col("instant")).alias("ts"), "day").agg(
-            F.avg("value").alias("mean"), F.count(F.lit(1)).alias("readings"))
+            F.avg("value").alias("mean"), F.count(F.lit(1)).alias("readings"),
+            F.max("instant").alias("instant"), F.max_by("value", "instant").alias("value"))
         self.hourly.replace(hourly, days)
-        latest = labelled.groupBy("network_id", "site_id", "series", "day").agg(
+        # A day's latest value is that of its last hour, so the readings themselves are read once.
+        latest = self.hourly.read(days).groupBy("network_id", "site_id", "series", "day").agg(
             F.max_by(F.struct("instant", "value"), F.col("instant")).alias("r"))
         self.latest.replace(latest, days)
 
@@ -89,7 +91,7 @@ class GaugeMeansJob:
                    os.path.join(self.work, "_checkpoint"))
 
     def hourly_means(self) -> DataFrame:
-        return self.hourly.read().drop("day")
+        return self.hourly.read().select("network_id", "site_id", "series", "ts", "mean", "readings")
 
     def current_conditions(self) -> DataFrame:
         """Latest valid value per series across all days."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroflux.functions.time import ntz_hour, utc_clock
-from hydroflux.operators.readings import READING_KEY, merge_state, merged_view
+from hydroflux.operators.readings import READING_KEY, landed_state, merge_state, merged_view
 from hydroflux.sources.day_table import DayTable
 
 
@@ -35,7 +35,7 @@ class KeyedStore:
         raise NotImplementedError
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        """Turn landed rows into state rows with a ``day`` column."""
+        """Turn landed rows into state rows with a ``day`` column, any number per key. They are read twice."""
         raise NotImplementedError
 
     def upsert(self, batch: DataFrame, batch_id: int) -> list[date]:
@@ -44,27 +44,31 @@ class KeyedStore:
         The days are returned for a committed batch too: after a stop, tables derived from
         the store may still lack them.
         """
-        incoming = self.prepare(batch).checkpoint()
+        incoming = self.prepare(batch)
         days = [r["day"] for r in incoming.select("day").distinct().collect()]
         if not self.rows.has_batch(batch_id):
             current = self.state(days)
-            merged = incoming if current is None else self.merge(current.unionByName(incoming))
-            self.rows.replace(merged, days, batch_id)
+            self.rows.replace(self.merge(incoming if current is None else current.unionByName(incoming)), days, batch_id)
         return [d for d in days if d is not None]
 
 
 class ReadingStore(KeyedStore):
-    """Keyed readings: the revision in force of each (site_id, param_code, ts) and the
-    landing times seen for it. Partitioned by the UTC date of the reading."""
+    """Keyed readings: the revision in force of each (site_id, param_code, ts) and, unless
+    ``versions`` is false, the landing times seen for it. Partitioned by the UTC date of the reading."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, versions: bool = True):
         super().__init__(spark, path, READING_KEY)
+        self.versions = versions
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        return self.merge(batch.withColumn("day", F.to_date(utc_clock(F.col("ts")))))
+        rows = landed_state(batch.withColumn("day", F.to_date(utc_clock(F.col("ts")))), extra_keys=("day",))
+        return rows if self.versions else rows.drop("versions_seen")
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return merge_state(rows, extra_keys=("day",))
+        if self.versions:
+            return merge_state(rows, extra_keys=("day",))
+        # Dealt out by reading first, rows are sorted once.
+        return rows.repartition(*READING_KEY).groupBy(*READING_KEY, "day").agg(F.max("r").alias("r"))
 
     def table(self) -> DataFrame:
         """The keyed readings table (see :func:`hydroflux.operators.readings.merged_view`)."""
@@ -84,7 +88,7 @@ class RainStore(KeyedStore):
             "location_id", "ts_local", "fetch_id", "fetched_at").agg(F.sum("precip").alias("precip"))
         rows = per_download.select("location_id", "ts_local", F.to_date("ts_local").alias("day"),
                                    F.struct("fetched_at", "fetch_id", "precip").alias("r"))
-        return self.merge(rows)
+        return self.merge(rows).checkpoint()
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("location_id", "ts_local", "day").agg(F.max("r").alias("r"))
@@ -106,7 +110,7 @@ class ForecastStore(KeyedStore):
                                     "issued_at").agg(F.sum(F.coalesce(F.col("precip_mm"), F.lit(0.0))).alias("mm"))
         rows = per_issue.select("network_id", "ts", F.to_date("ts").alias("day"),
                                 F.struct("issued_at", "fetch_id", "mm").alias("r"))
-        return self.merge(rows)
+        return self.merge(rows).checkpoint()
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("network_id", "ts", "day").agg(F.max("r").alias("r"))

@@ -112,3 +112,14 @@ def test_revisions_are_sorted_only_after_rows_are_dealt_out(spark):
     """No task sorts all the rows of the file part it reads."""
     plan = labelled_readings(landed(spark), F.broadcast(sites(spark)))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange hashpartitioning")
+
+
+def test_a_store_without_versions_keeps_the_revision_in_force(spark, tmp_path):
+    rows = landed(spark)
+    store = ReadingStore(spark, str(tmp_path / "store"), versions=False)
+    later = F.col("loaded_at") >= F.lit(T0 + dt.timedelta(hours=1))
+    store.upsert(rows.where(later), 0)
+    store.upsert(rows.where(~later), 1)
+    got = store.state().select("site_id", "param_code", "ts", "r.value", "r.qualifier", "r.loaded_at")
+    ok, msg = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in merge_readings(rows).drop("versions").collect()])
+    assert ok, msg
