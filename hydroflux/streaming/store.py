@@ -84,8 +84,12 @@ class RainStore(KeyedStore):
         super().__init__(spark, path, ("location_id", "ts_local"))
 
     def prepare(self, decoded: DataFrame) -> DataFrame:
-        per_download = decoded.where(F.col("precip").isNotNull() & F.col("ts_local").isNotNull()).groupBy(
-            "location_id", "ts_local", "fetch_id", "fetched_at").agg(F.sum("precip").alias("precip"))
+        # Dealt out by hour first, no task gathers the hours of all downloads it reads. The number of parts is
+        # given, since Spark would merge them again by their compressed size, a small share of what they take up.
+        parts = int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        values = decoded.where(F.col("precip").isNotNull() & F.col("ts_local").isNotNull()).select(
+            "location_id", "ts_local", "fetch_id", "fetched_at", "precip").repartition(parts, "location_id", "ts_local")
+        per_download = values.groupBy("location_id", "ts_local", "fetch_id", "fetched_at").agg(F.sum("precip").alias("precip"))
         rows = per_download.select("location_id", "ts_local", F.to_date("ts_local").alias("day"),
                                    F.struct("fetched_at", "fetch_id", "precip").alias("r"))
         return self.merge(rows).checkpoint()

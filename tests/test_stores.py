@@ -18,6 +18,7 @@ from hydroflux.sources.day_table import DayTable, OutdatedVersion
 from hydroflux.sources.files import publish_folder, published_folder
 from hydroflux.sources.tables import SCHEMAS
 from hydroflux.streaming.jobs import FeatureRefreshJob, GaugeMeansJob
+from hydroflux.streaming.store import RainStore
 
 UTC = dt.timezone.utc
 
@@ -163,3 +164,12 @@ def test_published_folders_are_found_again(spark):
     publish_folder(spark, log, "a")
     publish_folder(spark, log, "b")
     assert published_folder(spark, log) == "b"
+
+
+def test_rain_of_a_batch_is_merged_in_as_many_parts_as_shuffles_have(spark, tmp_path):
+    at = dt.datetime(2026, 1, 1)
+    rows = [(n, "P1", at, at + dt.timedelta(hours=n), 1.0) for n in range(40)]
+    decoded = spark.createDataFrame(rows, "fetch_id long, location_id string, fetched_at timestamp, ts_local timestamp_ntz, precip double")
+    merged = RainStore(spark, str(tmp_path / "rain")).prepare(decoded)
+    assert merged.count() == 40
+    assert merged.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
