@@ -175,10 +175,11 @@ class FeatureRefreshJob:
         self.rain_sites = rain_sites
         self.profile = feat.network_profile(sites, networks, params)
         self.work = work
-        self.readings = ReadingStore(spark, os.path.join(work, "readings"))
+        self.readings = ReadingStore(spark, os.path.join(work, "readings"), versions=False)
         self.rain = RainStore(spark, os.path.join(work, "rain"))
         self.forecast = ForecastStore(spark, os.path.join(work, "forecast"))
         self.features = DayTable(spark, os.path.join(work, "features"))
+        self.hours = DayTable(spark, os.path.join(work, "gauge_hours"))
         self.bounds = DayTable(spark, os.path.join(work, "grid_bounds"))
 
     def _touched(self, batch: DataFrame) -> DataFrame:
@@ -195,7 +196,7 @@ class FeatureRefreshJob:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint()
-        self._update_bounds(self.readings.upsert(batch.where(F.col("source") == "g").select("g.*"), batch_id))
+        self._update_hours(self.readings.upsert(batch.where(F.col("source") == "g").select("g.*"), batch_id))
         rain = decode_hourly_rain(batch.where(F.col("source") == "r").select("r.*")).join(
             self.rain_sites.select("location_id"), "location_id", "left_semi")
         self.rain.upsert(rain, batch_id)
@@ -227,13 +228,13 @@ class FeatureRefreshJob:
         return numbered.groupBy("network_id", "range").agg(
             F.min("ts").alias("start"), (F.max("ts") + F.expr(f"INTERVAL {SATURATION_ROWS} HOURS")).alias("end"))
 
-    def _update_bounds(self, days: list[date]) -> None:
-        """Recompute the first and last observed hour per network and day for the days a
-        readings batch touched (a small table: one row per network and day)."""
-        hours = labelled_from_state(self.readings.state(days), self.sites).select(
-            "network_id", "day", hour_start(F.col("instant")).alias("h"))
-        self.bounds.replace(hours.groupBy("network_id", "day").agg(
-            F.min("h").alias("first"), F.max("h").alias("last")), days)
+    def _update_hours(self, days: list[date]) -> None:
+        """Recompute the hourly gauge means of the days a readings batch touched, and from them the
+        first and last observed hour per network and day."""
+        hours = feat.hourly_wide(labelled_from_state(self.readings.state(days), self.sites))
+        self.hours.replace(hours.withColumn("day", F.to_date("ts")), days)
+        self.bounds.replace(self.hours.read(days).groupBy("network_id", "day").agg(
+            F.min("ts").alias("first"), F.max("ts").alias("last")), days)
 
     def _window(self, touched: DataFrame) -> DataFrame:
         """Per range to recompute, the grid hours to compute it from: the network's grid bounds
@@ -253,8 +254,7 @@ class FeatureRefreshJob:
         days = days_between(span, "lo", "hi")
         in_window = (F.col("ts") >= F.col("lo")) & (F.col("ts") <= F.col("hi"))
 
-        labelled = labelled_from_state(self.readings.state(days), self.sites).drop("day")
-        wide = feat.hourly_wide(labelled).join(F.broadcast(span), "network_id").where(in_window).drop("lo", "hi")
+        wide = self.hours.read(days).drop("day").join(F.broadcast(span), "network_id").where(in_window).drop("lo", "hi")
         grid = span.select("network_id", F.explode(F.sequence("lo", "hi", step)).alias("ts"))
         gauges = grid.join(wide, ["network_id", "ts"], "left").select("network_id", "ts", *SERIES)
 

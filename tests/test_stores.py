@@ -7,8 +7,10 @@ import os
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydroflux.plans.inputs import Inputs
@@ -17,7 +19,7 @@ from hydroflux.session import shared_dir
 from hydroflux.sources.day_table import DayTable, OutdatedVersion
 from hydroflux.sources.files import publish_folder, published_folder
 from hydroflux.sources.tables import SCHEMAS
-from hydroflux.streaming.jobs import FeatureRefreshJob, GaugeMeansJob
+from hydroflux.streaming.jobs import FeatureRefreshJob, GaugeMeansJob, _envelope
 from hydroflux.streaming.store import RainStore
 
 UTC = dt.timezone.utc
@@ -173,3 +175,15 @@ def test_rain_of_a_batch_is_merged_in_as_many_parts_as_shuffles_have(spark, tmp_
     merged = RainStore(spark, str(tmp_path / "rain")).prepare(decoded)
     assert merged.count() == 40
     assert merged.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_feature_refresh_averages_the_stored_readings_once(spark, data_dir, monkeypatch, tmp_path):
+    i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    job = FeatureRefreshJob(spark, i.sites, i.rain_sites, i.networks, i.params, str(tmp_path / "work"))
+    tables = {"g": i.readings, "r": i.rain_payloads, "f": i.forecast_payloads}
+    batch = reduce(DataFrame.unionByName, [_envelope(rows, k, job.SOURCES) for k, rows in tables.items()])
+    read, state = [], job.readings.state
+    monkeypatch.setattr(job.readings, "state", lambda days=None: read.append(days) or state(days))
+    job.handle(batch, 0)
+    assert len(read) == 2                       # once to merge the batch, once for the hourly means
+    assert job.table().count() == i.features().count() > 0
