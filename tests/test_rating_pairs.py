@@ -58,3 +58,11 @@ def test_nearest_stage_matches_a_full_search(spark, minutes):
         if series == "lake_flow" and flow > 0 and gap <= reach:
             want.append((1, site, ts.replace(tzinfo=None), flow, at.replace(tzinfo=None), stage, (at - ts).total_seconds()))
     assert sorted(map(tuple, nearest_pairs(labelled, reach).collect())) == sorted(want)
+
+
+def test_nearest_stages_are_sought_in_as_many_parts_as_shuffles_have(spark):
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, "a", f"rated_{kind}", at + dt.timedelta(days=day), 1.0) for day in range(9) for kind in ("flow", "height")]
+    found = nearest_pairs(spark.createDataFrame(rows, "network_id long, site_id string, series string, instant timestamp, value double"))
+    assert found.count() == 9
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
